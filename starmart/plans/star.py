@@ -149,7 +149,81 @@ STAR_BUILDERS = {
 }
 
 
+def build_table(sales: DataFrame, name: str) -> DataFrame:
+    """One star table from typed sales, in its declared schema."""
+    return STAR_BUILDERS[name](sales).to(schemas.STAR_SCHEMAS[name])
+
+
 def build_star(sales: DataFrame) -> dict[str, DataFrame]:
     """All seven star tables from typed sales, in their declared schemas."""
-    return {name: build(sales).to(schemas.STAR_SCHEMAS[name])
-            for name, build in STAR_BUILDERS.items()}
+    return {name: build_table(sales, name) for name in STAR_BUILDERS}
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the staging table `mock_data`: the same
+# parsing rules written as regular expressions and casts, and survivorship
+# written as an ordered, filtered `first`.  Tests compare the builders with it.
+# ---------------------------------------------------------------------------
+_SQL_WS = "[ \\t\\n\\r\\f\\v]*"
+
+
+def _sql_int(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '^{_SQL_WS}[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+){_SQL_WS}$') "
+            f"THEN TRY_CAST(regexp_extract({c}, '^{_SQL_WS}([+-]?)', 1) || "
+            f"coalesce(nullif(regexp_extract({c}, '^{_SQL_WS}[+-]?([0-9]*)', 1), ''), '0') "
+            f"AS INTEGER) END")
+
+
+def _sql_double(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, "
+            f"'^{_SQL_WS}[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?{_SQL_WS}$') "
+            f"THEN TRY_CAST(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) "
+            f"AS DOUBLE) END")
+
+
+def _sql_date(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') "
+            f"THEN CAST(TRY_STRPTIME({c}, '%m/%d/%Y') AS DATE) END")
+
+
+def _sql_parsed(c: str) -> str:
+    if c in schemas.DATE_COLUMNS:
+        return _sql_date(c)
+    if c in schemas.DOUBLE_COLUMNS:
+        return _sql_double(c)
+    if c in schemas.INT_COLUMNS and c not in dict((s, d) for d, s in _DERIVED_IDS):
+        return _sql_int(c)
+    return c
+
+
+TYPED_SALES_SQL = "SELECT " + ",\n       ".join(
+    [f"{_sql_parsed(c)} AS {c}" for c in schemas.STAGING_COLUMNS]
+    + [f"{_sql_int(src)} AS {dst}" for dst, src in _DERIVED_IDS]
+    + ["sha256(coalesce(store_name, '')) AS store_id",
+       "sha256(coalesce(supplier_name, '')) AS supplier_id",
+       f"CAST(strftime({_sql_date('sale_date')}, '%Y%m%d') AS INTEGER) AS date_id"]
+) + "\nFROM mock_data"
+
+
+def _entity_sql(spec: EntitySpec) -> str:
+    picks = ",\n       ".join(
+        f"first({a} ORDER BY source_sale_id ASC NULLS LAST, {a} ASC) "
+        f"FILTER (WHERE {a} IS NOT NULL) AS {a}" for a in spec.attributes)
+    return (f"WITH t AS ({TYPED_SALES_SQL})\n"
+            f"SELECT {spec.key},\n       {picks}\nFROM t GROUP BY {spec.key}")
+
+
+STAR_SQL = {
+    "typed_sales": TYPED_SALES_SQL,
+    "dim_customers": _entity_sql(ENTITY_SPECS["customer"]),
+    "dim_sellers": _entity_sql(ENTITY_SPECS["seller"]),
+    "dim_products": _entity_sql(ENTITY_SPECS["product"]),
+    "dim_stores": _entity_sql(ENTITY_SPECS["store"]),
+    "dim_suppliers": _entity_sql(ENTITY_SPECS["supplier"]),
+    "dim_dates": (f"WITH t AS ({TYPED_SALES_SQL})\n"
+                  "SELECT DISTINCT date_id, sale_date, CAST(year(sale_date) AS INTEGER) AS sale_year, "
+                  "CAST(month(sale_date) AS INTEGER) AS sale_month, "
+                  "CAST(day(sale_date) AS INTEGER) AS sale_day FROM t WHERE date_id IS NOT NULL"),
+    "fact_sales": (f"WITH t AS ({TYPED_SALES_SQL})\nSELECT "
+                   + ", ".join(schemas.FACT_SALES.fieldNames()) + " FROM t"),
+}
