@@ -6,20 +6,22 @@ measure instead and joined back, so the ranked rows never meet in one task
 and many rows tied on one value cost nothing extra:
 
 1. the distinct values are found with an aggregate combined map-side;
-2. a one-row aggregate (`percentile_approx` over the distinct values) fixes
-   bucket boundaries once, so every bucket holds about the same number of
-   distinct values whatever the skew of the measure;
-3. each value is ranked inside its bucket (a window partitioned by bucket),
-   then shifted by the number of distinct values in the preceding buckets
-   (a running sum over one row per bucket: the bucket count is a constant);
+2. each value gets an order-preserving bucket: its binary exponent and the
+   top mantissa bits of its magnitude (a value and its bucket rise
+   together, so buckets cut the sorted values into consecutive runs).  The
+   bucket is plain arithmetic, fixed in advance and independent of the data,
+   so it needs no sampling pass, and a dense cluster of values (all revenues
+   between 1,000 and 2,000, say) is still spread over 4,096 buckets;
+3. values are ranked inside their bucket (a window partitioned by bucket)
+   and shifted by the number of distinct values in the preceding buckets (a
+   running sum over one row per populated bucket);
 4. the value-to-rank table is joined back on a NULL-safe equality.  It grows
    with the data, so it carries no broadcast hint: AQE broadcasts it when
    its measured size is small and shuffles otherwise.
 
-The whole rank is one lazy plan: no action runs while it is built, and the
-input is evaluated once per query (Spark reuses its exchanges).
-
-NULL is one value, placed first or last as requested, as in SQL's DENSE_RANK.
+The rank is one lazy plan: no action runs while it is built.  NULL is one
+value, placed first or last as requested, as in SQL's DENSE_RANK; NaN sorts
+above every number, as in Spark.
 """
 
 from __future__ import annotations
@@ -29,11 +31,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of buckets the distinct values are cut into.  One bucket is ranked
-# by one task, so at 1e9 distinct values a bucket holds about 1e6 of them.
-RANK_BUCKETS = 1024
-# Relative accuracy parameter of the boundary estimate.
-BOUNDARY_ACCURACY = 10_000
+# Mantissa bits kept in a bucket number: 4,096 buckets per power of two.
+MANTISSA_BITS = 12
+_SUB = 1 << MANTISSA_BITS
+# Exponents of finite doubles lie in [-1074, 1023]; the shift keeps them positive.
+_EXP_SHIFT = 1100
+_TOP = (_EXP_SHIFT + 1100) * _SUB
 
 
 @dataclass(frozen=True)
@@ -52,34 +55,52 @@ def _value_order(c: Column, spec: RankSpec) -> Column:
     return c.asc_nulls_first() if spec.nulls_first else c.asc_nulls_last()
 
 
-def ranked_values(values: DataFrame, spec: RankSpec, buckets: int = RANK_BUCKETS) -> DataFrame:
+def order_bucket(value: Column) -> Column:
+    """A long that never decreases as the numeric `value` increases (NULL for NULL).
+
+    Positive values map to (exponent + shift) * 4096 + top 12 mantissa bits,
+    negative values to the negation, zero to 0.  The exponent from `log2` is
+    corrected against exact powers of two, so rounding cannot break the order.
+    """
+    x = value.cast("double")
+    a = F.abs(x)
+    e0 = F.floor(F.log2(a))
+    e = (F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1)
+         .when(F.pow(F.lit(2.0), e0 + 1) <= a, e0 + 1)
+         .otherwise(e0))
+    mantissa = a / F.pow(F.lit(2.0), e)
+    magnitude = (e + _EXP_SHIFT) * _SUB + F.floor((mantissa - 1.0) * _SUB)
+    return (F.when(x.isNull(), F.lit(None))
+            .when(F.isnan(x), F.lit(_TOP + 1))
+            .when(x == float("inf"), F.lit(_TOP))
+            .when(x == float("-inf"), F.lit(-_TOP))
+            .when(x > 0, magnitude)
+            .when(x < 0, -magnitude)
+            .otherwise(F.lit(0))).cast("long")
+
+
+def ranked_values(values: DataFrame, spec: RankSpec) -> DataFrame:
     """(v, r): the dense rank r of every distinct value v (NULL included).
 
     `values` must hold each value of column `v` once.
     """
     v = F.col("v")
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = values.where(v.isNotNull()).agg(
-        F.percentile_approx(v.cast("double"), probs, BOUNDARY_ACCURACY).alias("bounds"))
-    # Bucket of a value: how many boundaries lie below it, so bucket numbers
-    # rise with the value.  The cast to double is monotone, so equal doubles
-    # share a bucket and the exact order inside a bucket stays correct.
-    below = F.size(F.filter("bounds", lambda b: b < v.cast("double")))
     # NULL sorts as a bucket of its own before or after all the others.
-    first_bucket, last_bucket = (buckets, -1) if spec.descending else (-1, buckets)
-    null_bucket = F.lit(first_bucket if spec.nulls_first else last_bucket)
-    keyed = (values.crossJoin(F.broadcast(bounds))
-             .select("v", F.when(v.isNull(), null_bucket).otherwise(below).alias("b")))
+    low, high = F.lit(-_TOP - 2), F.lit(_TOP + 2)
+    if spec.descending:
+        null_bucket = high if spec.nulls_first else low
+    else:
+        null_bucket = low if spec.nulls_first else high
+    keyed = values.select("v", F.coalesce(order_bucket(v), null_bucket).alias("b"))
     local = keyed.withColumn(
         "lr", F.dense_rank().over(Window.partitionBy("b").orderBy(_value_order(v, spec))))
     b_order = F.col("b").desc() if spec.descending else F.col("b").asc()
+    # One row per populated bucket, at most a few million whatever the data.
     offsets = (keyed.groupBy("b").agg(F.count(F.lit(1)).alias("c"))
                .select("b", F.coalesce(F.sum("c").over(
                    Window.orderBy(b_order).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("off")))
-    # `offsets` has at most `buckets` + 1 rows, a bound fixed above.
-    return (local.join(F.broadcast(offsets), "b")
-            .select("v", (F.col("lr") + F.col("off")).alias("r")))
+    return local.join(offsets, "b").select("v", (F.col("lr") + F.col("off")).alias("r"))
 
 
 def add_dense_ranks(df: DataFrame, specs: list[RankSpec]) -> DataFrame:
