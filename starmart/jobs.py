@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import marts, questions, star
+from starmart.plans import audits, marts, questions, star
 from starmart.sources.tables import read_staging, read_star, read_table
 
 
@@ -214,6 +214,45 @@ def most_reviewed_products(spark: SparkSession, root: str) -> DataFrame:
     return questions.most_reviewed_products(report_product_quality(spark, root))
 
 
-def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One stored table under `root`."""
-    return read_table(spark, root, name)
+# ---------------------------------------------------------------------------
+# Audits.
+# ---------------------------------------------------------------------------
+def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each stored table."""
+    return audits.row_count_audit({t: read_table(spark, root, t) for t in audits.AUDITED_TABLES})
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each mart's revenue against the fact's total revenue."""
+    s = read_star(spark, root)
+    return audits.revenue_reconciliation(marts.build_marts(s), s["fact_sales"])
+
+
+def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose dimension key is NULL or unmatched, per dimension."""
+    return audits.orphan_fact_keys(read_star(spark, root))
+
+
+def duplicate_staging_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows delivered more than once."""
+    return audits.duplicate_staging_rows(read_staging(spark, root))
+
+
+def conflicting_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Entity attributes with conflicting values across a key's staging rows."""
+    return audits.conflicting_attributes(_typed(spark, root))
+
+
+def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every present staging value that does not parse to its target type."""
+    return audits.staging_quarantine(read_staging(spark, root))
+
+
+def staging_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per staging column: NULLs, '' values, distinct values, bad values and longest value."""
+    return audits.staging_profile(read_staging(spark, root))
+
+
+def store_namesakes(spark: SparkSession, root: str) -> DataFrame:
+    """Store names shared by stores in different cities."""
+    return audits.store_namesakes(_typed(spark, root))

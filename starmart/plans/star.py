@@ -32,18 +32,26 @@ TYPED_SALES_COLUMNS = schemas.STAGING_COLUMNS + [
 ]
 
 
-def parsed_column(name: str) -> Column:
-    """The typed value of one staging column (text columns unchanged)."""
+# Staging id columns that typed sales keeps as text (their parsed values are added).
+TEXT_IDS = {src for _, src in _DERIVED_IDS}
+
+
+def target_value(name: str) -> Column:
+    """One staging column parsed to its target type (text columns unchanged)."""
     if name in schemas.DATE_COLUMNS:
         return parse_us_date(name)
     if name in schemas.DOUBLE_COLUMNS:
         return parse_double(name)
-    if name in schemas.INT_COLUMNS and name not in ("id", "sale_customer_id",
-                                                     "sale_seller_id", "sale_product_id"):
+    if name in schemas.INT_COLUMNS:
         return parse_int(name)
     return F.col(name)
 
 
+def parsed_column(name: str) -> Column:
+    """The value of one staging column in typed sales: parsed in place, ids kept as text."""
+    return F.col(name) if name in TEXT_IDS else target_value(name)
+
+
 def typed_sales(staging: DataFrame) -> DataFrame:
     """Parses staging rows into typed sales with derived keys; keeps every row.
 
@@ -186,16 +194,21 @@ def _sql_date(c: str) -> str:
             f"THEN CAST(TRY_STRPTIME({c}, '%m/%d/%Y') AS DATE) END")
 
 
-def _sql_parsed(c: str) -> str:
+def sql_target_value(c: str) -> str:
+    """SQL of one staging column parsed to its target type."""
     if c in schemas.DATE_COLUMNS:
         return _sql_date(c)
     if c in schemas.DOUBLE_COLUMNS:
         return _sql_double(c)
-    if c in schemas.INT_COLUMNS and c not in dict((s, d) for d, s in _DERIVED_IDS):
+    if c in schemas.INT_COLUMNS:
         return _sql_int(c)
     return c
 
 
+def _sql_parsed(c: str) -> str:
+    return c if c in TEXT_IDS else sql_target_value(c)
+
+
 TYPED_SALES_SQL = "SELECT " + ",\n       ".join(
     [f"{_sql_parsed(c)} AS {c}" for c in schemas.STAGING_COLUMNS]
     + [f"{_sql_int(src)} AS {dst}" for dst, src in _DERIVED_IDS]
