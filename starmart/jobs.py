@@ -214,6 +214,40 @@ def most_reviewed_products(spark: SparkSession, root: str) -> DataFrame:
     return questions.most_reviewed_products(report_product_quality(spark, root))
 
 
+def approx_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per country."""
+    s = read_star(spark, root, ["fact_sales", "dim_customers"])
+    return questions.approx_customers_by_country(s["fact_sales"], s["dim_customers"])
+
+
+def approx_sale_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched median, 90th and 99th percentile of sale totals per category."""
+    s = read_star(spark, root, ["fact_sales", "dim_products"])
+    return questions.approx_sale_total_quantiles(s["fact_sales"], s["dim_products"])
+
+
+def revenue_trend_line(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of monthly revenue."""
+    return questions.revenue_trend_line(report_time_sales(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# End to end from staging: the star job 1 would build, then a mart over it.
+# ---------------------------------------------------------------------------
+def staging_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Product sales mart over the fact and product dimension built from staging."""
+    typed = _typed(spark, root)
+    return marts.report_product_sales(star.build_table(typed, "fact_sales"),
+                                      star.build_table(typed, "dim_products"))
+
+
+def staging_time_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales mart over the fact and date dimension built from staging."""
+    typed = _typed(spark, root)
+    return marts.report_time_sales(star.build_table(typed, "fact_sales"),
+                                   star.build_table(typed, "dim_dates"))
+
+
 # ---------------------------------------------------------------------------
 # Audits.
 # ---------------------------------------------------------------------------

@@ -397,3 +397,17 @@ MART_SQL = {
     "report_supplier_sales": SUPPLIER_SALES_SQL,
     "report_product_quality": PRODUCT_QUALITY_SQL,
 }
+
+
+def _over_staging(mart_sql: str) -> str:
+    """A mart's SQL over the star that the staging SQL builds (star tables as CTEs)."""
+    from starmart.plans.star import STAR_SQL
+    ctes = ",\n".join(f"{t} AS ({STAR_SQL[t]})" for t in ("fact_sales", "dim_products", "dim_dates"))
+    return f"WITH {ctes}\nSELECT * FROM ({mart_sql})"
+
+
+STAGING_MART_SQL = {
+    "staging_product_sales": _over_staging(PRODUCT_SALES_SQL).replace(
+        "CAST(product_id AS BIGINT) AS product_id", "CAST(product_id AS INTEGER) AS product_id"),
+    "staging_time_sales": _over_staging(TIME_SALES_SQL),
+}

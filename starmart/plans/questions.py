@@ -163,6 +163,73 @@ def most_reviewed_products(product_quality: DataFrame, k: int = 10) -> DataFrame
         "product_id", "product_name", "total_reviews", "reviews_rank")
 
 
+# Dashboards over the fact ----------------------------------------------------
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
+DISTINCT_RSD = 0.01
+# Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_customers_by_country(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Estimated distinct buying customers per customer country.
+
+    The fact is reduced to distinct customer ids first (combined map-side),
+    so the lookup joins key-sized inputs; each country's count is then a
+    HyperLogLog++ sketch merged across tasks, never a set of ids in one task.
+    Unmatched ids have country NULL, a group of its own.
+    """
+    buyers = fact.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    countries = dim_customers.where(F.col("customer_id").isNotNull()) \
+        .select("customer_id", "customer_country")
+    return (buyers.join(countries, "customer_id", "left")
+            .groupBy("customer_country")
+            .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long")
+                 .alias("approx_customers")))
+
+
+def approx_sale_total_quantiles(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Exact row count and sketched median, 90th and 99th percentile of sale totals per category.
+
+    Each task builds a quantile summary per category and Spark merges the
+    summaries, so a category holding a third of all sales is never sorted
+    in one task.
+    """
+    sales = fact.where(F.col("sale_total_price").isNotNull()) \
+        .select("product_id", "sale_total_price")
+    categories = dim_products.where(F.col("product_id").isNotNull()) \
+        .select("product_id", "product_category")
+    q = F.percentile_approx("sale_total_price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return (sales.join(categories, "product_id", "left")
+            .groupBy("product_category")
+            .agg(F.count(F.lit(1)).cast("long").alias("rows"), q.alias("q"))
+            .select("product_category", "rows", F.col("q")[0].alias("p50"),
+                    F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def revenue_trend_line(time_sales: DataFrame) -> DataFrame:
+    """Least-squares line of monthly revenue over the dated months, as one row.
+
+    x counts months (year * 12 + month - 1), y is the month's revenue; absent
+    months are absent points.  Slope, fitted first month and r2 are NULL with
+    fewer than two points; a constant revenue gives slope 0.0 and r2 NULL.
+    """
+    points = time_sales.where(~((F.col("sale_year") == 0) & (F.col("sale_month") == 0))) \
+        .select((F.col("sale_year") * 12 + F.col("sale_month") - 1).cast("double").alias("x"),
+                F.col("total_revenue").alias("y"))
+    n = F.count(F.lit(1))
+    sxx, syy, sxy = F.regr_sxx("y", "x"), F.regr_syy("y", "x"), F.regr_sxy("y", "x")
+    stats = points.agg(n.alias("n"), sxx.alias("sxx"), syy.alias("syy"), sxy.alias("sxy"),
+                       F.avg("x").alias("mx"), F.avg("y").alias("my"), F.min("x").alias("x0"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
+    slope = F.when(ok, F.col("sxy") / F.col("sxx"))
+    return stats.select(
+        F.col("n").cast("long").alias("months"),
+        slope.alias("slope"),
+        F.when(ok, F.col("my") + slope * (F.col("x0") - F.col("mx"))).alias("first_month_fit"),
+        F.when(ok & (F.col("syy") > 0),
+               F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r2"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), each over its mart's reference SQL.
 # ---------------------------------------------------------------------------
@@ -222,6 +289,16 @@ QUESTION_SQL = {
     "rating_sales_correlation": _over(PRODUCT_QUALITY_SQL, (
         "SELECT coalesce(max(rating_sales_correlation), 0.0) AS rating_sales_correlation "
         "FROM m")),
+    "revenue_trend_line": _over(TIME_SALES_SQL, (
+        "SELECT CAST(count(*) AS BIGINT) AS months, "
+        "CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END "
+        "AS slope, "
+        "CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN "
+        "avg(y) + regr_sxy(y, x) / regr_sxx(y, x) * (min(x) - avg(x)) END AS first_month_fit, "
+        "CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 THEN "
+        "regr_sxy(y, x) * regr_sxy(y, x) / (regr_sxx(y, x) * regr_syy(y, x)) END AS r2 "
+        "FROM (SELECT CAST(sale_year * 12 + sale_month - 1 AS DOUBLE) AS x, total_revenue AS y "
+        "FROM m WHERE NOT (sale_year = 0 AND sale_month = 0))")),
     "most_reviewed_products": _over(PRODUCT_QUALITY_SQL, (
         "SELECT product_id, product_name, total_reviews, reviews_rank FROM m "
         "WHERE reviews_rank <= 10")),
