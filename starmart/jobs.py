@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import audits, marts, questions, star
-from starmart.sources.tables import read_staging, read_star, read_table
+from pyspark.sql import functions as F
+
+from starmart import schemas
+from starmart.plans import audits, marts, pipelines, questions, star
+from starmart.sources import sinks
+from starmart.sources.tables import read_staging, read_star, read_table, table_path
 
 
 # ---------------------------------------------------------------------------
@@ -290,3 +294,49 @@ def staging_profile(spark: SparkSession, root: str) -> DataFrame:
 def store_namesakes(spark: SparkSession, root: str) -> DataFrame:
     """Store names shared by stores in different cities."""
     return audits.store_namesakes(_typed(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Sinks and refresh pipelines.  Outputs go to a fresh folder under the
+# session's checkpoint folder; each job returns what was written, read back.
+# ---------------------------------------------------------------------------
+def json_lines_export(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension encoded as JSON lines (one object per row)."""
+    return sinks.json_lines(read_table(spark, root, "dim_products"))
+
+
+def report_sink_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Delivers the product mart to the report store in batches; returns the lines received.
+
+    The store is stood in for by a transport that records each request
+    body; NULL product ids are sent as 0, since the store's key cannot be NULL.
+    """
+    mart = report_product_sales(spark, root)
+    folder = sinks.work_folder(spark, "report_sink_delivery")
+    transport = sinks.FileTransport(folder)
+    sinks.recreate_store_table("report_product_sales", mart.schema, ["product_id"], transport)
+    sent = mart.withColumn("product_id", F.coalesce(F.col("product_id"), F.lit(0)))
+    if sinks.deliver_json_each_row(sent, "report_product_sales",
+                                   lambda: sinks.FileTransport(folder), batch_rows=500) == 0:
+        return spark.createDataFrame([], "line string")
+    return spark.read.text(folder).withColumnRenamed("value", "line")
+
+
+def report_table_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Replaces the stored store mart with a fresh one, sorted by store_id; returns it read back."""
+    path = table_path(sinks.work_folder(spark, "report_table_refresh"), "report_store_sales")
+    sinks.replace_table(report_store_sales(spark, root), path,
+                        schemas.MART_SORT_KEYS["report_store_sales"])
+    return spark.read.parquet(path)
+
+
+def star_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Job 1: rebuilds the seven star tables from the staging table; returns their row counts."""
+    out = sinks.work_folder(spark, "star_refresh")
+    return pipelines.star_refresh(read_staging(spark, root), out)
+
+
+def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Job 2: rebuilds the six marts from the stored star; returns their row counts."""
+    out = sinks.work_folder(spark, "mart_refresh")
+    return pipelines.mart_refresh(spark, root, out)
