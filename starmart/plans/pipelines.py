@@ -49,6 +49,16 @@ def load_staging(spark: SparkSession, csv_paths: str | list[str], out_root: str)
     return _read_back(spark, out_root, ["mock_data"])
 
 
+def append_staging(batch: DataFrame, staging_path: str) -> None:
+    """Appends one delivery of staging rows to the staging table at `staging_path`.
+
+    Rows are kept as delivered (no deduplication or conversion) in the 50
+    text columns; earlier deliveries' files are never rewritten, so a
+    re-delivered file simply adds its rows again.
+    """
+    sinks.append_table(batch.to(schemas.STAGING_SCHEMA), staging_path)
+
+
 def _survivor_state(typed: DataFrame, entity: str) -> DataFrame:
     """Per key, the winning candidate triple of every attribute of one entity."""
     spec = star_plans.ENTITY_SPECS[entity]
