@@ -142,7 +142,12 @@ def replace_table(df: DataFrame, path: str, sort_key: list[str] | None = None) -
     spark = df.sparkSession
     incoming = f"{path.rstrip('/')}.incoming-{uuid.uuid4().hex}"
     out = df.orderBy(*sort_key) if sort_key else df
-    out.write.mode("errorifexists").parquet(incoming)
+    try:
+        out.write.mode("errorifexists").parquet(incoming)
+    except Exception:
+        fs, partial = _fs(spark, incoming)
+        fs.delete(partial, True)
+        raise
     swap_in(spark, incoming, path)
 
 
