@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def add_group_total(df: DataFrame, group: str, value: Column, output: str) -> DataFrame:
+def add_group_total(df: DataFrame, group: str, value: Column, output: str,
+                    source: DataFrame | None = None) -> DataFrame:
     """Adds `output` = aggregate `value` over the rows sharing `group` (NULL is a group).
 
     `value` is an aggregate expression such as F.sum('x') or F.count(F.lit(1)).
+    `source`, when given, holds the same rows as `df` before columns were
+    added by joins: aggregating it keeps those joins out of the subtotal's plan.
     """
-    totals = df.groupBy(F.col(group).alias("_g")).agg(value.alias(output))
+    rows = df if source is None else source
+    totals = rows.groupBy(F.col(group).alias("_g")).agg(value.alias(output))
     return df.join(totals, df[group].eqNullSafe(totals["_g"]), "left").drop("_g")

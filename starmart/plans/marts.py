@@ -5,7 +5,9 @@ Every entity mart has one shape:
 1. aggregate the fact by the entity key (partial aggregation map-side, so a
    product holding a tenth of all sales is combined before the shuffle);
 2. look the aggregated keys up in the dimension (a left join of two
-   entity-sized inputs; unmatched and NULL keys keep blank attributes);
+   entity-sized inputs; unmatched and NULL keys keep blank attributes) and
+   store the result once in the checkpoint folder, because step 3 reads it
+   several times and would otherwise scan the fact table each time;
 3. rank and subtotal over the aggregated rows (see operators.ranking and
    operators.subtotals: neither funnels the rows through one task);
 4. apply defaults for missing values last and conform to the declared schema.
@@ -25,6 +27,7 @@ from starmart.functions.stats import pearson
 from starmart.operators.ranking import RankSpec, add_dense_ranks
 from starmart.operators.shaping import conform, key_type
 from starmart.operators.subtotals import add_group_total
+from starmart.sources.tables import materialize
 
 MARTS = list(schemas.MART_SCHEMAS)
 
@@ -48,7 +51,7 @@ def product_sales_base(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         exact_sum("sale_total_price").alias("revenue"))
     attrs = dim_products.select("product_id", "product_name", "product_category",
                                 "product_rating", "product_reviews")
-    return sold.join(attrs, "product_id", "left")
+    return materialize(sold.join(attrs, "product_id", "left"))
 
 
 def report_product_sales(fact: DataFrame, dim_products: DataFrame,
@@ -56,7 +59,8 @@ def report_product_sales(fact: DataFrame, dim_products: DataFrame,
     """Per product: units, revenue, rating, reviews, dense rank by units, category revenue."""
     base = base if base is not None else product_sales_base(fact, dim_products)
     ranked = add_dense_ranks(base, [RankSpec("total_quantity", "sales_rank")])
-    rows = add_group_total(ranked, "product_category", F.sum("revenue"), "category_revenue")
+    rows = add_group_total(ranked, "product_category", F.sum("revenue"), "category_revenue",
+                           source=base)
     schema = schemas.with_key_type(schemas.REPORT_PRODUCT_SALES, "product_id",
                                    key_type(fact, "product_id"))
     return conform(rows.select(
@@ -112,9 +116,10 @@ def report_customer_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFram
         amount_count("sale_total_price").alias("amounts"))
     attrs = dim_customers.select("customer_id", "customer_first_name", "customer_last_name",
                                  "customer_country")
-    base = bought.join(attrs, "customer_id", "left")
+    base = materialize(bought.join(attrs, "customer_id", "left"))
     ranked = add_dense_ranks(base, [RankSpec("spent", "customer_rank")])
-    rows = add_group_total(ranked, "customer_country", F.count(F.lit(1)), "customers_in_country")
+    rows = add_group_total(ranked, "customer_country", F.count(F.lit(1)),
+                           "customers_in_country", source=base)
     schema = schemas.with_key_type(schemas.REPORT_CUSTOMER_SALES, "customer_id",
                                    key_type(fact, "customer_id"))
     return conform(rows.select(
@@ -179,10 +184,11 @@ def report_store_sales(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
         exact_sum("sale_total_price").alias("revenue"),
         amount_count("sale_total_price").alias("amounts"))
     attrs = dim_stores.select("store_id", "store_name", "store_city", "store_country")
-    base = sold.join(attrs, "store_id", "left")
+    base = materialize(sold.join(attrs, "store_id", "left"))
     ranked = add_dense_ranks(base, [RankSpec("revenue", "store_rank")])
-    rows = add_group_total(ranked, "store_city", F.sum("revenue"), "city_revenue")
-    rows = add_group_total(rows, "store_country", F.sum("revenue"), "country_revenue")
+    rows = add_group_total(ranked, "store_city", F.sum("revenue"), "city_revenue", source=base)
+    rows = add_group_total(rows, "store_country", F.sum("revenue"), "country_revenue",
+                           source=base)
     return conform(rows.select(
         "store_id",
         _text("store_name").alias("store_name"),
@@ -209,9 +215,10 @@ def report_supplier_sales(fact: DataFrame, dim_suppliers: DataFrame) -> DataFram
         amount_count("product_price").alias("prices"))
     attrs = dim_suppliers.select("supplier_id", "supplier_name", "supplier_city",
                                  "supplier_country")
-    base = sold.join(attrs, "supplier_id", "left")
+    base = materialize(sold.join(attrs, "supplier_id", "left"))
     ranked = add_dense_ranks(base, [RankSpec("revenue", "supplier_rank")])
-    rows = add_group_total(ranked, "supplier_country", F.sum("revenue"), "country_revenue")
+    rows = add_group_total(ranked, "supplier_country", F.sum("revenue"), "country_revenue",
+                           source=base)
     return conform(rows.select(
         "supplier_id",
         _text("supplier_name").alias("supplier_name"),

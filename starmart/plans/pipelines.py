@@ -75,25 +75,24 @@ def _dimension_from_state(state: DataFrame, entity: str) -> DataFrame:
 def star_refresh(staging: DataFrame, out_root: str) -> DataFrame:
     """Job 1: rebuilds the seven star tables from staging under `out_root`.
 
-    Staging text is parsed once and kept (memory, spilling to disk; lost
-    blocks are recomputed from the source) while the seven tables are
-    written.  Returns (table_name, row_count) of the written tables.
+    Typed sales is not cached: each table's plan parses only the staging
+    columns it needs, so a columnar staging table is read about once in
+    total across the seven writes, where a cache would materialise all 57
+    typed columns first.  Returns (table_name, row_count) of the written
+    tables.
     """
     spark = staging.sparkSession
-    typed = star_plans.typed_sales(staging).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for entity, spec in star_plans.ENTITY_SPECS.items():
-            state_path = table_path(os.path.join(out_root, SURVIVORS), spec.table)
-            sinks.replace_table(_survivor_state(typed, entity), state_path)
-            state = spark.read.parquet(state_path)
-            sinks.replace_table(_dimension_from_state(state, entity),
-                                table_path(out_root, spec.table), [spec.key])
-        sinks.replace_table(star_plans.build_table(typed, "dim_dates"),
-                            table_path(out_root, "dim_dates"), ["date_id"])
-        sinks.replace_table(star_plans.build_table(typed, "fact_sales"),
-                            table_path(out_root, "fact_sales"))
-    finally:
-        typed.unpersist()
+    typed = star_plans.typed_sales(staging)
+    for entity, spec in star_plans.ENTITY_SPECS.items():
+        state_path = table_path(os.path.join(out_root, SURVIVORS), spec.table)
+        sinks.replace_table(_survivor_state(typed, entity), state_path)
+        state = spark.read.parquet(state_path)
+        sinks.replace_table(_dimension_from_state(state, entity),
+                            table_path(out_root, spec.table), [spec.key])
+    sinks.replace_table(star_plans.build_table(typed, "dim_dates"),
+                        table_path(out_root, "dim_dates"), ["date_id"])
+    sinks.replace_table(star_plans.build_table(typed, "fact_sales"),
+                        table_path(out_root, "fact_sales"))
     return _read_back(spark, out_root, STAR_TABLES)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sources.tables import checkpoint_folder
+
 # ---------------------------------------------------------------------------
 # JSON lines
 # ---------------------------------------------------------------------------
@@ -199,17 +201,8 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's outputs under the session's checkpoint folder.
-
-    The checkpoint folder is the shared location the cluster names; a local
-    session without one gets a private temporary folder.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        import tempfile
-        base = tempfile.mkdtemp(prefix="starmart-")
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.removeprefix("file:")
+    """A fresh folder for one run's outputs under the session's checkpoint folder."""
+    base = checkpoint_folder(spark).removeprefix("file:")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 

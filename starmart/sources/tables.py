@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
@@ -27,3 +29,34 @@ def read_star(spark: SparkSession, root: str,
               names: list[str] | None = None) -> dict[str, DataFrame]:
     """Reads the stored star tables the report job needs, by name."""
     return {n: read_table(spark, root, n) for n in (names or schemas.STAR_READ_TABLES)}
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set from `spark.checkpoint.dir`.
+
+    On a cluster this must name shared storage, so a cluster session without
+    it is an error.  Only a local-mode session without one gets a private
+    temporary folder.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+    return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes `df` once into the checkpoint folder and returns it with its lineage cut.
+
+    Used for an aggregate that several later steps read (a mart's per-key
+    rows feed its ranks and subtotals): without it each step would scan and
+    aggregate the fact table again.  The files are reliable storage, so a
+    lost executor does not force the aggregate to be recomputed.
+    """
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
