@@ -230,6 +230,12 @@ def approx_sale_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return questions.approx_sale_total_quantiles(s["fact_sales"], s["dim_products"])
 
 
+def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per product category and month, with each category's share of the month."""
+    s = read_star(spark, root, ["fact_sales", "dim_products", "dim_dates"])
+    return questions.category_monthly_revenue(s["fact_sales"], s["dim_products"], s["dim_dates"])
+
+
 def revenue_trend_line(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of monthly revenue."""
     return questions.revenue_trend_line(report_time_sales(spark, root))

@@ -206,6 +206,40 @@ def approx_sale_total_quantiles(fact: DataFrame, dim_products: DataFrame) -> Dat
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
+def category_monthly_revenue(fact: DataFrame, dim_products: DataFrame,
+                             dim_dates: DataFrame) -> DataFrame:
+    """Per (year, month, product category): sales, units, revenue and share of the month.
+
+    The fact is first reduced to one row per (date_id, product_id), combined
+    map-side, so the dimension lookups join key-sized inputs rather than
+    every sale.  Undated sales form month (0, 0) as in the time mart; sales
+    without a known category show ''.  month_share is the category's
+    revenue over the month's revenue, NULL when the month has none.
+    """
+    by_key = fact.groupBy("date_id", "product_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("sale_quantity").alias("units"),
+        exact_sum("sale_total_price").alias("revenue"))
+    categories = dim_products.select("product_id", "product_category")
+    months = dim_dates.select("date_id", "sale_year", "sale_month")
+    cells = (by_key.join(categories, "product_id", "left").join(months, "date_id", "left")
+             .groupBy(F.coalesce("sale_year", F.lit(0)).alias("sale_year"),
+                      F.coalesce("sale_month", F.lit(0)).alias("sale_month"),
+                      F.coalesce("product_category", F.lit("")).alias("product_category"))
+             .agg(F.sum("rows").cast("long").alias("orders_count"),
+                  F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("total_quantity"),
+                  F.sum("revenue").alias("revenue")))
+    month_totals = cells.groupBy("sale_year", "sale_month") \
+        .agg(F.sum("revenue").alias("month_revenue"))
+    share = F.when(F.col("month_revenue") != 0,
+                   F.col("revenue").cast("double") / F.col("month_revenue").cast("double"))
+    return (cells.join(month_totals, ["sale_year", "sale_month"], "left")
+            .select("sale_year", "sale_month", "product_category", "orders_count",
+                    "total_quantity",
+                    F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
+                    share.alias("month_share")))
+
+
 def revenue_trend_line(time_sales: DataFrame) -> DataFrame:
     """Least-squares line of monthly revenue over the dated months, as one row.
 
@@ -237,6 +271,28 @@ def _over(mart_sql: str, body: str) -> str:
     return f"WITH m AS ({mart_sql})\n{body}"
 
 
+CATEGORY_MONTHLY_REVENUE_SQL = """
+WITH cells AS (
+  SELECT coalesce(d.sale_year, 0) AS sale_year, coalesce(d.sale_month, 0) AS sale_month,
+         coalesce(p.product_category, '') AS product_category,
+         count(*) AS orders_count,
+         coalesce(sum(f.sale_quantity), 0) AS total_quantity,
+         sum(TRY_CAST(f.sale_total_price AS DECIMAL(18,4))) AS revenue
+  FROM fact_sales f
+  LEFT JOIN dim_products p ON f.product_id = p.product_id
+  LEFT JOIN dim_dates d ON f.date_id = d.date_id
+  GROUP BY 1, 2, 3)
+SELECT CAST(sale_year AS INTEGER) AS sale_year, CAST(sale_month AS INTEGER) AS sale_month,
+       product_category, CAST(orders_count AS BIGINT) AS orders_count,
+       CAST(total_quantity AS BIGINT) AS total_quantity,
+       coalesce(CAST(revenue AS DOUBLE), 0.0) AS total_revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY sale_year, sale_month) <> 0
+            THEN CAST(revenue AS DOUBLE)
+                 / CAST(sum(revenue) OVER (PARTITION BY sale_year, sale_month) AS DOUBLE)
+       END AS month_share
+FROM cells
+"""
+
 _LABEL_SUM = ("SELECT {0}, CAST(sum(CAST(total_revenue AS DECIMAL(18,4))) AS DOUBLE) AS revenue "
               "FROM m GROUP BY {0}")
 
@@ -299,6 +355,7 @@ QUESTION_SQL = {
         "regr_sxy(y, x) * regr_sxy(y, x) / (regr_sxx(y, x) * regr_syy(y, x)) END AS r2 "
         "FROM (SELECT CAST(sale_year * 12 + sale_month - 1 AS DOUBLE) AS x, total_revenue AS y "
         "FROM m WHERE NOT (sale_year = 0 AND sale_month = 0))")),
+    "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE_SQL,
     "most_reviewed_products": _over(PRODUCT_QUALITY_SQL, (
         "SELECT product_id, product_name, total_reviews, reviews_rank FROM m "
         "WHERE reviews_rank <= 10")),

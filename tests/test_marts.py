@@ -24,3 +24,24 @@ def test_mart_matches_reference_sql(spark, folder, name):
 def test_question_matches_reference_sql(spark, folder, name):
     root = data_dir(folder)
     assert_same_bag(getattr(jobs, name)(spark, root), duck(root), QUESTION_SQL[name])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_category_months_add_up_to_the_time_mart(spark, folder):
+    """Categories partition each month: their revenue and sales add up to the month's."""
+    from pyspark.sql import functions as F
+
+    root = data_dir(folder)
+    cells = jobs.category_monthly_revenue(spark, root)
+    summed = {(r.sale_year, r.sale_month): (r.orders, r.revenue, r.share) for r in cells
+              .groupBy("sale_year", "sale_month")
+              .agg(F.sum("orders_count").alias("orders"), F.sum("total_revenue").alias("revenue"),
+                   F.sum("month_share").alias("share")).collect()}
+    months = {(r.sale_year, r.sale_month): (r.orders_count, r.total_revenue)
+              for r in jobs.report_time_sales(spark, root).collect()}
+    assert set(summed) == set(months)
+    for key, (orders, revenue, share) in summed.items():
+        assert orders == months[key][0]
+        assert revenue == pytest.approx(months[key][1], rel=1e-9, abs=1e-6)
+        if months[key][1] != 0:
+            assert share == pytest.approx(1.0, rel=1e-9)
