@@ -258,6 +258,13 @@ def staging_time_sales(spark: SparkSession, root: str) -> DataFrame:
                                    star.build_table(typed, "dim_dates"))
 
 
+def seller_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Seller report over the fact and seller dimension built from staging."""
+    typed = _typed(spark, root)
+    return marts.seller_sales(star.build_table(typed, "fact_sales"),
+                              star.build_table(typed, "dim_sellers"))
+
+
 # ---------------------------------------------------------------------------
 # Audits.
 # ---------------------------------------------------------------------------

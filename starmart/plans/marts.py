@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions.keys import full_name
@@ -232,6 +233,54 @@ def report_supplier_sales(fact: DataFrame, dim_suppliers: DataFrame) -> DataFram
     ), schemas.REPORT_SUPPLIER_SALES)
 
 
+# ---------------------------------------------------------------------------
+# Sellers (a report beside the six marts: job 2 does not build it)
+# ---------------------------------------------------------------------------
+SELLER_SALES = T.StructType([
+    T.StructField("seller_id", T.IntegerType()),
+    T.StructField("seller_name", T.StringType(), False),
+    T.StructField("seller_country", T.StringType(), False),
+    T.StructField("orders_count", T.LongType(), False),
+    T.StructField("total_quantity", T.LongType(), False),
+    T.StructField("total_revenue", T.DoubleType(), False),
+    T.StructField("avg_check", T.DoubleType(), False),
+    T.StructField("seller_rank", T.LongType(), False),
+    T.StructField("country_revenue", T.DoubleType(), False),
+])
+
+
+def seller_sales(fact: DataFrame, dim_sellers: DataFrame) -> DataFrame:
+    """Per seller: name, country, sales, units, revenue, average check, rank, country revenue.
+
+    Same shape as the other entity marts: the fact is aggregated by seller
+    map-side, joined to the seller dimension and stored once, then ranked
+    and subtotalled over the stored per-seller rows.
+    """
+    sold = fact.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.sum("sale_quantity").alias("total_quantity"),
+        exact_sum("sale_total_price").alias("revenue"),
+        amount_count("sale_total_price").alias("amounts"))
+    attrs = dim_sellers.select("seller_id", "seller_first_name", "seller_last_name",
+                               "seller_country")
+    base = materialize(sold.join(attrs, "seller_id", "left"))
+    ranked = add_dense_ranks(base, [RankSpec("revenue", "seller_rank")])
+    rows = add_group_total(ranked, "seller_country", F.sum("revenue"), "country_revenue",
+                           source=base)
+    schema = schemas.with_key_type(SELLER_SALES, "seller_id", key_type(fact, "seller_id"))
+    return conform(rows.select(
+        "seller_id",
+        full_name("seller_first_name", "seller_last_name").alias("seller_name"),
+        _text("seller_country").alias("seller_country"),
+        "orders_count",
+        F.coalesce(F.col("total_quantity"), F.lit(0)).alias("total_quantity"),
+        _dbl("revenue").alias("total_revenue"),
+        F.coalesce(exact_mean("revenue", "amounts"), F.lit(0.0)).alias("avg_check"),
+        "seller_rank",
+        _dbl("country_revenue").alias("country_revenue"),
+    ), schema)
+
+
 def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All six marts over a star given as {table name: DataFrame}."""
     fact = star["fact_sales"]
@@ -406,15 +455,43 @@ MART_SQL = {
 }
 
 
-def _over_staging(mart_sql: str) -> str:
+def _over_staging(mart_sql: str,
+                  tables: tuple[str, ...] = ("fact_sales", "dim_products", "dim_dates")) -> str:
     """A mart's SQL over the star that the staging SQL builds (star tables as CTEs)."""
     from starmart.plans.star import STAR_SQL
-    ctes = ",\n".join(f"{t} AS ({STAR_SQL[t]})" for t in ("fact_sales", "dim_products", "dim_dates"))
+    ctes = ",\n".join(f"{t} AS ({STAR_SQL[t]})" for t in tables)
     return f"WITH {ctes}\nSELECT * FROM ({mart_sql})"
 
 
+SELLER_SALES_SQL = f"""
+WITH agg AS (
+  SELECT seller_id, count(*) AS n, sum(sale_quantity) AS q,
+         sum({_AMOUNT.format('sale_total_price')}) AS rev,
+         count({_AMOUNT.format('sale_total_price')}) AS c
+  FROM fact_sales GROUP BY seller_id),
+j AS (
+  SELECT a.*, d.seller_first_name AS fn, d.seller_last_name AS ln, d.seller_country AS sc
+  FROM agg a LEFT JOIN dim_sellers d ON a.seller_id = d.seller_id),
+r AS (
+  SELECT *, dense_rank() OVER (ORDER BY rev DESC NULLS LAST) AS rk,
+         sum(rev) OVER (PARTITION BY sc) AS country_rev
+  FROM j)
+SELECT CAST(seller_id AS INTEGER) AS seller_id,
+       concat_ws(' ', fn, ln) AS seller_name,
+       coalesce(sc, '') AS seller_country,
+       CAST(n AS BIGINT) AS orders_count,
+       CAST(coalesce(q, 0) AS BIGINT) AS total_quantity,
+       CAST(coalesce(rev, 0) AS DOUBLE) AS total_revenue,
+       coalesce(CAST(rev AS DOUBLE) / nullif(c, 0), 0.0) AS avg_check,
+       CAST(rk AS BIGINT) AS seller_rank,
+       CAST(coalesce(country_rev, 0) AS DOUBLE) AS country_revenue
+FROM r
+"""
+
+
 STAGING_MART_SQL = {
     "staging_product_sales": _over_staging(PRODUCT_SALES_SQL).replace(
         "CAST(product_id AS BIGINT) AS product_id", "CAST(product_id AS INTEGER) AS product_id"),
     "staging_time_sales": _over_staging(TIME_SALES_SQL),
+    "seller_sales": _over_staging(SELLER_SALES_SQL, ("fact_sales", "dim_sellers")),
 }
