@@ -236,6 +236,18 @@ def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return questions.category_monthly_revenue(s["fact_sales"], s["dim_products"], s["dim_dates"])
 
 
+def store_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and revenue per store and month, compared with the store's previous month."""
+    s = read_star(spark, root, ["fact_sales", "dim_stores", "dim_dates"])
+    return questions.store_monthly_sales(s["fact_sales"], s["dim_stores"], s["dim_dates"])
+
+
+def customer_repeat_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """One-time against repeat customers per country, with the revenue of each group."""
+    s = read_star(spark, root, ["fact_sales", "dim_customers"])
+    return questions.customer_repeat_purchases(s["fact_sales"], s["dim_customers"])
+
+
 def revenue_trend_line(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of monthly revenue."""
     return questions.revenue_trend_line(report_time_sales(spark, root))

@@ -9,7 +9,7 @@ as one '' group, as the marts display them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact_sum
@@ -240,6 +240,66 @@ def category_monthly_revenue(fact: DataFrame, dim_products: DataFrame,
                     share.alias("month_share")))
 
 
+def store_monthly_sales(fact: DataFrame, dim_stores: DataFrame,
+                        dim_dates: DataFrame) -> DataFrame:
+    """Per store and (year, month): sales, revenue and the change from the store's previous month.
+
+    The fact is reduced to one row per (store_id, date_id) map-side before
+    the lookups.  The comparison window is partitioned by store and holds
+    one row per month the store sold in, so its size is bounded by the
+    calendar however many sales a store has.  Undated sales form month
+    (0, 0), which precedes the store's first real month; a store's first
+    month compares with 0.
+    """
+    by_day = fact.groupBy("store_id", "date_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        exact_sum("sale_total_price").alias("revenue"))
+    months = dim_dates.select("date_id", "sale_year", "sale_month")
+    monthly = (by_day.join(months, "date_id", "left")
+               .groupBy("store_id",
+                        F.coalesce("sale_year", F.lit(0)).alias("sale_year"),
+                        F.coalesce("sale_month", F.lit(0)).alias("sale_month"))
+               .agg(F.sum("rows").cast("long").alias("orders_count"),
+                    F.sum("revenue").alias("revenue")))
+    in_order = Window.partitionBy("store_id").orderBy("sale_year", "sale_month")
+    previous = F.coalesce(F.lag("revenue").over(in_order), F.lit(0))
+    names = dim_stores.select("store_id", "store_name")
+    return (monthly.select("*", previous.alias("previous"))
+            .join(names, "store_id", "left")
+            .select("store_id", F.coalesce("store_name", F.lit("")).alias("store_name"),
+                    "sale_year", "sale_month", "orders_count",
+                    F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
+                    .alias("total_revenue"),
+                    F.col("previous").cast("double").alias("previous_month_revenue"),
+                    F.coalesce((F.col("revenue") - F.col("previous")).cast("double"),
+                               F.lit(0.0)).alias("revenue_diff")))
+
+
+def customer_repeat_purchases(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Per customer country: customers with one sale and with several, and the revenue of each.
+
+    Sales without a customer id belong to no customer and are left out.
+    The fact is aggregated per customer map-side; the per-country step
+    then combines one row per customer, partially in each task.
+    """
+    per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sales"),
+        exact_sum("sale_total_price").alias("revenue"))
+    countries = dim_customers.select("customer_id", "customer_country")
+    repeat = F.col("sales") >= 2
+    return (per_customer.join(countries, "customer_id", "left")
+            .groupBy(F.coalesce("customer_country", F.lit("")).alias("customer_country"))
+            .agg(F.count(F.when(~repeat, 1)).alias("one_time_customers"),
+                 F.count(F.when(repeat, 1)).alias("repeat_customers"),
+                 F.sum(F.when(~repeat, F.col("revenue"))).alias("one_time_revenue"),
+                 F.sum(F.when(repeat, F.col("revenue"))).alias("repeat_revenue"))
+            .select("customer_country", "one_time_customers", "repeat_customers",
+                    F.coalesce(F.col("one_time_revenue").cast("double"), F.lit(0.0))
+                    .alias("one_time_revenue"),
+                    F.coalesce(F.col("repeat_revenue").cast("double"), F.lit(0.0))
+                    .alias("repeat_revenue")))
+
+
 def revenue_trend_line(time_sales: DataFrame) -> DataFrame:
     """Least-squares line of monthly revenue over the dated months, as one row.
 
@@ -293,6 +353,35 @@ SELECT CAST(sale_year AS INTEGER) AS sale_year, CAST(sale_month AS INTEGER) AS s
 FROM cells
 """
 
+STORE_MONTHLY_SALES_SQL = """
+WITH g AS (
+  SELECT f.store_id, coalesce(d.sale_year, 0) AS y, coalesce(d.sale_month, 0) AS m,
+         count(*) AS n, sum(TRY_CAST(f.sale_total_price AS DECIMAL(18,4))) AS rev
+  FROM fact_sales f LEFT JOIN dim_dates d ON f.date_id = d.date_id
+  GROUP BY 1, 2, 3),
+w AS (SELECT *, coalesce(lag(rev) OVER (PARTITION BY store_id ORDER BY y, m), 0) AS prev FROM g)
+SELECT w.store_id, coalesce(s.store_name, '') AS store_name,
+       CAST(y AS INTEGER) AS sale_year, CAST(m AS INTEGER) AS sale_month,
+       CAST(n AS BIGINT) AS orders_count,
+       coalesce(CAST(rev AS DOUBLE), 0.0) AS total_revenue,
+       CAST(prev AS DOUBLE) AS previous_month_revenue,
+       coalesce(CAST(rev - prev AS DOUBLE), 0.0) AS revenue_diff
+FROM w LEFT JOIN dim_stores s ON w.store_id = s.store_id
+"""
+
+CUSTOMER_REPEAT_PURCHASES_SQL = """
+WITH c AS (
+  SELECT customer_id, count(*) AS n, sum(TRY_CAST(sale_total_price AS DECIMAL(18,4))) AS rev
+  FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT coalesce(d.customer_country, '') AS customer_country,
+       CAST(count(*) FILTER (WHERE n < 2) AS BIGINT) AS one_time_customers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeat_customers,
+       coalesce(CAST(sum(rev) FILTER (WHERE n < 2) AS DOUBLE), 0.0) AS one_time_revenue,
+       coalesce(CAST(sum(rev) FILTER (WHERE n >= 2) AS DOUBLE), 0.0) AS repeat_revenue
+FROM c LEFT JOIN dim_customers d ON c.customer_id = d.customer_id
+GROUP BY 1
+"""
+
 _LABEL_SUM = ("SELECT {0}, CAST(sum(CAST(total_revenue AS DECIMAL(18,4))) AS DOUBLE) AS revenue "
               "FROM m GROUP BY {0}")
 
@@ -356,6 +445,8 @@ QUESTION_SQL = {
         "FROM (SELECT CAST(sale_year * 12 + sale_month - 1 AS DOUBLE) AS x, total_revenue AS y "
         "FROM m WHERE NOT (sale_year = 0 AND sale_month = 0))")),
     "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE_SQL,
+    "store_monthly_sales": STORE_MONTHLY_SALES_SQL,
+    "customer_repeat_purchases": CUSTOMER_REPEAT_PURCHASES_SQL,
     "most_reviewed_products": _over(PRODUCT_QUALITY_SQL, (
         "SELECT product_id, product_name, total_reviews, reviews_rank FROM m "
         "WHERE reviews_rank <= 10")),

@@ -45,3 +45,28 @@ def test_category_months_add_up_to_the_time_mart(spark, folder):
         assert revenue == pytest.approx(months[key][1], rel=1e-9, abs=1e-6)
         if months[key][1] != 0:
             assert share == pytest.approx(1.0, rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_store_months_add_up_to_the_store_mart(spark, folder):
+    """A store's months hold all of its sales, and each month's change chains to the previous."""
+    from pyspark.sql import functions as F
+
+    root = data_dir(folder)
+    months = jobs.store_monthly_sales(spark, root)
+    summed = {r.store_id: (r.orders, r.revenue) for r in months.groupBy("store_id").agg(
+        F.sum("orders_count").alias("orders"), F.sum("total_revenue").alias("revenue")).collect()}
+    stores = {r.store_id: (r.orders_count, r.total_revenue)
+              for r in jobs.report_store_sales(spark, root).collect()}
+    assert set(summed) == set(stores)
+    for key, (orders, revenue) in summed.items():
+        assert orders == stores[key][0]
+        assert revenue == pytest.approx(stores[key][1], rel=1e-9, abs=1e-6)
+    by_store: dict = {}
+    for r in months.collect():
+        by_store.setdefault(r.store_id, []).append(r)
+    for rows in by_store.values():
+        rows.sort(key=lambda r: (r.sale_year, r.sale_month))
+        assert rows[0].previous_month_revenue == 0.0
+        for before, after in zip(rows, rows[1:]):
+            assert after.previous_month_revenue == pytest.approx(before.total_revenue)
