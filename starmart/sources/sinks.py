@@ -8,6 +8,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterable
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,20 +93,24 @@ def deliver_json_each_row(df: DataFrame, table: str, transport_factory: Callable
                           batch_rows: int = 10_000, run_id: str | None = None) -> int:
     """Inserts the rows into the report store in bounded batches, from the executors.
 
-    Rows are encoded on the JVM (`json_lines`); each task sends its
-    partition in batches of at most `batch_rows` lines.  Every batch carries
-    a deduplication token built from the run, the partition and the batch
-    number, so a retried task resends with the same tokens and the store
-    keeps one copy.  Returns the number of rows delivered, checked against
-    the DataFrame's count.  An empty DataFrame sends nothing.
+    Rows are encoded on the JVM (`json_lines`) and sorted within their
+    partition, so a partition's batches are the same on every attempt; each
+    task sends its partition in batches of at most `batch_rows` lines.
+    Every batch carries a deduplication token built from the run, the
+    partition and the batch number, so a retried task resends with the
+    same tokens and the store keeps one copy.  Sending is an action
+    (`foreachPartition`), so each partition's count is added once however
+    often it is retried.  Returns the number of rows delivered, checked
+    against the DataFrame's count.  An empty DataFrame sends nothing.
     """
     spark = df.sparkSession
     run = run_id or uuid.uuid4().hex
-    lines = json_lines(df)
+    lines = json_lines(df).sortWithinPartitions("line")
     delivered = spark.sparkContext.accumulator(0)
     query = f"INSERT INTO {table} FORMAT JSONEachRow"
 
-    def send_partition(index: int, rows: Iterable) -> Iterable[int]:
+    def send_partition(rows: Iterable) -> None:
+        index = TaskContext.get().partitionId()
         transport = transport_factory()
         sent = 0
         for number, batch in enumerate(_batches((r[0] for r in rows), batch_rows)):
@@ -113,9 +118,8 @@ def deliver_json_each_row(df: DataFrame, table: str, transport_factory: Callable
             transport.send(query, "\n".join(batch) + "\n", token)
             sent += len(batch)
         delivered.add(sent)
-        return iter(())
 
-    lines.rdd.mapPartitionsWithIndex(send_partition).count()
+    lines.foreachPartition(send_partition)
     expected = df.count()
     if delivered.value != expected:
         raise RuntimeError(f"delivered {delivered.value} rows of {expected} to {table}")
