@@ -14,7 +14,8 @@ and many rows tied on one value cost nothing extra:
    between 1,000 and 2,000, say) is still spread over 4,096 buckets;
 3. values are ranked inside their bucket (a window partitioned by bucket)
    and shifted by the number of distinct values in the preceding buckets (a
-   running sum over one row per populated bucket);
+   bucket's largest local rank, then a running sum over one row per
+   populated bucket);
 4. the value-to-rank table is joined back on a NULL-safe equality.  It grows
    with the data, so it carries no broadcast hint: AQE broadcasts it when
    its measured size is small and shuffles otherwise.
@@ -96,7 +97,9 @@ def ranked_values(values: DataFrame, spec: RankSpec) -> DataFrame:
         "lr", F.dense_rank().over(Window.partitionBy("b").orderBy(_value_order(v, spec))))
     b_order = F.col("b").desc() if spec.descending else F.col("b").asc()
     # One row per populated bucket, at most a few million whatever the data.
-    offsets = (keyed.groupBy("b").agg(F.count(F.lit(1)).alias("c"))
+    # A bucket's largest local rank is its number of distinct values; the
+    # local ranks are already partitioned by bucket, so this adds no shuffle.
+    offsets = (local.groupBy("b").agg(F.max("lr").alias("c"))
                .select("b", F.coalesce(F.sum("c").over(
                    Window.orderBy(b_order).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("off")))
