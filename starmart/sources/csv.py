@@ -7,9 +7,10 @@ hold a comma, quote, line break, edge space or are empty; inner quotes are
 doubled; an unquoted empty field is NULL and a quoted empty field is ''.
 A record without exactly 50 fields fails the whole load.
 
-A quoted line break makes a file unsplittable, so each file is read by one
-task (`multiLine`); exports are bounded in size, and many files load in
-parallel.
+A quoted line break makes a file unsplittable, so by default each file is
+read by one task (`multiLine`); exports are bounded in size, and many files
+load in parallel.  For large exports known to hold no line break inside a
+field, `multi_line=False` lets Spark split each file across tasks.
 """
 
 from __future__ import annotations
@@ -36,16 +37,20 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_csv_exports(spark: SparkSession, paths: str | list[str],
+                     multi_line: bool = True) -> DataFrame:
     """Reads export files (a folder or a list of files) as staging rows, in header order."""
-    return spark.read.schema(schemas.STAGING_SCHEMA).options(**CSV_OPTIONS).csv(paths)
+    return (spark.read.schema(schemas.STAGING_SCHEMA).options(**CSV_OPTIONS)
+            .option("multiLine", str(multi_line).lower()).csv(paths))
 
 
-def stream_csv_exports(spark: SparkSession, folder: str, max_files_per_trigger: int = 1):
+def stream_csv_exports(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
+                       multi_line: bool = True):
     """The export files landing in `folder` as a stream of staging rows.
 
     The file source lists the folder each trigger and records every file it
     has taken in its checkpoint, so a committed file is never read again.
     """
     return (spark.readStream.schema(schemas.STAGING_SCHEMA).options(**CSV_OPTIONS)
+            .option("multiLine", str(multi_line).lower())
             .option("maxFilesPerTrigger", max_files_per_trigger).csv(folder))

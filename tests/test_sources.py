@@ -52,6 +52,25 @@ def test_csv_dialect(spark, scratch_dir):
     assert read_csv_exports(spark, folder).columns == schemas.STAGING_COLUMNS
 
 
+def test_single_line_exports_split_across_tasks(spark, scratch_dir):
+    # Made-up export records, none with a line break inside a field.
+    filler = ["x"] * 48
+    lines = [HEADER] + [_record(str(i), [f'"Name, {i}"'] + filler) for i in range(400)]
+    folder = os.path.join(scratch_dir, "exports")
+    _write(folder, "big export.csv", lines)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = read_csv_exports(spark, folder, multi_line=False)
+        whole = read_csv_exports(spark, folder)
+        assert split.rdd.getNumPartitions() > 1
+        assert whole.rdd.getNumPartitions() == 1
+        assert sorted(split.collect()) == sorted(whole.collect())
+        assert split.count() == 400
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
 def test_bad_record_fails_load_and_keeps_old_table(spark, scratch_dir):
     good = os.path.join(scratch_dir, "good")
     _write(good, "a.csv", [HEADER, _record("1", ["x"] * 49)])
