@@ -70,3 +70,19 @@ def test_store_months_add_up_to_the_store_mart(spark, folder):
         assert rows[0].previous_month_revenue == 0.0
         for before, after in zip(rows, rows[1:]):
             assert after.previous_month_revenue == pytest.approx(before.total_revenue)
+
+
+@pytest.mark.parametrize("name", ["report_product_quality", "report_customer_sales",
+                                  "report_time_sales", "staging_product_sales"])
+def test_marts_do_not_depend_on_the_ansi_setting(spark, name):
+    from conftest import rows_of
+
+    root = data_dir("odd")
+    results = []
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results.append(rows_of(getattr(jobs, name)(spark, root)))
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert results[0] == results[1]
