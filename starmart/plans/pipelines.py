@@ -131,7 +131,7 @@ def merge_into_star(batch: DataFrame, root: str, batch_id: str) -> DataFrame:
     """
     spark = batch.sparkSession
     marker = os.path.join(root, "_merged", batch_id)
-    fs, marker_path = sinks._fs(spark, marker)
+    fs, marker_path = sinks.hadoop_path(spark, marker)
     if fs.exists(marker_path):
         return _read_back(spark, root, STAR_TABLES)
     typed = star_plans.typed_sales(batch).persist(StorageLevel.MEMORY_AND_DISK)

@@ -129,7 +129,8 @@ def deliver_json_each_row(df: DataFrame, table: str, transport_factory: Callable
 # ---------------------------------------------------------------------------
 # Atomic replacement of a stored Parquet table
 # ---------------------------------------------------------------------------
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, Hadoop Path) for `path`, through the session's Hadoop configuration."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -151,7 +152,7 @@ def replace_table(df: DataFrame, path: str, sort_key: list[str] | None = None) -
     try:
         out.write.mode("errorifexists").parquet(incoming)
     except Exception:
-        fs, partial = _fs(spark, incoming)
+        fs, partial = hadoop_path(spark, incoming)
         fs.delete(partial, True)
         raise
     swap_in(spark, incoming, path)
@@ -165,9 +166,9 @@ def swap_in(spark: SparkSession, incoming: str, path: str) -> None:
     folder is put back.
     """
     retired = f"{path.rstrip('/')}.retired-{uuid.uuid4().hex}"
-    fs, target = _fs(spark, path)
-    _, new = _fs(spark, incoming)
-    _, old = _fs(spark, retired)
+    fs, target = hadoop_path(spark, path)
+    _, new = hadoop_path(spark, incoming)
+    _, old = hadoop_path(spark, retired)
     had_old = fs.exists(target)
     if had_old and not fs.rename(target, old):
         raise RuntimeError(f"could not set aside {path}")
@@ -186,8 +187,8 @@ def move_files_into(spark: SparkSession, incoming: str, path: str, prefix: str)
     `prefix`, so the files of one batch are recognisable; files already in
     the table are not touched.  The emptied `incoming` folder is removed.
     """
-    fs, source = _fs(spark, incoming)
-    _, target = _fs(spark, path)
+    fs, source = hadoop_path(spark, incoming)
+    _, target = hadoop_path(spark, path)
     if not fs.exists(target):
         fs.mkdirs(target)
     jvm = spark.sparkContext._jvm
