@@ -248,6 +248,12 @@ def customer_repeat_purchases(spark: SparkSession, root: str) -> DataFrame:
     return questions.customer_repeat_purchases(s["fact_sales"], s["dim_customers"])
 
 
+def pet_segment_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per customer pet type and product pet category."""
+    s = read_star(spark, root, ["fact_sales", "dim_customers", "dim_products"])
+    return questions.pet_segment_sales(s["fact_sales"], s["dim_customers"], s["dim_products"])
+
+
 def revenue_trend_line(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of monthly revenue."""
     return questions.revenue_trend_line(report_time_sales(spark, root))

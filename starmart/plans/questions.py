@@ -300,6 +300,45 @@ def customer_repeat_purchases(fact: DataFrame, dim_customers: DataFrame) -> Data
                     .alias("repeat_revenue")))
 
 
+def pet_segment_sales(fact: DataFrame, dim_customers: DataFrame,
+                      dim_products: DataFrame) -> DataFrame:
+    """Per (customer pet type, product pet category): sales, buying customers, units, revenue.
+
+    Shows how well the assortment matches the pets customers own.  The fact
+    is reduced to one row per (customer_id, product_id) map-side before the
+    lookups; buying customers are counted exactly by grouping on the
+    customer first, so no segment's customer ids are ever held as a set.
+    Unknown pet types and categories show ''; pet_type_share is the
+    segment's revenue over its pet type's revenue, NULL when that is 0.
+    """
+    pairs = fact.groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("sale_quantity").alias("units"),
+        exact_sum("sale_total_price").alias("revenue"))
+    pets = dim_customers.select("customer_id", "customer_pet_type")
+    categories = dim_products.select("product_id", "pet_category")
+    segment = [F.coalesce("customer_pet_type", F.lit("")).alias("customer_pet_type"),
+               F.coalesce("pet_category", F.lit("")).alias("pet_category")]
+    per_customer = (pairs.join(pets, "customer_id", "left")
+                    .join(categories, "product_id", "left")
+                    .groupBy(*segment, "customer_id")
+                    .agg(F.sum("rows").alias("rows"), F.sum("units").alias("units"),
+                         F.sum("revenue").alias("revenue")))
+    cells = per_customer.groupBy("customer_pet_type", "pet_category").agg(
+        F.sum("rows").cast("long").alias("orders_count"),
+        F.count("customer_id").cast("long").alias("customers"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("total_quantity"),
+        F.sum("revenue").alias("revenue"))
+    type_totals = cells.groupBy("customer_pet_type").agg(F.sum("revenue").alias("type_revenue"))
+    share = F.when(F.col("type_revenue") != 0,
+                   F.col("revenue").cast("double") / F.col("type_revenue").cast("double"))
+    return (cells.join(type_totals, "customer_pet_type", "left")
+            .select("customer_pet_type", "pet_category", "orders_count", "customers",
+                    "total_quantity",
+                    F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
+                    share.alias("pet_type_share")))
+
+
 def revenue_trend_line(time_sales: DataFrame) -> DataFrame:
     """Least-squares line of monthly revenue over the dated months, as one row.
 
@@ -382,6 +421,28 @@ FROM c LEFT JOIN dim_customers d ON c.customer_id = d.customer_id
 GROUP BY 1
 """
 
+PET_SEGMENT_SALES_SQL = """
+WITH cells AS (
+  SELECT coalesce(c.customer_pet_type, '') AS customer_pet_type,
+         coalesce(p.pet_category, '') AS pet_category,
+         count(*) AS orders_count,
+         count(DISTINCT f.customer_id) AS customers,
+         coalesce(sum(f.sale_quantity), 0) AS total_quantity,
+         sum(TRY_CAST(f.sale_total_price AS DECIMAL(18,4))) AS revenue
+  FROM fact_sales f
+  LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+  LEFT JOIN dim_products p ON f.product_id = p.product_id
+  GROUP BY 1, 2)
+SELECT customer_pet_type, pet_category, CAST(orders_count AS BIGINT) AS orders_count,
+       CAST(customers AS BIGINT) AS customers, CAST(total_quantity AS BIGINT) AS total_quantity,
+       coalesce(CAST(revenue AS DOUBLE), 0.0) AS total_revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY customer_pet_type) <> 0
+            THEN CAST(revenue AS DOUBLE)
+                 / CAST(sum(revenue) OVER (PARTITION BY customer_pet_type) AS DOUBLE)
+       END AS pet_type_share
+FROM cells
+"""
+
 _LABEL_SUM = ("SELECT {0}, CAST(sum(CAST(total_revenue AS DECIMAL(18,4))) AS DOUBLE) AS revenue "
               "FROM m GROUP BY {0}")
 
@@ -445,6 +506,7 @@ QUESTION_SQL = {
         "FROM (SELECT CAST(sale_year * 12 + sale_month - 1 AS DOUBLE) AS x, total_revenue AS y "
         "FROM m WHERE NOT (sale_year = 0 AND sale_month = 0))")),
     "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE_SQL,
+    "pet_segment_sales": PET_SEGMENT_SALES_SQL,
     "store_monthly_sales": STORE_MONTHLY_SALES_SQL,
     "customer_repeat_purchases": CUSTOMER_REPEAT_PURCHASES_SQL,
     "most_reviewed_products": _over(PRODUCT_QUALITY_SQL, (
