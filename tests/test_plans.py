@@ -18,7 +18,8 @@ from starmart import jobs
 PLANNED_JOBS = [
     "report_product_sales", "report_customer_sales", "report_time_sales", "report_store_sales",
     "report_supplier_sales", "report_product_quality", "seller_sales", "category_monthly_revenue",
-    "store_monthly_sales", "customer_repeat_purchases", "pet_segment_sales", "best_selling_products",
+    "store_monthly_sales", "customer_repeat_purchases", "pet_segment_sales",
+    "best_selling_products",
     "revenue_by_category", "top_customers", "customers_by_country", "yearly_trend",
     "period_comparison", "top_stores", "sales_by_store_city", "top_suppliers",
     "highest_rated_products", "lowest_rated_products", "rating_sales_correlation",
