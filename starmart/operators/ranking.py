@@ -20,6 +20,10 @@ and many rows tied on one value cost nothing extra:
    with the data, so it carries no broadcast hint: AQE broadcasts it when
    its measured size is small and shuffles otherwise.
 
+Ranks of one measure share a value table and one join back: a rank in the
+exact reverse order (direction and NULL placement both flipped) is n + 1 - r,
+where n is the number of distinct values.
+
 The rank is one lazy plan: no action runs while it is built.  NULL is one
 value, placed first or last as requested, as in SQL's DENSE_RANK; NaN sorts
 above every number, as in Spark.
@@ -81,7 +85,9 @@ def order_bucket(value: Column) -> Column:
 
 
 def ranked_values(values: DataFrame, spec: RankSpec) -> DataFrame:
-    """(v, r): the dense rank r of every distinct value v (NULL included).
+    """(v, r, n): the dense rank r of every distinct value v (NULL included).
+
+    n is the number of distinct values, the largest rank.
 
     `values` must hold each value of column `v` once.
     """
@@ -99,20 +105,44 @@ def ranked_values(values: DataFrame, spec: RankSpec) -> DataFrame:
     # One row per populated bucket, at most a few million whatever the data.
     # A bucket's largest local rank is its number of distinct values; the
     # local ranks are already partitioned by bucket, so this adds no shuffle.
+    by_bucket = Window.orderBy(b_order)
     offsets = (local.groupBy("b").agg(F.max("lr").alias("c"))
-               .select("b", F.coalesce(F.sum("c").over(
-                   Window.orderBy(b_order).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("off")))
-    return local.join(offsets, "b").select("v", (F.col("lr") + F.col("off")).alias("r"))
+               .select("b",
+                       F.coalesce(F.sum("c").over(
+                           by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)).alias("off"),
+                       F.sum("c").over(by_bucket.rowsBetween(
+                           Window.unboundedPreceding, Window.unboundedFollowing)).alias("n")))
+    return local.join(offsets, "b").select(
+        "v", (F.col("lr") + F.col("off")).alias("r"), "n")
+
+
+def _reverse(spec: RankSpec) -> tuple[bool, bool]:
+    return (not spec.descending, not spec.nulls_first)
 
 
 def add_dense_ranks(df: DataFrame, specs: list[RankSpec]) -> DataFrame:
-    """Adds one dense-rank column per spec to `df`, ranking over all of its rows."""
+    """Adds one dense-rank column per spec to `df`, ranking over all of its rows.
+
+    Specs on one measure in the same or the exact reverse order are computed
+    from one value table; any other order gets its own.
+    """
     out = df
-    for spec in specs:
-        values = df.select(F.col(spec.measure).alias("v")).distinct()
-        ranked = ranked_values(values, spec).withColumnRenamed("r", spec.output)
-        out = (out.join(ranked, out[spec.measure].eqNullSafe(ranked["v"]), "left")
+    pending = list(specs)
+    while pending:
+        first = pending.pop(0)
+        shared = [s for s in pending if s.measure == first.measure and
+                  (s.descending, s.nulls_first) in
+                  {(first.descending, first.nulls_first), _reverse(first)}]
+        pending = [s for s in pending if s not in shared]
+        values = df.select(F.col(first.measure).alias("v")).distinct()
+        r, n = F.col("r"), F.col("n")
+        ranks = [r.alias(first.output)] + [
+            (r if (s.descending, s.nulls_first) == (first.descending, first.nulls_first)
+             else n + 1 - r).alias(s.output)
+            for s in shared]
+        ranked = ranked_values(values, first).select("v", *ranks)
+        out = (out.join(ranked, out[first.measure].eqNullSafe(ranked["v"]), "left")
                .drop("v"))
     return out
 

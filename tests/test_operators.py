@@ -39,6 +39,26 @@ def test_dense_rank_matches_plain_window(spark, descending, nulls_first):
     assert sorted(got.select("id", "r").collect()) == sorted(expected.select("id", "r").collect())
 
 
+def test_ranks_sharing_a_measure_match_plain_windows(spark):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("m", T.DoubleType())])
+    df = spark.createDataFrame(list(enumerate(_measures())), schema)
+    m = F.col("m")
+    orders = {"hi": (True, False, m.desc_nulls_last()), "lo": (False, True, m.asc_nulls_first()),
+              "hi2": (True, False, m.desc_nulls_last()), "mixed": (True, True, m.desc_nulls_first())}
+    got = add_dense_ranks(df, [RankSpec("m", name, d, nf) for name, (d, nf, _) in orders.items()])
+    expected = df
+    for name, (_, _, order) in orders.items():
+        expected = expected.withColumn(name, F.dense_rank().over(Window.orderBy(order)))
+    cols = ["id", *orders]
+    assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
+
+
+def test_reverse_rank_without_nulls(spark):
+    df = spark.createDataFrame([(i, float(i % 7)) for i in range(50)], "id int, m double")
+    got = add_dense_ranks(df, [RankSpec("m", "hi", True, False), RankSpec("m", "lo", False, True)])
+    assert {(r.m, r.hi, r.lo) for r in got.collect()} == {(float(k), 7 - k, k + 1) for k in range(7)}
+
+
 def test_dense_rank_of_exact_decimals(spark):
     rnd = random.Random(3)
     rows = [(i, Decimal(rnd.randint(-10**9, 10**9)) / Decimal(10000)) for i in range(2000)]
