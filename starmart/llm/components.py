@@ -1,0 +1,43 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.sources.tables import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node in `links` (a, b); a component is its smallest node.
+
+    Alternates two steps until nothing changes: each node links its larger
+    neighbours to its smallest neighbour, then its smaller ones and itself.
+    Components end as stars.  Each step is an aggregate and a join, so no
+    node's neighbours are gathered, and rounds grow with the logarithm of a
+    component's size.  Links of a node to itself and repeated links are fine.
+    """
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    state = None
+    while True:
+        edges = materialize(_small_star(_large_star(edges)).distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")))
+            .distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    return both.where("v >= u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    joined = edges.join(least, "u")
+    return (joined.select(F.greatest("v", "m").alias("u"), F.col("m").alias("v"))
+            .unionByName(least.select("u", F.col("m").alias("v"))))
