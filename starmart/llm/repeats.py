@@ -33,12 +33,32 @@ def remove_repeats(docs: DataFrame, length: int, id_col: str = "doc_id",
     Null, empty and short texts stay as they are, unless the row is repeated:
     then each copy repeats the other.  Rows without an id each give a row.
     """
-    texts = id_and_text(docs, id_col, text_col).withColumn("row_key", F.xxhash64("text"))
+    texts = id_and_text(docs, id_col, text_col)
+    return _cut(texts.select(F.struct("doc_id").alias("row"), "text"), length).select(
+        "row.doc_id", "n_bytes", "spans", "kept")
+
+
+def cut_repeats(docs: DataFrame, length: int, text_col: str = "text") -> DataFrame:
+    """The same rows and columns without what `remove_repeats` removes from the text.
+
+    Where a cut splits a character, its remaining bytes go as well.  A null
+    text stays null.
+    """
+    cut = _cut(docs.select(F.struct("*").alias("row"),
+                           F.coalesce(F.col(text_col), F.lit("")).alias("text")), length)
+    kept = F.when(F.col(f"row.{text_col}").isNotNull(), F.col("kept_text"))
+    return cut.select(*((kept if c == text_col else F.col("row")[c]).alias(c)
+                        for c in docs.columns))
+
+
+def _cut(rows: DataFrame, length: int) -> DataFrame:
+    """(row, n_bytes, spans, kept, kept_text) of (row, text), where row is any struct."""
+    texts = rows.withColumn("row_key", F.xxhash64("text"))
     runs = (repeated_windows(texts.where(F.octet_length("text") >= length), length)
             .groupBy("row_key").agg(F.collect_set(F.struct("start", "n")).alias("runs")))
 
     def make():
-        def cut(doc_id, text, runs):
+        def cut(row, text, runs):
             data = text.encode()
             spans: list[list[int]] = []
             for start, n in sorted((r["start"], r["n"]) for r in runs or ()):
@@ -48,14 +68,15 @@ def remove_repeats(docs: DataFrame, length: int, id_col: str = "doc_id",
                 else:
                     spans.append([start, end])
             edges = [0, *(edge for span in spans for edge in span), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            return (doc_id, len(data), [dict(zip(("start", "end"), s)) for s in spans], kept)
+            pieces = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+            return (row, len(data), [dict(zip(("start", "end"), s)) for s in spans],
+                    b"".join(pieces), "".join(p.decode(errors="ignore") for p in pieces))
         return cut
 
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return map_rows(texts.join(runs, "row_key", "left").select("doc_id", "text", "runs"), make,
-                    f"doc_id {id_type}, n_bytes bigint, "
-                    "spans array<struct<start: bigint, end: bigint>>, kept binary")
+    return map_rows(texts.join(runs, "row_key", "left").select("row", "text", "runs"), make,
+                    f"row {rows.schema['row'].dataType.simpleString()}, n_bytes bigint, "
+                    "spans array<struct<start: bigint, end: bigint>>, kept binary, "
+                    "kept_text string")
 
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
@@ -73,6 +94,8 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     found = None
     for share in (*STEPS, 1):
         stretches = columns.mapInArrow(_stretches(length, max(1, int(length * share))), STRETCHES)
+        if found is not None:  # of all texts they are too many to store
+            stretches = materialize(stretches)
         keys = (stretches.groupBy("key")
                 .agg(F.count("*").alias("places"),
                      (F.min("context") == F.max("context")).alias("alike"))
@@ -113,10 +136,9 @@ def _extracts(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
 def _narrowed(extracts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     """As `_extracts`, from extracts that hold the stretches."""
     wanted = stretches.groupBy("row_key").agg(F.collect_list(F.struct("start", "n")).alias("at"))
-    inside = (F.explode("at"))
     start = F.col("one.start") - F.col("origin")
     size = F.col("one.n") - 1 + length
-    return (extracts.join(wanted, "row_key").withColumn("one", inside)
+    return (extracts.join(wanted, "row_key").withColumn("one", F.explode("at"))
             .where((start >= 0) & (start + size <= F.octet_length("data")))
             .select("row_key", F.col("data").substr((start + 1).cast("int"), size.cast("int"))
                     .alias("data"), F.col("one.start").alias("origin")).distinct())
