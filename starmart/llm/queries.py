@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_pairs, packing, personal_data, repeats, simhash, token_counts
+from starmart.llm import (byte_pairs, language, packing, personal_data, quality, repeats, simhash,
+                          sketches, token_counts, url_rules)
 from starmart.llm.vocabulary import tokenizer_path
 from starmart.sources.tables import materialize, read_table
 
@@ -13,6 +14,8 @@ SEQUENCE_TOKENS = 2048
 REPEAT_BYTES = 400
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block",
+             "org/fr/": "allow"}
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -34,6 +37,16 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the listed rule that says so."""
+    return url_rules.judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def fingerprint_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how like it is to an edited text's and to the next one's."""
+    return sketches.edit_stability(read_table(spark, sf_dir, "documents"))
+
+
 def byte_pair_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes they decode to."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
@@ -68,6 +81,22 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality counts, and whether the rules keep it."""
+    judged = quality.judge(read_table(spark, sf_dir, "documents"),
+                           read_table(spark, sf_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "n_capitals", "n_lines")
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language as predicted from its text; a third is held out of the learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = language.identify(docs, language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def word_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size in tokens, and whether it exceeds one training sequence."""
     return token_counts.count_tokens(

@@ -237,12 +237,11 @@ def _probes(plan: list[tuple[int, int]]):
 def keep_one_of_each(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The rows of `docs` (doc_id, text, ...) without near duplicates.
 
-    Of each component the row with its smallest doc_id stays.  Rows that
-    repeat an id count as one document, and one of them stays; rows without
-    an id all stay.
+    Of each component the document with the smallest doc_id stays.  Rows that
+    share an id stay or go together, and rows without an id all stay.
     """
-    keyed = docs.where("doc_id is not null")
-    kept = (near_duplicates(fingerprints(keyed, shingle_words), max_distance)
-            .where("doc_id = component_id").select("doc_id").distinct())
-    return (keyed.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
-            .select(docs.columns).unionByName(docs.where("doc_id is null")))
+    prints = materialize(fingerprints(docs, shingle_words))
+    extra = (near_duplicates(prints, max_distance).groupBy("doc_id")
+             .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"))
+             .where("not stays"))
+    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
