@@ -87,9 +87,11 @@ def edit_stability(docs: DataFrame) -> DataFrame:
     texts = (docs.where("doc_id is not null")
              .select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     half = F.floor(F.length("text") / 2).cast("int")
-    order = followers(texts.groupBy("doc_id").agg(F.max(half).alias("half")))
-    starts = (texts.withColumnRenamed("doc_id", "next_id").join(order, "next_id")
-              .select("doc_id", F.left("text", F.col("half")).alias("next_start"),
+    order = (followers(texts.groupBy("doc_id").agg(F.max(half).alias("half")))
+             .withColumnRenamed("doc_id", "id"))
+    # both joins read `texts` unchanged, so Spark shuffles the texts once
+    starts = (texts.join(order, F.col("doc_id") == F.col("next_id"))
+              .select(F.col("id").alias("doc_id"), F.left("text", F.col("half")).alias("next_start"),
                       sketch(F.col("text")).alias("next_sketch")))
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next_start", half))
     sketched = (texts.join(starts, "doc_id")
