@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_bag, data_dir, duck
+from comparing import assert_same_bag, data_dir, duck
 from starmart import jobs
 from starmart.plans.audits import AUDIT_SQL
 

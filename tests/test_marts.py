@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_bag, data_dir, duck
+from comparing import assert_same_bag, data_dir, duck
 from starmart import jobs
 from starmart.plans.marts import MART_SQL
 from starmart.plans.questions import QUESTION_SQL
@@ -75,7 +75,7 @@ def test_store_months_add_up_to_the_store_mart(spark, folder):
 @pytest.mark.parametrize("name", ["report_product_quality", "report_customer_sales",
                                   "report_time_sales", "staging_product_sales"])
 def test_marts_do_not_depend_on_the_ansi_setting(spark, name):
-    from conftest import rows_of
+    from comparing import rows_of
 
     root = data_dir("odd")
     results = []

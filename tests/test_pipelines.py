@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag, data_dir, duck
+from comparing import assert_same_bag, data_dir, duck
 from starmart import schemas
 from starmart.plans import pipelines
 from starmart.plans.marts import MART_SQL, STAGING_MART_SQL

@@ -11,7 +11,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from comparing import data_dir
 from starmart import jobs
 
 # Jobs that only build a plan over the stored tables (no writes).

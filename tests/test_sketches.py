@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_bag, data_dir, duck
+from comparing import assert_same_bag, data_dir, duck
 from starmart import jobs
 from starmart.plans.marts import STAGING_MART_SQL
 

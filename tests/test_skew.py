@@ -14,7 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag, duck, rows_of
+from comparing import assert_same_bag, duck, rows_of
 from starmart import jobs, schemas
 from starmart.plans import star
 from starmart.plans.marts import MART_SQL
