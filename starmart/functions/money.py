@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "decimal(18,4)"
+AMOUNT_TYPE = "decimal(28,4)"
 
 
 def exact_amount(c: str | Column) -> Column:
-    """A double amount as decimal(18,4); NaN, infinities and overflow give NULL."""
+    """A double amount as decimal(28,4); NaN, infinities and 1e24 or more give NULL."""
     c = F.col(c) if isinstance(c, str) else c
     return c.try_cast(AMOUNT_TYPE)
 

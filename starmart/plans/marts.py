@@ -299,7 +299,7 @@ def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
 # Reference SQL (DuckDB dialect) over the stored star tables, stating what each
 # mart returns with plain SQL windows.  Tests compare the marts with it.
 # ---------------------------------------------------------------------------
-_AMOUNT = "TRY_CAST({} AS DECIMAL(18,4))"
+_AMOUNT = "TRY_CAST({} AS DECIMAL(28,4))"
 
 PRODUCT_SALES_SQL = f"""
 WITH agg AS (
