@@ -175,8 +175,7 @@ def plan_partitions(n: int, products: np.ndarray, max_distance: int) -> list[tup
 
 def correlated_groups(products: np.ndarray, parts: int) -> list[list[int]]:
     """Bits in groups of about equal size; each takes the bits most correlated with it."""
-    mean = np.diag(products)  # the squares are all 1; without the means only products are known
-    strength = np.abs(products) - np.diag(mean)
+    strength = np.abs(products) - np.diag(np.diag(products))
     left, groups = list(range(BITS)), []
     for part in range(parts, 0, -1):
         group = [max(left, key=lambda b: strength[b, left].sum())]

@@ -55,8 +55,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
     """Rules (words, verdict, confidence, support) from (host, path, verdict).
 
     FP-growth finds the combinations of words that are common among the
-    labelled URLs; those that mostly go with one verdict become rules.  Of
-    rules that say the same, longer ones are dropped unless they are surer.
+    labelled URLs; those that mostly go with one verdict become rules.
     """
     baskets = labelled.select(F.array_append(tokens(), F.concat(F.lit(LABEL), "verdict"))
                               .alias("items"))
