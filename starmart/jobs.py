@@ -106,8 +106,33 @@ def report_product_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Business questions, each over its mart.
+# Business questions, each over its mart or the per-key rows under it.
 # ---------------------------------------------------------------------------
+def _products(spark: SparkSession, root: str) -> DataFrame:
+    return marts.products_sold(read_table(spark, root, "fact_sales"),
+                               read_table(spark, root, "dim_products"))
+
+
+def _customers(spark: SparkSession, root: str) -> DataFrame:
+    return marts.customers_served(read_table(spark, root, "fact_sales"),
+                                  read_table(spark, root, "dim_customers"))
+
+
+def _months(spark: SparkSession, root: str) -> DataFrame:
+    return marts.months_sold(read_table(spark, root, "fact_sales"),
+                             read_table(spark, root, "dim_dates"))
+
+
+def _stores(spark: SparkSession, root: str) -> DataFrame:
+    return marts.stores_selling(read_table(spark, root, "fact_sales"),
+                                read_table(spark, root, "dim_stores"))
+
+
+def _suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return marts.suppliers_sold(read_table(spark, root, "fact_sales"),
+                                read_table(spark, root, "dim_suppliers"))
+
+
 def best_selling_products(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 products by units sold (dense rank)."""
     return questions.best_selling_products(report_product_sales(spark, root))
@@ -115,12 +140,12 @@ def best_selling_products(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per product category."""
-    return questions.revenue_by_category(report_product_sales(spark, root))
+    return questions.revenue_by_category(_products(spark, root))
 
 
 def product_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rating and reviews of every product sold."""
-    return questions.product_rating_summary(report_product_sales(spark, root))
+    return questions.product_rating_summary(_products(spark, root))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -135,12 +160,12 @@ def top_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def customers_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Buying customers per country."""
-    return questions.customers_by_country(report_customer_sales(spark, root))
+    return questions.customers_by_country(_customers(spark, root))
 
 
 def customer_avg_check(spark: SparkSession, root: str) -> DataFrame:
     """Average check of every customer."""
-    return questions.customer_avg_check(report_customer_sales(spark, root))
+    return questions.customer_avg_check(_customers(spark, root))
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +175,7 @@ def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Yearly sales trend."""
-    return questions.yearly_trend(report_time_sales(spark, root))
+    return questions.yearly_trend(_months(spark, root))
 
 
 def period_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -170,17 +195,17 @@ def top_stores(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_store_city(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per store city."""
-    return questions.sales_by_store_city(report_store_sales(spark, root))
+    return questions.sales_by_store_city(_stores(spark, root))
 
 
 def sales_by_store_country(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per store country."""
-    return questions.sales_by_store_country(report_store_sales(spark, root))
+    return questions.sales_by_store_country(_stores(spark, root))
 
 
 def store_avg_check(spark: SparkSession, root: str) -> DataFrame:
     """Average check of every store."""
-    return questions.store_avg_check(report_store_sales(spark, root))
+    return questions.store_avg_check(_stores(spark, root))
 
 
 def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
@@ -190,12 +215,12 @@ def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
 
 def supplier_avg_price(spark: SparkSession, root: str) -> DataFrame:
     """Average product price of every supplier."""
-    return questions.supplier_avg_price(report_supplier_sales(spark, root))
+    return questions.supplier_avg_price(_suppliers(spark, root))
 
 
 def sales_by_supplier_country(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per supplier country."""
-    return questions.sales_by_supplier_country(report_supplier_sales(spark, root))
+    return questions.sales_by_supplier_country(_suppliers(spark, root))
 
 
 def highest_rated_products(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +235,7 @@ def lowest_rated_products(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of product rating and units sold."""
-    return questions.rating_sales_correlation(report_product_quality(spark, root))
+    return questions.rating_sales_correlation(_products(spark, root))
 
 
 def most_reviewed_products(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +319,7 @@ def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each mart's revenue against the fact's total revenue."""
     s = read_star(spark, root)
-    return audits.revenue_reconciliation(marts.build_marts(s), s["fact_sales"])
+    return audits.revenue_reconciliation(marts.exact_revenues(s), s["fact_sales"])
 
 
 def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:

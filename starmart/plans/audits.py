@@ -37,17 +37,18 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Star checks
 # ---------------------------------------------------------------------------
-def revenue_reconciliation(marts: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
+def revenue_reconciliation(revenues: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
     """Each mart's revenue against the fact's total revenue, exactly.
 
+    `revenues` holds each mart's rows with their revenue as a decimal.
+
     Every fact row falls in exactly one row of each mart, so the sums must
     be equal; a mismatch means a join duplicated or lost sales.
     """
     total = fact.agg(exact_sum("sale_total_price").alias("fact_exact"))
     parts = []
-    for name, mart in marts.items():
-        column = "total_spent" if name == "report_customer_sales" else "total_revenue"
-        parts.append(mart.agg(exact_sum(column).alias("mart_exact"))
+    for name, rows in revenues.items():
+        parts.append(rows.agg(F.sum("revenue").alias("mart_exact"))
                      .select(F.lit(name).alias("table_name"), "mart_exact"))
     per_mart = reduce(DataFrame.unionByName, parts)
     # `total` is a single row.

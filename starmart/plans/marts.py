@@ -45,20 +45,27 @@ def _text(c: str):
 # ---------------------------------------------------------------------------
 # Products
 # ---------------------------------------------------------------------------
-def product_sales_base(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+def products_sold(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Per distinct fact product_id: units, exact revenue and the product's attributes."""
     sold = fact.groupBy("product_id").agg(
         F.sum("sale_quantity").alias("total_quantity"),
         exact_sum("sale_total_price").alias("revenue"))
     attrs = dim_products.select("product_id", "product_name", "product_category",
                                 "product_rating", "product_reviews")
-    return materialize(sold.join(attrs, "product_id", "left"))
+    return sold.join(attrs, "product_id", "left")
+
+
+def rating_correlation(products: DataFrame) -> DataFrame:
+    """One row: the correlation of rating and units over products sold; 0.0 when undefined."""
+    return products.agg(F.coalesce(
+        pearson(F.col("product_rating"), F.col("total_quantity").cast("double")),
+        F.lit(0.0)).alias("rating_sales_correlation"))
 
 
 def report_product_sales(fact: DataFrame, dim_products: DataFrame,
                          base: DataFrame | None = None) -> DataFrame:
     """Per product: units, revenue, rating, reviews, dense rank by units, category revenue."""
-    base = base if base is not None else product_sales_base(fact, dim_products)
+    base = base if base is not None else materialize(products_sold(fact, dim_products))
     ranked = add_dense_ranks(base, [RankSpec("total_quantity", "sales_rank")])
     rows = add_group_total(ranked, "product_category", F.sum("revenue"), "category_revenue",
                            source=base)
@@ -80,17 +87,14 @@ def report_product_sales(fact: DataFrame, dim_products: DataFrame,
 def report_product_quality(fact: DataFrame, dim_products: DataFrame,
                            base: DataFrame | None = None) -> DataFrame:
     """Per product: rating and review ranks, units, revenue and the rating-units correlation."""
-    base = base if base is not None else product_sales_base(fact, dim_products)
+    base = base if base is not None else materialize(products_sold(fact, dim_products))
     ranked = add_dense_ranks(base, [
         RankSpec("product_rating", "high_rating_rank", descending=True, nulls_first=False),
         RankSpec("product_rating", "low_rating_rank", descending=False, nulls_first=True),
         RankSpec("product_reviews", "reviews_rank", descending=True, nulls_first=False),
     ])
-    # One point per product; a one-row aggregate, so broadcasting it is safe.
-    correlation = base.agg(F.coalesce(
-        pearson(F.col("product_rating"), F.col("total_quantity").cast("double")),
-        F.lit(0.0)).alias("rating_sales_correlation"))
-    ranked = ranked.crossJoin(F.broadcast(correlation))
+    # a one-row aggregate, so broadcasting it is safe
+    ranked = ranked.crossJoin(F.broadcast(rating_correlation(base)))
     schema = schemas.with_key_type(schemas.REPORT_PRODUCT_QUALITY, "product_id",
                                    key_type(fact, "product_id"))
     return conform(ranked.select(
@@ -109,15 +113,20 @@ def report_product_quality(fact: DataFrame, dim_products: DataFrame,
 # ---------------------------------------------------------------------------
 # Customers
 # ---------------------------------------------------------------------------
-def report_customer_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Per customer: name, country, spend, sale count, average check, rank, country size."""
+def customers_served(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Per distinct fact customer_id: sales, exact spend and the customer's attributes."""
     bought = fact.groupBy("customer_id").agg(
         exact_sum("sale_total_price").alias("spent"),
         F.count(F.lit(1)).alias("orders_count"),
         amount_count("sale_total_price").alias("amounts"))
     attrs = dim_customers.select("customer_id", "customer_first_name", "customer_last_name",
                                  "customer_country")
-    base = materialize(bought.join(attrs, "customer_id", "left"))
+    return bought.join(attrs, "customer_id", "left")
+
+
+def report_customer_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Per customer: name, country, spend, sale count, average check, rank, country size."""
+    base = materialize(customers_served(fact, dim_customers))
     ranked = add_dense_ranks(base, [RankSpec("spent", "customer_rank")])
     rows = add_group_total(ranked, "customer_country", F.count(F.lit(1)),
                            "customers_in_country", source=base)
@@ -138,6 +147,23 @@ def report_customer_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFram
 # ---------------------------------------------------------------------------
 # Time
 # ---------------------------------------------------------------------------
+def months_sold(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
+    """Per (year, month): sales, units and exact revenue; undated sales are month (0, 0)."""
+    by_day = fact.groupBy("date_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("sale_quantity").alias("units"),
+        exact_sum("sale_total_price").alias("revenue"),
+        amount_count("sale_total_price").alias("amounts"))
+    days = dim_dates.select("date_id", "sale_year", "sale_month")
+    return (by_day.join(days, "date_id", "left")
+            .groupBy(F.coalesce("sale_year", F.lit(0)).alias("sale_year"),
+                     F.coalesce("sale_month", F.lit(0)).alias("sale_month"))
+            .agg(F.sum("rows").alias("orders_count"),
+                 F.sum("units").alias("total_quantity"),
+                 F.sum("revenue").alias("revenue"),
+                 F.sum("amounts").alias("amounts")))
+
+
 def report_time_sales(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
     """Per (year, month): sales, units, revenue, mean order and change from the previous month.
 
@@ -146,19 +172,7 @@ def report_time_sales(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
     over one row per month present: its size is bounded by the calendar, not
     by the data, so a single ordered partition is the right plan.
     """
-    by_day = fact.groupBy("date_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("sale_quantity").alias("units"),
-        exact_sum("sale_total_price").alias("revenue"),
-        amount_count("sale_total_price").alias("amounts"))
-    days = dim_dates.select("date_id", "sale_year", "sale_month")
-    monthly = (by_day.join(days, "date_id", "left")
-               .groupBy(F.coalesce("sale_year", F.lit(0)).alias("sale_year"),
-                        F.coalesce("sale_month", F.lit(0)).alias("sale_month"))
-               .agg(F.sum("rows").alias("orders_count"),
-                    F.sum("units").alias("total_quantity"),
-                    F.sum("revenue").alias("revenue"),
-                    F.sum("amounts").alias("amounts")))
+    monthly = months_sold(fact, dim_dates)
     in_order = Window.orderBy("sale_year", "sale_month")
     previous = F.coalesce(F.lag("revenue").over(in_order), F.lit(0))
     rows = monthly.select(
@@ -178,14 +192,19 @@ def report_time_sales(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Stores
 # ---------------------------------------------------------------------------
-def report_store_sales(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
-    """Per store: sales, revenue, average check, rank, and city and country revenue."""
+def stores_selling(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
+    """Per distinct fact store_id: sales, exact revenue and the store's attributes."""
     sold = fact.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("orders_count"),
         exact_sum("sale_total_price").alias("revenue"),
         amount_count("sale_total_price").alias("amounts"))
     attrs = dim_stores.select("store_id", "store_name", "store_city", "store_country")
-    base = materialize(sold.join(attrs, "store_id", "left"))
+    return sold.join(attrs, "store_id", "left")
+
+
+def report_store_sales(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
+    """Per store: sales, revenue, average check, rank, and city and country revenue."""
+    base = materialize(stores_selling(fact, dim_stores))
     ranked = add_dense_ranks(base, [RankSpec("revenue", "store_rank")])
     rows = add_group_total(ranked, "store_city", F.sum("revenue"), "city_revenue", source=base)
     rows = add_group_total(rows, "store_country", F.sum("revenue"), "country_revenue",
@@ -207,8 +226,8 @@ def report_store_sales(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Suppliers
 # ---------------------------------------------------------------------------
-def report_supplier_sales(fact: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
-    """Per supplier: units, revenue, mean product price per sale, rank, country revenue."""
+def suppliers_sold(fact: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
+    """Per distinct fact supplier_id: units, exact revenue, prices and the supplier's attributes."""
     sold = fact.groupBy("supplier_id").agg(
         F.sum("sale_quantity").alias("total_quantity"),
         exact_sum("sale_total_price").alias("revenue"),
@@ -216,7 +235,12 @@ def report_supplier_sales(fact: DataFrame, dim_suppliers: DataFrame) -> DataFram
         amount_count("product_price").alias("prices"))
     attrs = dim_suppliers.select("supplier_id", "supplier_name", "supplier_city",
                                  "supplier_country")
-    base = materialize(sold.join(attrs, "supplier_id", "left"))
+    return sold.join(attrs, "supplier_id", "left")
+
+
+def report_supplier_sales(fact: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
+    """Per supplier: units, revenue, mean product price per sale, rank, country revenue."""
+    base = materialize(suppliers_sold(fact, dim_suppliers))
     ranked = add_dense_ranks(base, [RankSpec("revenue", "supplier_rank")])
     rows = add_group_total(ranked, "supplier_country", F.sum("revenue"), "country_revenue",
                            source=base)
@@ -284,7 +308,7 @@ def seller_sales(fact: DataFrame, dim_sellers: DataFrame) -> DataFrame:
 def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All six marts over a star given as {table name: DataFrame}."""
     fact = star["fact_sales"]
-    base = product_sales_base(fact, star["dim_products"])
+    base = materialize(products_sold(fact, star["dim_products"]))
     return {
         "report_product_sales": report_product_sales(fact, star["dim_products"], base),
         "report_customer_sales": report_customer_sales(fact, star["dim_customers"]),
@@ -295,6 +319,22 @@ def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def exact_revenues(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of each mart with their revenue as an exact decimal, by mart name."""
+    fact = star["fact_sales"]
+    products = products_sold(fact, star["dim_products"])
+    rows = {
+        "report_product_sales": products,
+        "report_customer_sales": customers_served(fact, star["dim_customers"])
+        .withColumnRenamed("spent", "revenue"),
+        "report_time_sales": months_sold(fact, star["dim_dates"]),
+        "report_store_sales": stores_selling(fact, star["dim_stores"]),
+        "report_supplier_sales": suppliers_sold(fact, star["dim_suppliers"]),
+        "report_product_quality": products,
+    }
+    return {name: df.select("revenue") for name, df in rows.items()}
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the stored star tables, stating what each
 # mart returns with plain SQL windows.  Tests compare the marts with it.

@@ -1,26 +1,41 @@
 """Business questions answered from the report marts.
 
-Each question is a small projection, filter or re-aggregation of one mart,
-so it inherits the mart's plan.  Top-k questions keep every row whose dense
-rank is at most k (ties can return more than k rows).  Re-aggregations of
-revenue sum the exact 4-decimal amounts again, and show NULL and '' labels
-as one '' group, as the marts display them.
+Questions about ranks filter one mart: they keep every row whose dense rank is
+at most k (ties can return more than k rows).  The others need no ranks or
+subtotals, so they read the per-key rows that a mart starts from.  Those hold
+revenue as exact decimals, which are summed before they become doubles.  NULL
+and '' labels are one '' group, as the marts display them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact_sum
+from starmart.functions.keys import full_name
+from starmart.functions.money import exact_mean, exact_sum
 from starmart.operators.ranking import top_by_rank
 from starmart.plans.marts import (CUSTOMER_SALES_SQL, PRODUCT_QUALITY_SQL, PRODUCT_SALES_SQL,
-                                  STORE_SALES_SQL, SUPPLIER_SALES_SQL, TIME_SALES_SQL)
+                                  STORE_SALES_SQL, SUPPLIER_SALES_SQL, TIME_SALES_SQL,
+                                  rating_correlation)
 
 
-def _label_revenue(mart: DataFrame, label: str, revenue: str = "total_revenue") -> DataFrame:
-    """Revenue per displayed label (NULL and '' already merged by the mart's fill)."""
-    return mart.groupBy(label).agg(exact_sum(revenue).cast("double").alias("revenue"))
+def _shown(label: str) -> Column:
+    return F.coalesce(F.col(label), F.lit("")).alias(label)
+
+
+def _total(amounts: str) -> Column:
+    """Sum of exact decimals as a double; 0.0 when there are none."""
+    return F.coalesce(F.sum(amounts).cast("double"), F.lit(0.0))
+
+
+def _mean(total: str, count: str) -> Column:
+    return F.coalesce(exact_mean(total, count), F.lit(0.0))
+
+
+def _label_revenue(rows: DataFrame, label: str) -> DataFrame:
+    """Revenue per displayed label."""
+    return rows.groupBy(_shown(label)).agg(_total("revenue").alias("revenue"))
 
 
 # Products -----------------------------------------------------------------
@@ -30,14 +45,17 @@ def best_selling_products(product_sales: DataFrame, k: int = 10) -> DataFrame:
         "product_id", "product_name", "total_quantity", "sales_rank")
 
 
-def revenue_by_category(product_sales: DataFrame) -> DataFrame:
+def revenue_by_category(products: DataFrame) -> DataFrame:
     """Total revenue per displayed product category."""
-    return _label_revenue(product_sales, "product_category")
+    return _label_revenue(products, "product_category")
 
 
-def product_rating_summary(product_sales: DataFrame) -> DataFrame:
+def product_rating_summary(products: DataFrame) -> DataFrame:
     """Rating and review count of every product sold."""
-    return product_sales.select("product_id", "product_name", "avg_rating", "total_reviews")
+    return products.select(
+        "product_id", _shown("product_name"),
+        F.coalesce(F.col("product_rating"), F.lit(0.0)).alias("avg_rating"),
+        F.coalesce(F.col("product_reviews"), F.lit(0)).cast("long").alias("total_reviews"))
 
 
 def top_products_by_revenue(product_sales: DataFrame, k: int = 10) -> DataFrame:
@@ -57,15 +75,18 @@ def top_customers(customer_sales: DataFrame, k: int = 10) -> DataFrame:
         "customer_id", "customer_name", "total_spent", "customer_rank")
 
 
-def customers_by_country(customer_sales: DataFrame) -> DataFrame:
-    """Number of buying customers (mart rows) per displayed country."""
-    return customer_sales.groupBy("customer_country").agg(
+def customers_by_country(customers: DataFrame) -> DataFrame:
+    """Number of buying customers per displayed country."""
+    return customers.groupBy(_shown("customer_country")).agg(
         F.count(F.lit(1)).alias("customers"))
 
 
-def customer_avg_check(customer_sales: DataFrame) -> DataFrame:
+def customer_avg_check(customers: DataFrame) -> DataFrame:
     """Mean non-NULL sale total of every customer."""
-    return customer_sales.select("customer_id", "customer_name", "avg_check")
+    return customers.select(
+        "customer_id",
+        full_name("customer_first_name", "customer_last_name").alias("customer_name"),
+        _mean("spent", "amounts").alias("avg_check"))
 
 
 # Time ---------------------------------------------------------------------
@@ -75,12 +96,12 @@ def monthly_trend(time_sales: DataFrame) -> DataFrame:
                              "total_revenue")
 
 
-def yearly_trend(time_sales: DataFrame) -> DataFrame:
+def yearly_trend(months: DataFrame) -> DataFrame:
     """Sales count, units and revenue per year; year 0 holds undated sales."""
-    return time_sales.groupBy("sale_year").agg(
-        F.sum("orders_count").cast("long").alias("orders_count"),
-        F.sum("total_quantity").cast("long").alias("total_quantity"),
-        exact_sum("total_revenue").cast("double").alias("total_revenue"))
+    return months.groupBy("sale_year").agg(
+        F.sum("orders_count").alias("orders_count"),
+        F.coalesce(F.sum("total_quantity"), F.lit(0)).alias("total_quantity"),
+        _total("revenue").alias("total_revenue"))
 
 
 def period_comparison(time_sales: DataFrame) -> DataFrame:
@@ -101,19 +122,20 @@ def top_stores(store_sales: DataFrame, k: int = 5) -> DataFrame:
         "store_id", "store_name", "total_revenue", "store_rank")
 
 
-def sales_by_store_city(store_sales: DataFrame) -> DataFrame:
+def sales_by_store_city(stores: DataFrame) -> DataFrame:
     """Revenue per displayed store city (the name alone, across countries)."""
-    return _label_revenue(store_sales, "store_city")
+    return _label_revenue(stores, "store_city")
 
 
-def sales_by_store_country(store_sales: DataFrame) -> DataFrame:
+def sales_by_store_country(stores: DataFrame) -> DataFrame:
     """Revenue per displayed store country."""
-    return _label_revenue(store_sales, "store_country")
+    return _label_revenue(stores, "store_country")
 
 
-def store_avg_check(store_sales: DataFrame) -> DataFrame:
+def store_avg_check(stores: DataFrame) -> DataFrame:
     """Mean non-NULL sale total of every store."""
-    return store_sales.select("store_id", "store_name", "avg_check")
+    return stores.select("store_id", _shown("store_name"), _mean("revenue", "amounts")
+                         .alias("avg_check"))
 
 
 # Suppliers ----------------------------------------------------------------
@@ -123,14 +145,15 @@ def top_suppliers(supplier_sales: DataFrame, k: int = 5) -> DataFrame:
         "supplier_id", "supplier_name", "total_revenue", "supplier_rank")
 
 
-def supplier_avg_price(supplier_sales: DataFrame) -> DataFrame:
+def supplier_avg_price(suppliers: DataFrame) -> DataFrame:
     """Mean product price per sale of every supplier."""
-    return supplier_sales.select("supplier_id", "supplier_name", "avg_product_price")
+    return suppliers.select("supplier_id", _shown("supplier_name"), _mean("price_sum", "prices")
+                            .alias("avg_product_price"))
 
 
-def sales_by_supplier_country(supplier_sales: DataFrame) -> DataFrame:
+def sales_by_supplier_country(suppliers: DataFrame) -> DataFrame:
     """Revenue per displayed supplier country."""
-    return _label_revenue(supplier_sales, "supplier_country")
+    return _label_revenue(suppliers, "supplier_country")
 
 
 # Product quality ----------------------------------------------------------
@@ -146,15 +169,9 @@ def lowest_rated_products(product_quality: DataFrame, k: int = 1) -> DataFrame:
         "product_id", "product_name", "avg_rating", "low_rating_rank")
 
 
-def rating_sales_correlation(product_quality: DataFrame) -> DataFrame:
-    """The mart's rating-to-units correlation as one row (0.0 for an empty mart).
-
-    The value was computed on real NULLs, before filling; it is the same on
-    every mart row, so `max` just picks it.
-    """
-    return product_quality.agg(
-        F.coalesce(F.max("rating_sales_correlation"), F.lit(0.0))
-        .alias("rating_sales_correlation"))
+def rating_sales_correlation(products: DataFrame) -> DataFrame:
+    """The correlation of rating and units over all products sold, as one row (0.0 for none)."""
+    return rating_correlation(products)
 
 
 def most_reviewed_products(product_quality: DataFrame, k: int = 10) -> DataFrame:

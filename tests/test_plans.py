@@ -73,3 +73,14 @@ def test_scans_read_only_needed_columns(spark):
     for scan in scans:
         read_schema = scan[scan.index("ReadSchema: "):]
         assert "sale_date" in read_schema and "customer_email" not in read_schema
+
+
+@pytest.mark.parametrize("name", ["revenue_by_category", "product_rating_summary",
+                                  "customers_by_country", "customer_avg_check",
+                                  "sales_by_store_city", "sales_by_store_country",
+                                  "store_avg_check", "supplier_avg_price",
+                                  "sales_by_supplier_country", "rating_sales_correlation"])
+def test_simple_questions_join_once(spark, name):
+    """They need each key's attributes, but no ranks or subtotals."""
+    lines = _plan_lines(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    assert len([ln for ln in lines if "Join" in ln.split("(")[0].split("[")[0]]) == 1
