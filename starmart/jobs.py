@@ -3,8 +3,8 @@
 A folder holds one Parquet table per name (`<root>/<name>.parquet`): the
 staging table `mock_data`, the raw export lines `csv_lines`, and a stored
 star (`fact_sales` and the `dim_*` tables).  Every job here reads what it
-needs from that folder and returns a lazy DataFrame; nothing runs until the
-caller acts on it.
+needs from that folder and returns a DataFrame.  Jobs that write tables, and
+marts, which store their per-key rows, run Spark jobs before they return.
 """
 
 from __future__ import annotations
@@ -26,6 +26,17 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
     return star.typed_sales(read_staging(spark, root))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table in the work folder, and reads it back."""
+    path = table_path(sinks.work_folder(df.sparkSession, name), name)
+    sinks.replace_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _build(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return _written(star.build_table(_typed(spark, root), table), table)
+
+
 def typed_sales(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows parsed into typed sales with derived keys; no row dropped."""
     return _typed(spark, root)
@@ -33,37 +44,37 @@ def typed_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def build_dim_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension built from staging by survivorship."""
-    return star.build_table(_typed(spark, root), "dim_customers")
+    return _build(spark, root, "dim_customers")
 
 
 def build_dim_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Seller dimension built from staging by survivorship."""
-    return star.build_table(_typed(spark, root), "dim_sellers")
+    return _build(spark, root, "dim_sellers")
 
 
 def build_dim_products(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension built from staging by survivorship."""
-    return star.build_table(_typed(spark, root), "dim_products")
+    return _build(spark, root, "dim_products")
 
 
 def build_dim_stores(spark: SparkSession, root: str) -> DataFrame:
     """Store dimension keyed by the hashed store name."""
-    return star.build_table(_typed(spark, root), "dim_stores")
+    return _build(spark, root, "dim_stores")
 
 
 def build_dim_suppliers(spark: SparkSession, root: str) -> DataFrame:
     """Supplier dimension keyed by the hashed supplier name."""
-    return star.build_table(_typed(spark, root), "dim_suppliers")
+    return _build(spark, root, "dim_suppliers")
 
 
 def build_dim_dates(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension: the valid sale dates that occur in staging."""
-    return star.build_table(_typed(spark, root), "dim_dates")
+    return _build(spark, root, "dim_dates")
 
 
 def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales fact: one row per staging row."""
-    return star.build_table(_typed(spark, root), "fact_sales")
+    return _build(spark, root, "fact_sales")
 
 
 # ---------------------------------------------------------------------------
@@ -338,8 +349,8 @@ def conflicting_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every present staging value that does not parse to its target type."""
-    return audits.staging_quarantine(read_staging(spark, root))
+    """Every present staging value that does not parse to its target type, kept as a table."""
+    return _written(audits.staging_quarantine(read_staging(spark, root)), "staging_quarantine")
 
 
 def staging_profile(spark: SparkSession, root: str) -> DataFrame:

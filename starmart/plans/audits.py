@@ -181,6 +181,11 @@ def staging_profile(staging: DataFrame) -> DataFrame:
         F.count(v).cast("long").alias("distinct_count"),
         F.coalesce(F.sum(F.when(F.col("bad"), n)), F.lit(0)).cast("long").alias("bad_count"),
         F.max(F.length(v)).cast("int").alias("max_length"))
+    # an empty table has no values to group, but still a row for each column
+    names = staging.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, schemas.STAGING_COLUMNS))).alias("column_name"))
+    profile = names.join(profile, "column_name", "left").fillna(0, [
+        "row_count", "null_count", "empty_count", "distinct_count", "bad_count"])
     bad = F.when(F.col("column_name").isin(*schemas.PARSED_COLUMNS), F.col("bad_count"))
     return profile.select("column_name", "row_count", "null_count", "empty_count",
                           "distinct_count", bad.cast("long").alias("invalid_count"),

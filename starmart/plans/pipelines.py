@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,17 +71,21 @@ def _dimension_from_state(state: DataFrame, entity: str) -> DataFrame:
         .to(schemas.STAR_SCHEMAS[spec.table])
 
 
+def _stored(typed: DataFrame) -> DataFrame:
+    """Typed sales written once in the shared work folder, to be read by column."""
+    path = sinks.work_folder(typed.sparkSession, "typed_sales")
+    typed.write.parquet(path)
+    return typed.sparkSession.read.parquet(path)
+
+
 def star_refresh(staging: DataFrame, out_root: str) -> DataFrame:
     """Job 1: rebuilds the seven star tables from staging under `out_root`.
 
-    Typed sales is not cached: each table's plan parses only the staging
-    columns it needs, so a columnar staging table is read about once in
-    total across the seven writes, where a cache would materialise all 57
-    typed columns first.  Returns (table_name, row_count) of the written
-    tables.
+    Staging text is parsed once; each table then reads only the typed columns
+    it needs.  Returns (table_name, row_count) of the written tables.
     """
     spark = staging.sparkSession
-    typed = star_plans.typed_sales(staging)
+    typed = _stored(star_plans.typed_sales(staging))
     for entity, spec in star_plans.ENTITY_SPECS.items():
         state_path = table_path(os.path.join(out_root, SURVIVORS), spec.table)
         sinks.replace_table(_survivor_state(typed, entity), state_path)
@@ -124,48 +127,40 @@ def merge_into_star(batch: DataFrame, root: str, batch_id: str) -> DataFrame:
     candidates meet in one `min` per key and attribute, so new keys are
     inserted and an attribute changes only where the batch holds the
     survivor.  Dates are unioned.  Facts are appended as new files; earlier
-    fact files are never rewritten.  All new tables are computed and
-    written completely before the first one is swapped in, so a failure
-    while computing leaves the previous star intact.  A batch id that was
-    merged before is not merged again.
+    fact files are never rewritten.
+
+    All new tables are written completely before the first one is published,
+    so a failure while computing leaves the previous star intact.  After a
+    failure while publishing, merge the batch again: its dimension rows change
+    nothing the second time, and its facts are published from the files that
+    were first written.  A batch id that was merged before is not merged again.
     """
     spark = batch.sparkSession
-    marker = os.path.join(root, "_merged", batch_id)
-    fs, marker_path = sinks.hadoop_path(spark, marker)
-    if fs.exists(marker_path):
+    facts = table_path(root, "fact_sales")
+    if sinks.is_published(spark, facts, batch_id):
         return _read_back(spark, root, STAR_TABLES)
-    typed = star_plans.typed_sales(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    token = uuid.uuid4().hex
-    staged: list[tuple[DataFrame, str, list[str] | None]] = []
-    try:
-        for entity, spec in star_plans.ENTITY_SPECS.items():
-            state_path = table_path(os.path.join(root, SURVIVORS), spec.table)
-            old = spark.read.parquet(state_path)
-            merged = (old.unionByName(_survivor_state(typed, entity))
-                      .groupBy(spec.key).agg(*[F.min(a).alias(a) for a in spec.attributes]))
-            staged.append((merged, state_path, None))
-        dates = (spark.read.parquet(table_path(root, "dim_dates"))
-                 .unionByName(star_plans.build_table(typed, "dim_dates")).distinct())
-        staged.append((dates, table_path(root, "dim_dates"), ["date_id"]))
-        # Write every new version before any swap.
-        written = []
-        for df, path, key in staged:
-            incoming = f"{path}.incoming-{token}"
-            (df.orderBy(*key) if key else df).write.mode("errorifexists").parquet(incoming)
-            written.append((incoming, path))
-        facts_incoming = f"{table_path(root, 'fact_sales')}.incoming-{token}"
-        star_plans.build_table(typed, "fact_sales").write.mode("errorifexists") \
-            .parquet(facts_incoming)
-    finally:
-        typed.unpersist()
+    typed = _stored(star_plans.typed_sales(batch))
+    written = []
+
+    def write(df: DataFrame, path: str, key: str | None = None) -> str:
+        incoming = f"{path}.incoming-{uuid.uuid4().hex}"
+        (df.orderBy(key) if key else df).write.mode("errorifexists").parquet(incoming)
+        written.append((incoming, path))
+        return incoming
+
+    for entity, spec in star_plans.ENTITY_SPECS.items():
+        state_path = table_path(os.path.join(root, SURVIVORS), spec.table)
+        merged = (spark.read.parquet(state_path).unionByName(_survivor_state(typed, entity))
+                  .groupBy(spec.key).agg(*[F.min(a).alias(a) for a in spec.attributes]))
+        state = spark.read.parquet(write(merged, state_path))
+        write(_dimension_from_state(state, entity), table_path(root, spec.table), spec.key)
+    dates = table_path(root, "dim_dates")
+    write(spark.read.parquet(dates).unionByName(star_plans.build_table(typed, "dim_dates"))
+          .distinct(), dates, "date_id")
+    sinks.stage_batch(star_plans.build_table(typed, "fact_sales"), facts, batch_id)
     for incoming, path in written:
         sinks.swap_in(spark, incoming, path)
-    for entity, spec in star_plans.ENTITY_SPECS.items():
-        state = spark.read.parquet(table_path(os.path.join(root, SURVIVORS), spec.table))
-        sinks.replace_table(_dimension_from_state(state, entity),
-                            table_path(root, spec.table), [spec.key])
-    sinks.move_files_into(spark, facts_incoming, table_path(root, "fact_sales"), batch_id)
-    fs.create(marker_path).close()
+    sinks.publish_batch(spark, facts, batch_id)
     return _read_back(spark, root, STAR_TABLES)
 
 

@@ -44,13 +44,14 @@ def read_csv_exports(spark: SparkSession, paths: str | list[str],
             .option("multiLine", str(multi_line).lower()).csv(paths))
 
 
-def stream_csv_exports(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
+def stream_csv_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None,
                        multi_line: bool = True):
     """The export files landing in `folder` as a stream of staging rows.
 
     The file source lists the folder each trigger and records every file it
-    has taken in its checkpoint, so a committed file is never read again.
+    has taken in its checkpoint, so a committed file is never read again.  A
+    micro-batch takes all files that have landed, or `files_per_batch`.
     """
-    return (spark.readStream.schema(schemas.STAGING_SCHEMA).options(**CSV_OPTIONS)
-            .option("multiLine", str(multi_line).lower())
-            .option("maxFilesPerTrigger", max_files_per_trigger).csv(folder))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return (spark.readStream.schema(schemas.STAGING_SCHEMA).options(**CSV_OPTIONS, **limit)
+            .option("multiLine", str(multi_line).lower()).csv(folder))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import uuid
 from collections.abc import Callable, Iterable
@@ -180,24 +179,53 @@ def swap_in(spark: SparkSession, incoming: str, path: str) -> None:
         fs.delete(old, True)
 
 
-def move_files_into(spark: SparkSession, incoming: str, path: str, prefix: str) -> None:
-    """Appends the data files of `incoming` (written by this run) to the table at `path`.
+def stage_batch(df: DataFrame, path: str, batch: str) -> None:
+    """Writes a batch for the Parquet table at `path`, where readers don't see it yet.
 
-    Each file is renamed into the table folder under a name starting with
-    `prefix`, so the files of one batch are recognisable; files already in
-    the table are not touched.  The emptied `incoming` folder is removed.
+    A batch that was staged or published before stays as it was first written.
     """
-    fs, source = hadoop_path(spark, incoming)
-    _, target = hadoop_path(spark, path)
-    if not fs.exists(target):
-        fs.mkdirs(target)
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(source):
+    spark = df.sparkSession
+    fs, staged = hadoop_path(spark, _staged_path(path, batch))
+    if fs.exists(staged) or is_published(spark, path, batch):
+        return
+    partial = f"{_staged_path(path, batch)}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(partial)
+    _rename(fs, hadoop_path(spark, partial)[1], staged)
+
+
+def publish_batch(spark: SparkSession, path: str, batch: str) -> None:
+    """Moves a staged batch's files into the table at `path`.
+
+    Safe to repeat: after a failure on the way, the next call moves the files
+    that are left.  Other files of the table are not touched.
+    """
+    if is_published(spark, path, batch):
+        return
+    fs, staged = hadoop_path(spark, _staged_path(path, batch))
+    for status in fs.listStatus(staged):
         name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target, f"{prefix}-{name}"))
-    fs.delete(source, True)
+        if not name.startswith(("_", ".")):
+            _rename(fs, status.getPath(), hadoop_path(spark, f"{path}/{batch}-{name}")[1])
+    _rename(fs, staged, hadoop_path(spark, _published_path(path, batch))[1])
+
+
+def is_published(spark: SparkSession, path: str, batch: str) -> bool:
+    """Whether all of a batch is in the table at `path`."""
+    fs, done = hadoop_path(spark, _published_path(path, batch))
+    return fs.exists(done)
+
+
+def _staged_path(path: str, batch: str) -> str:
+    return f"{path}/_batches/{batch}.staged"  # Spark's readers skip names with an underscore
+
+
+def _published_path(path: str, batch: str) -> str:
+    return f"{path}/_batches/{batch}.published"
+
+
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not move {source} to {target}")
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -209,8 +237,3 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs under the session's checkpoint folder."""
     base = checkpoint_folder(spark).removeprefix("file:")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def json_dumps_row(row: dict) -> str:
-    """Python-side JSON of one row (used only to check an encoding in tests)."""
-    return json.dumps(row, ensure_ascii=False)

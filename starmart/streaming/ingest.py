@@ -18,7 +18,7 @@ from starmart import schemas
 from starmart.functions.money import amount_count, exact_sum
 from starmart.plans import star
 from starmart.sources.csv import stream_csv_exports
-from starmart.sources.sinks import replace_table
+from starmart.sources.sinks import publish_batch, replace_table, stage_batch
 
 
 def _run(query: StreamingQuery) -> None:
@@ -27,34 +27,46 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _append(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Appends a stream to the Parquet table at `path`, which may hold other rows already.
+
+    Files are named by the stream's id and the micro-batch, so a batch that
+    is replayed after a failure is not stored twice.
+    """
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        name = f"{stream}-{number}"
+        stage_batch(batch, path, name)
+        publish_batch(spark, path, name)
+
+    _run(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+
+
 def ingest_csv_exports(spark: SparkSession, watch_folder: str, staging_path: str,
-                       checkpoint: str, files_per_batch: int = 1) -> None:
+                       checkpoint: str, files_per_batch: int | None = None) -> None:
     """Appends the records of every new export file in `watch_folder` to the staging table.
 
     Processes what has landed and stops (an `availableNow` trigger); run it
-    again, on a schedule or after new files arrive, to continue.  The
-    Parquet sink commits each micro-batch once, so each record lands once.
+    again, on a schedule or after new files arrive, to continue.  Each record
+    lands once, beside the rows that the table holds already.
     Files must appear complete (written elsewhere, then renamed in), as the
     file source reads a file as soon as it is listed.
     """
-    rows = stream_csv_exports(spark, watch_folder, files_per_batch)
-    _run(rows.writeStream.format("parquet").option("path", staging_path)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
+    _append(stream_csv_exports(spark, watch_folder, files_per_batch), staging_path, checkpoint)
 
 
-def staging_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def staging_stream(spark: SparkSession, folder: str,
+                   files_per_batch: int | None = None) -> DataFrame:
     """Staging rows (Parquet files of the 50 text columns) arriving in `folder`, as a stream."""
-    return (spark.readStream.schema(schemas.STAGING_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schemas.STAGING_SCHEMA).options(**limit).parquet(folder)
 
 
 def ingest_facts(rows: DataFrame, fact_path: str, checkpoint: str) -> None:
     """Parses streamed staging rows into fact rows and appends them to the fact table."""
-    facts = star.build_table(star.typed_sales(rows), "fact_sales")
-    _run(facts.writeStream.format("parquet").option("path", fact_path)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
+    _append(star.build_table(star.typed_sales(rows), "fact_sales"), fact_path, checkpoint)
 
 
 def monthly_totals(typed: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from comparing import assert_same_bag, data_dir, duck
-from starmart import jobs
+from starmart import jobs, schemas
+from starmart.plans import audits
 from starmart.plans.audits import AUDIT_SQL
 
 
@@ -26,3 +27,9 @@ def test_orphan_counts_add_up_to_fact_rows(spark):
     n = spark.read.parquet(f"{root}/fact_sales.parquet").count()
     for r in jobs.orphan_fact_keys(spark, root).collect():
         assert r["null_key_rows"] + r["orphan_rows"] + r["matched_rows"] == n
+
+
+def test_profile_of_an_empty_table_has_every_column(spark):
+    rows = audits.staging_profile(spark.createDataFrame([], schemas.STAGING_SCHEMA)).collect()
+    assert {r.column_name for r in rows} == set(schemas.STAGING_COLUMNS)
+    assert all(r.row_count == 0 and r.max_length is None for r in rows)

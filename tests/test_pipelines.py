@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from comparing import assert_same_bag, data_dir, duck
 from starmart import schemas
-from starmart.plans import pipelines
+from starmart.plans import pipelines, star
 from starmart.plans.marts import MART_SQL, STAGING_MART_SQL
 from starmart.plans.star import STAR_SQL
+from starmart.sources import sinks
 from starmart.sources.tables import table_path
 from starmart.streaming import ingest
 
@@ -58,6 +59,35 @@ def test_merge_equals_one_build_and_survives_a_failed_attempt(spark, scratch_dir
         assert_same_bag(spark.read.parquet(table_path(scratch_dir, t)), con, STAR_SQL[t])
 
 
+@pytest.mark.parametrize("renames", [6, 12, 15, 20])
+def test_merge_can_be_repeated_after_it_stopped_while_publishing(spark, scratch_dir, monkeypatch,
+                                                                 renames):
+    """The merge is stopped after so many of the steps that publish its tables."""
+    first, second = _split(_staging(spark, "odd"))
+    pipelines.star_refresh(first, scratch_dir)
+    steps = iter(range(renames))
+
+    def stopping(step):
+        def run(*args):
+            if next(steps, None) is None:
+                raise RuntimeError("stopped for the test")
+            return step(*args)
+        return run
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "swap_in", stopping(sinks.swap_in))
+        patched.setattr(sinks, "_rename", stopping(sinks._rename))
+        try:
+            pipelines.merge_into_star(second.repartition(30), scratch_dir, "second")
+        except RuntimeError as stopped:
+            assert "stopped for the test" in str(stopped)
+    for _ in range(2):
+        pipelines.merge_into_star(second.repartition(30), scratch_dir, "second")
+    for t in pipelines.STAR_TABLES:
+        assert_same_bag(spark.read.parquet(table_path(scratch_dir, t)), duck(data_dir("odd")),
+                        STAR_SQL[t])
+
+
 def _feed(spark, folder, target, parts=4):
     """Writes the staging table as several Parquet files; returns them in name order."""
     _staging(spark, folder).repartition(parts).write.parquet(target)
@@ -79,6 +109,23 @@ def test_fact_stream_restarts_without_loss_or_repeats(spark, scratch_dir):
     assert_same_bag(spark.read.parquet(out), duck(data_dir("odd")), STAR_SQL["fact_sales"])
 
 
+def test_stream_keeps_the_rows_of_an_existing_table(spark, scratch_dir):
+    files = _feed(spark, "odd", os.path.join(scratch_dir, "feed"))
+    watch, out, progress = (os.path.join(scratch_dir, n) for n in ("in", "facts", "progress"))
+    star.build_table(star.typed_sales(spark.read.parquet(*files[:2])), "fact_sales") \
+        .write.parquet(out)
+    for group in (files[2:3], files[3:]):
+        _deliver(group, watch)
+        ingest.ingest_facts(ingest.staging_stream(spark, watch), out, progress)
+        # as after a failure between storing the batch and recording it
+        last = max(n for n in os.listdir(os.path.join(progress, "commits")) if n.isdigit())
+        for name in (last, f".{last}.crc"):
+            if os.path.exists(os.path.join(progress, "commits", name)):
+                os.remove(os.path.join(progress, "commits", name))
+    ingest.ingest_facts(ingest.staging_stream(spark, watch), out, progress)
+    assert_same_bag(spark.read.parquet(out), duck(data_dir("odd")), STAR_SQL["fact_sales"])
+
+
 def test_monthly_totals_stream_equals_batch(spark, scratch_dir):
     files = _feed(spark, "odd", os.path.join(scratch_dir, "feed"))
     watch, out, progress = (os.path.join(scratch_dir, n) for n in ("in", "totals", "progress"))

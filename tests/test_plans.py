@@ -13,6 +13,8 @@ import pytest
 
 from comparing import data_dir
 from starmart import jobs
+from starmart.plans import audits, star
+from starmart.sources.tables import read_staging
 
 # Jobs that only build a plan over the stored tables (no writes).
 PLANNED_JOBS = [
@@ -41,13 +43,23 @@ BOUNDED_CHILD = re.compile(r"HashAggregate\(keys=\[(\]|b#)")
 MONTH_CHILD = re.compile(r"HashAggregate\(keys=\[_groupingexpression#\d+, _groupingexpression#\d+\]")
 
 
+def _planned(spark, name):
+    """The job's DataFrame; for jobs that write a table, the one that they write."""
+    root = data_dir("sf0.01")
+    if name.startswith("build_"):
+        return star.build_table(jobs.typed_sales(spark, root), name.removeprefix("build_"))
+    if name == "staging_quarantine":
+        return audits.staging_quarantine(read_staging(spark, root))
+    return getattr(jobs, name)(spark, root)
+
+
 def _plan_lines(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().split("\n")
 
 
 @pytest.mark.parametrize("name", PLANNED_JOBS)
 def test_plan_has_no_python_and_no_unbounded_single_task(spark, name):
-    lines = _plan_lines(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    lines = _plan_lines(_planned(spark, name))
     assert not [ln for ln in lines if any(op in ln for op in PYTHON_OPERATORS)]
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" not in line:
@@ -67,7 +79,7 @@ def test_mart_ranks_and_subtotals_read_the_stored_aggregate(spark, name):
 
 
 def test_scans_read_only_needed_columns(spark):
-    lines = _plan_lines(jobs.build_dim_dates(spark, data_dir("sf0.01")))
+    lines = _plan_lines(_planned(spark, "build_dim_dates"))
     scans = [ln for ln in lines if "FileScan parquet" in ln]
     assert scans
     for scan in scans:
