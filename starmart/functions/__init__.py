@@ -1,12 +1 @@
 """Column expressions: parsing, keys, exact money, survivorship and statistics."""
-
-from starmart.functions.keys import BLANK_NAME_KEY, full_name, hash_key
-from starmart.functions.money import exact_amount, exact_mean, exact_sum
-from starmart.functions.parsing import date_key, parse_double, parse_int, parse_us_date
-from starmart.functions.stats import pearson
-from starmart.functions.survivorship import first_present
-
-__all__ = [
-    "BLANK_NAME_KEY", "date_key", "exact_amount", "exact_mean", "exact_sum", "first_present",
-    "full_name", "hash_key", "parse_double", "parse_int", "parse_us_date", "pearson",
-]

@@ -36,8 +36,3 @@ def exact_mean(total: str | Column, count: str | Column) -> Column:
     total = F.col(total) if isinstance(total, str) else total
     count = F.col(count) if isinstance(count, str) else count
     return F.when(count > 0, total.cast("double") / count.cast("double"))
-
-
-def to_double(c: str | Column) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast("double")

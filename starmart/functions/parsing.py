@@ -55,8 +55,3 @@ def date_key(d: str | Column) -> Column:
     """A date as the integer yyyyMMdd; NULL stays NULL."""
     d = _col(d)
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
-
-
-def is_invalid(raw: str | Column, parsed: Column) -> Column:
-    """True where text is present but does not parse to its target type."""
-    return _col(raw).isNotNull() & parsed.isNull()

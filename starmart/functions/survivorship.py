@@ -24,9 +24,3 @@ def survivor_candidate(value: str | Column, order_id: str | Column) -> Column:
 def first_present(value: str | Column, order_id: str | Column) -> Column:
     """Aggregate: the surviving non-NULL value of one attribute within a group."""
     return F.min(survivor_candidate(value, order_id)).getField("v")
-
-
-def merge_candidates(candidate: str | Column) -> Column:
-    """Aggregate over already-built candidates (used when merging star batches)."""
-    c = F.col(candidate) if isinstance(candidate, str) else candidate
-    return F.min(c)

@@ -378,7 +378,8 @@ def report_sink_delivery(spark: SparkSession, root: str) -> DataFrame:
     The store is stood in for by a transport that records each request
     body; NULL product ids are sent as 0, since the store's key cannot be NULL.
     """
-    mart = report_product_sales(spark, root)
+    # stored first, since the rows are both sent and counted
+    mart = _written(report_product_sales(spark, root), "report_product_sales")
     folder = sinks.work_folder(spark, "report_sink_delivery")
     transport = sinks.FileTransport(folder)
     sinks.recreate_store_table("report_product_sales", mart.schema, ["product_id"], transport)

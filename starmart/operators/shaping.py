@@ -12,17 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def fill_blank_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    """NULL text to '' in the named columns; no trimming."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in columns})
-
-
-def fill_zero(df: DataFrame, columns: list[str]) -> DataFrame:
-    """NULL numbers to 0 in the named columns (NaN is left as it is)."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType))
-                           for c in columns})
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Selects the schema's columns in order, cast to the declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
