@@ -54,8 +54,9 @@ def cut_repeats(docs: DataFrame, length: int, text_col: str = "text") -> DataFra
 def _cut(rows: DataFrame, length: int) -> DataFrame:
     """(row, n_bytes, spans, kept, kept_text) of (row, text), where row is any struct."""
     texts = rows.withColumn("row_key", F.xxhash64("text"))
-    runs = (repeated_windows(texts.where(F.octet_length("text") >= length), length)
-            .groupBy("row_key").agg(F.collect_set(F.struct("start", "n")).alias("runs")))
+    runs = materialize(
+        repeated_windows(texts.where(F.octet_length("text") >= length), length)
+        .groupBy("row_key").agg(F.collect_set(F.struct("start", "n")).alias("runs")))
 
     def make():
         def cut(row, text, runs):
@@ -88,6 +89,10 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     window.  Stretches that are equal as a whole are repeated as a whole.  Of
     the others, one for each content is compared again by longer strings, and
     at last by whole windows.  No step compares pairs or gathers a group.
+
+    What is grouped is stored before it is joined, because Spark splits a
+    key that holds many rows only if no grouping stands between the shuffle
+    and the join.
     """
     columns = texts.select("row_key", F.col("text").cast("binary").alias("data"),
                            F.lit(0).cast("bigint").alias("origin"))
@@ -96,14 +101,15 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
         stretches = columns.mapInArrow(_stretches(length, max(1, int(length * share))), STRETCHES)
         if found is not None:  # of all texts they are too many to store
             stretches = materialize(stretches)
-        keys = (stretches.groupBy("key")
-                .agg(F.count("*").alias("places"),
-                     (F.min("context") == F.max("context")).alias("alike"))
-                .where("places > 1").select("key", "alike"))
+        keys = materialize(stretches.groupBy("key")
+                           .agg(F.count("*").alias("places"),
+                                (F.min("context") == F.max("context")).alias("alike"))
+                           .where("places > 1").select("key", "alike"))
         matched = materialize(stretches.join(keys, "key"))
-        contexts = (matched.where("not alike").groupBy("key", "context")
-                    .agg(F.count("*").alias("places"), F.first("row_key").alias("row_key"),
-                         F.first("start").alias("start"), F.first("n").alias("n")))
+        contexts = materialize(
+            matched.where("not alike").groupBy("key", "context")
+            .agg(F.count("*").alias("places"), F.first("row_key").alias("row_key"),
+                 F.first("start").alias("start"), F.first("n").alias("n")))
         settled = (matched.where("alike").select("row_key", "start", "n")
                    .unionByName(matched.where("not alike")
                                 .join(contexts.where("places > 1").select("key", "context"),
@@ -120,7 +126,8 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
 def _extracts(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     """(row_key, data, origin): the bytes that each stretch's windows cover."""
-    wanted = stretches.groupBy("row_key").agg(F.collect_list(F.struct("start", "n")).alias("at"))
+    wanted = materialize(stretches.groupBy("row_key")
+                         .agg(F.collect_list(F.struct("start", "n")).alias("at")))
 
     def make():
         def cut(row_key, text, at):
