@@ -125,7 +125,10 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _extracts(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
-    """(row_key, data, origin): the bytes that each stretch's windows cover."""
+    """(row_key, data, origin): the bytes that each stretch's windows cover.
+
+    Copies of a text give theirs once: what copies share is settled before.
+    """
     wanted = materialize(stretches.groupBy("row_key")
                          .agg(F.collect_list(F.struct("start", "n")).alias("at")))
 
@@ -137,7 +140,7 @@ def _extracts(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
         return cut
 
     return map_rows(texts.select("row_key", "text").join(wanted, "row_key"), make,
-                    "row_key bigint, data binary, origin bigint", many=True)
+                    "row_key bigint, data binary, origin bigint", many=True).distinct()
 
 
 def _narrowed(extracts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
