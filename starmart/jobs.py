@@ -9,6 +9,8 @@ marts, which store their per-key rows, run Spark jobs before they return.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -375,21 +377,32 @@ def json_lines_export(spark: SparkSession, root: str) -> DataFrame:
 def report_sink_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Delivers the product mart to the report store in batches; returns the lines received.
 
-    The store is stood in for by a transport that records each request
-    body; NULL product ids are sent as 0, since the store's key cannot be NULL.
+    The store is stood in for by a transport that records each request body.
     """
     # stored first, since the rows are both sent and counted
     mart = _written(report_product_sales(spark, root), "report_product_sales")
     folder = sinks.work_folder(spark, "report_sink_delivery")
-    transport = sinks.FileTransport(folder)
-    sinks.recreate_store_table("report_product_sales", mart.schema, ["product_id"], transport)
-    sent = mart.withColumn("product_id", F.coalesce(F.col("product_id"), F.lit(0)))
-    if sinks.deliver_json_each_row(sent, "report_product_sales",
-                                   lambda: sinks.FileTransport(folder), batch_rows=500) == 0:
+    if sinks.deliver_table(mart, "report_product_sales", ["product_id"],
+                           lambda: sinks.FileTransport(folder), batch_rows=500) == 0:
         return spark.createDataFrame([], "line string")
     return spark.read.text(folder).withColumnRenamed("value", "line")
 
 
+def mart_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds the six marts and delivers them to the report store; returns (table_name, line).
+
+    The store is stood in for as in `report_sink_delivery`.
+    """
+    stored, received = (sinks.work_folder(spark, name) for name in ("marts", "mart_delivery"))
+    pipelines.mart_refresh(spark, root, stored)
+    pipelines.deliver_marts(spark, stored,
+                            lambda table: sinks.FileTransport(f"{received}/{table}"))
+    return reduce(DataFrame.unionByName, (
+        spark.read.text(f"{received}/{name}").select(F.lit(name).alias("table_name"),
+                                                     F.col("value").alias("line"))
+        for name in schemas.MART_SORT_KEYS))
+
+
 def report_table_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replaces the stored store mart with a fresh one, sorted by store_id; returns it read back."""
     path = table_path(sinks.work_folder(spark, "report_table_refresh"), "report_store_sales")

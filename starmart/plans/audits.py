@@ -103,19 +103,11 @@ def orphan_fact_keys(star: dict[str, DataFrame]) -> DataFrame:
 def duplicate_staging_rows(staging: DataFrame) -> DataFrame:
     """Distinct staging rows that occur at least twice, with their number of copies.
 
-    Grouping by all 50 text columns shuffles whole rows, so the rows are
-    first counted by a 64-bit hash of all columns (8 bytes per row, combined
-    map-side).  Only rows whose hash occurs twice or more take part in the
-    exact grouping by all columns; hash collisions cost work, never results.
+    One grouping by all columns: it reads staging once, combines copies
+    map-side and shuffles each row at most once.
     """
     cols = schemas.STAGING_COLUMNS
-    # xxhash64 over (column is NULL, value) pairs, so NULL and '' differ.
-    row_hash = F.xxhash64(*[c for col in cols for c in (F.col(col).isNull(), F.col(col))])
-    hashed = staging.select(*cols, row_hash.alias("_h"))
-    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_h"))
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    return (staging.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias("copies"))
             .where(F.col("copies") > 1).select(*cols, "copies"))
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from starmart.plans import star as star_plans
 from starmart.plans.audits import row_count_audit
 from starmart.sources import sinks
 from starmart.sources.csv import read_csv_exports
-from starmart.sources.tables import read_star, table_path
+from starmart.sources.tables import read_star, read_table, table_path
 
 STAR_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_stores", "dim_suppliers",
                "dim_dates", "fact_sales"]
@@ -111,6 +113,18 @@ def mart_refresh(spark: SparkSession, star_root: str, out_root: str) -> DataFram
     return _read_back(spark, out_root, list(built))
 
 
+def deliver_marts(spark: SparkSession, mart_root: str,
+                  transport_for: Callable[[str], object]) -> DataFrame:
+    """Sends the six marts stored under `mart_root` to the report store; returns their row counts.
+
+    `transport_for` makes the transport for a table's name, in each task.
+    """
+    sent = [(name, sinks.deliver_table(read_table(spark, mart_root, name), name, key,
+                                       partial(transport_for, name)))
+            for name, key in schemas.MART_SORT_KEYS.items()]
+    return spark.createDataFrame(sent, schemas.AUDIT_SCHEMA)
+
+
 def full_refresh(spark: SparkSession, csv_paths: str | list[str], out_root: str) -> DataFrame:
     """CSV load, job 1 and job 2 in order; each stage starts after the previous one succeeded."""
     load_staging(spark, csv_paths, out_root)

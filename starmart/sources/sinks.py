@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import uuid
 from collections.abc import Callable, Iterable
+from urllib.parse import urlencode
+from urllib.request import Request, urlopen
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +42,18 @@ _STORE_TYPES = {
 }
 
 
+#: Latest inserts whose deduplication tokens the store remembers, to drop a retried task's copies.
+REMEMBERED_INSERTS = 10_000
+
+
 def store_table_ddl(table: str, schema: T.StructType, order_by: list[str]) -> list[str]:
     """Statements that drop `table` and recreate it from a declared schema and sort key."""
     columns = ", ".join(f"`{f.name}` {_STORE_TYPES[type(f.dataType)]}" for f in schema.fields)
     return [f"DROP TABLE IF EXISTS {table}",
             f"CREATE TABLE {table} ({columns}) ENGINE = MergeTree ORDER BY "
-            f"({', '.join(order_by)})"]
+            f"({', '.join(order_by)})",
+            f"ALTER TABLE {table} MODIFY SETTING "
+            f"non_replicated_deduplication_window = {REMEMBERED_INSERTS}"]
 
 
 class FileTransport:
@@ -69,6 +78,28 @@ class FileTransport:
         os.replace(partial, final)
 
 
+class HttpTransport:
+    """Posts each request to the report store's HTTP interface, signed in as `user`.
+
+    The store gets the deduplication token with the insert.  An error status
+    raises, so Spark retries the task, which sends the same tokens again.
+    `open_url` does the sending, as `urllib.request.urlopen` does.
+    """
+
+    def __init__(self, url: str, user: str, password: str, timeout: float = 60,
+                 open_url: Callable = urlopen):
+        self.url, self.timeout, self.open_url = url.rstrip("/"), timeout, open_url
+        self.sign_in = "Basic " + base64.b64encode(f"{user}:{password}".encode()).decode()
+
+    def send(self, query: str, body: str, token: str) -> None:
+        """Posts an insert with its rows as the body, or a statement without one."""
+        settings = {"query": query} | ({"insert_deduplication_token": token} if body else {})
+        request = Request(f"{self.url}/?{urlencode(settings)}", data=body.encode(),
+                          headers={"Authorization": self.sign_in})
+        with self.open_url(request, timeout=self.timeout) as answer:
+            answer.read()
+
+
 def _batches(lines: Iterable[str], size: int) -> Iterable[list[str]]:
     batch: list[str] = []
     for line in lines:
@@ -125,6 +156,18 @@ def deliver_json_each_row(df: DataFrame, table: str, transport_factory: Callable
     return expected
 
 
+def deliver_table(df: DataFrame, table: str, sort_key: list[str],
+                  transport_factory: Callable[[], object], batch_rows: int = 10_000) -> int:
+    """Recreates `table` in the report store and sends it all rows; returns their number.
+
+    The store's sort key cannot be NULL, so a NULL there is sent as 0 or ''.
+    `df` should be a stored table, since its rows are both sent and counted.
+    """
+    recreate_store_table(table, df.schema, sort_key, transport_factory())
+    return deliver_json_each_row(df.fillna(0, sort_key).fillna("", sort_key), table,
+                                 transport_factory, batch_rows)
+
+
 # ---------------------------------------------------------------------------
 # Atomic replacement of a stored Parquet table
 # ---------------------------------------------------------------------------

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
+from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
@@ -106,6 +108,42 @@ def test_json_lines_round_trip(spark):
     assert all(list(d) == ["a", "b", "c", "d"] for d in decoded)
 
 
+def test_every_mart_is_delivered_whole(spark, scratch_dir):
+    root = str(scratch_dir)
+    for name, key in schemas.MART_SORT_KEYS.items():
+        schema = schemas.MART_SCHEMAS[name]
+        row = tuple(None if f.name in key else 1 if f.dataType.typeName() in ("integer", "long")
+                    else 1.5 if f.dataType.typeName() == "double" else "a" for f in schema)
+        spark.createDataFrame([row, row], schema).write.parquet(f"{root}/{name}.parquet")
+    sent = pipelines.deliver_marts(spark, root,
+                                   lambda table: sinks.FileTransport(f"{root}/sent/{table}"))
+    assert {tuple(r) for r in sent.collect()} == {(name, 2) for name in schemas.MART_SORT_KEYS}
+    for name, key in schemas.MART_SORT_KEYS.items():
+        lines = [json.loads(r.value) for r in spark.read.text(f"{root}/sent/{name}").collect()]
+        assert len(lines) == 2
+        assert all(line[k] in (0, "") for line in lines for k in key)
+
+
+def test_http_transport_signs_in_and_sends_the_token():
+    requests = []
+
+    def open_url(request, timeout):
+        requests.append(request)
+        return io.BytesIO(b"")
+
+    # the name and password are made up for the test
+    transport = sinks.HttpTransport("http://store.invalid/", "ann", "secret", open_url=open_url)
+    transport.send("INSERT INTO t FORMAT JSONEachRow", '{"a": "é"}\n', "token1")
+    transport.send("DROP TABLE t", "", "token2")
+    insert, statement = requests
+    assert insert.get_method() == statement.get_method() == "POST"
+    assert insert.data.decode() == '{"a": "é"}\n' and statement.data == b""
+    assert insert.get_header("Authorization") == "Basic YW5uOnNlY3JldA=="
+    assert parse_qs(urlsplit(insert.full_url).query) == {
+        "query": ["INSERT INTO t FORMAT JSONEachRow"], "insert_deduplication_token": ["token1"]}
+    assert parse_qs(urlsplit(statement.full_url).query) == {"query": ["DROP TABLE t"]}
+
+
 def test_report_store_delivery_sends_each_row_once(spark, scratch_dir):
     df = spark.range(0, 1234, numPartitions=4).selectExpr("cast(id as int) as k", "'n' as v")
     folder = os.path.join(scratch_dir, "store")
