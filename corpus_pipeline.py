@@ -37,7 +37,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents' tokens into training sequences."""
+    """Packs the documents' tokens into training sequences: each piece's ids and its place."""
     return packing.pack(packing.cut(docs, tokenizer_path("byte_bpe_50k.json"),
                                     queries.SEQUENCE_TOKENS), queries.SEQUENCE_TOKENS)
 

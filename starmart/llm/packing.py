@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,9 +19,9 @@ PATIENCE = 10
 
 def cut(docs: DataFrame, tokenizer_path: str, capacity: int, separator: int = 0,
         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token pieces of every row's whole text: (doc_id, piece, start, length, ids_crc32).
+    """Token pieces of every row's whole text: (doc_id, piece, start, length, ids).
 
-    A text's ids are followed by the id `separator`.  Only what is longer
+    `ids` are the piece's token ids, four bytes each, lowest first.  A text's ids are followed by the id `separator`.  Only what is longer
     than `capacity` is cut, into pieces of that length; the first takes what
     is left over.  Null and empty texts give a piece with just the separator.
     """
@@ -34,14 +32,14 @@ def cut(docs: DataFrame, tokenizer_path: str, capacity: int, separator: int = 0,
             ids = np.append(encode(text, allowed_special="all"), separator).astype("<u4")
             first = (len(ids) - 1) % capacity + 1
             edges = [0, *range(first, len(ids) + 1, capacity)]
-            return [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
+            return [(doc_id, i, a, b - a, ids[a:b].tobytes())
                     for i, (a, b) in enumerate(zip(edges, edges[1:]))]
         return pieces
 
     texts = id_and_text(docs, id_col, text_col)
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return map_rows(texts, make, f"doc_id {id_type}, piece int, start bigint, length bigint, "
-                                 "ids_crc32 bigint", many=True)
+                                 "ids binary", many=True)
 
 
 def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -49,12 +47,13 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
 
     Pieces are dealt into groups of about `group_pieces`, whatever they hold,
     and each group is packed by itself: best fit first, then local search.
-    So memory stays bounded, and no group depends on another.  Rows are
-    packed one by one, repeated ones too.  An empty table gives no rows.
+    So memory stays bounded, and no group depends on another.  Only lengths
+    are gathered; the other columns, such as token ids, are joined to the
+    places found.  Rows are packed one by one, repeated ones too.  An empty
+    table gives no rows.
     """
     stored = materialize(pieces.withColumn("row_id", F.monotonically_increasing_id()))
     groups = max(1, -(-stored.count() // group_pieces))
-    columns = pieces.columns
 
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("row_id", ignore_index=True)
@@ -62,18 +61,19 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
         bins = pack_lengths(group["length"].tolist(), capacity)
         order = np.concatenate([np.array(b) for b in bins])
         sizes = np.array([len(b) for b in bins])
-        out = group.loc[order, columns]
+        out = group.loc[order, ["row_id", "length"]]
         ends = out["length"].cumsum()
         starts = ends - out["length"]
         first = np.repeat(np.cumsum(sizes) - sizes, sizes)
         out["sequence_id"] = (number << 32) + np.repeat(np.arange(len(bins)), sizes)
         out["offset"] = starts.to_numpy() - starts.to_numpy()[first]
-        return out
+        return out[["row_id", "sequence_id", "offset"]]
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return (stored.withColumn("group", F.pmod(F.xxhash64("row_id"), F.lit(groups)))
-            .groupBy("group")
-            .applyInPandas(pack_group, f"{fields}, sequence_id bigint, offset bigint"))
+    places = (stored.select("row_id", "length",
+                            F.pmod(F.xxhash64("row_id"), F.lit(groups)).alias("group"))
+              .groupBy("group")
+              .applyInPandas(pack_group, "row_id bigint, sequence_id bigint, offset bigint"))
+    return stored.join(places, "row_id").select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:

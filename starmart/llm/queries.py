@@ -75,10 +75,11 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document's tokens lie in the training sequences."""
+    """Where each document's tokens lie in the training sequences, and a digest of them."""
     pieces = packing.cut(read_table(spark, sf_dir, "documents"),
                          tokenizer_path("byte_bpe_50k.json"), SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(digests, SEQUENCE_TOKENS)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,6 +53,18 @@ def test_packing_is_complete_and_gapless(docs):
     assert max(ends.values()) <= 64
 
 
+def test_packed_sequences_hold_the_tokens(docs):
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    table = docs.where("doc_id between 1 and 8")
+    found: dict[int, list[int]] = {}
+    packed = packing.pack(packing.cut(table, path, 64), 64).collect()
+    for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
+        found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert found == {r.doc_id: [*library.encode(r.text or "", add_special_tokens=False).ids, 0]
+                     for r in table.collect()}
+
+
 def test_swaps_empty_bins_that_best_fit_leaves():
     rng = random.Random(1)
     lengths = [rng.randint(1, 60) for _ in range(500)]
