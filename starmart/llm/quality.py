@@ -139,8 +139,17 @@ def judge(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang") -> Data
     only the base rules reject.
     """
     measured = materialize(measure(docs, stratum_col))
-    cutoffs = (fit_cutoffs(measured, labels).groupBy("stratum")
-               .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    return with_verdict(measured, cutoffs_by_stratum(measured, labels))
+
+
+def cutoffs_by_stratum(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """(stratum, cutoffs) with a map from rule to cutoff."""
+    return (fit_cutoffs(measured, labels).groupBy("stratum")
+            .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+
+
+def with_verdict(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Adds kept to measured rows."""
     fails = [F.coalesce(share(rule) > F.col("cutoffs")[rule], F.lit(False)) for rule in RULES]
     rejected = F.col("base_failed")
     for fail in fails:
@@ -152,7 +161,12 @@ def judge(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang") -> Data
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` (doc_id, text, lang, ...) that the rules keep.
 
-    Rows that share an id go together if one is rejected; rows without an id stay.
+    Each row is judged by its own text, whether its id is repeated or missing.
+    Texts are measured once for the cutoffs and once for the verdicts, so no
+    text is stored or shuffled.  The cutoffs are a few rows for each stratum,
+    already gathered when they were fitted, so they are broadcast.
     """
-    rejected = judge(docs, labels).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    cutoffs = F.broadcast(cutoffs_by_stratum(measure(docs), labels))
+    rows = docs.select(F.struct("*").alias("row"), "lang", "text")
+    return (with_verdict(measure(rows, id_col="row"), cutoffs).where("kept")
+            .select(*(F.col("doc_id")[c].alias(c) for c in docs.columns)))

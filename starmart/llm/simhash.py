@@ -236,11 +236,14 @@ def _probes(plan: list[tuple[int, int]]):
 def keep_one_of_each(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The rows of `docs` (doc_id, text, ...) without near duplicates.
 
-    Of each component the document with the smallest doc_id stays.  Rows that
-    share an id stay or go together, and rows without an id all stay.
+    Of each component one row stays: that with the smallest doc_id, and of
+    several such rows the first.  Rows without an id come last.  Ids may be
+    repeated or missing, so rows are told apart by a key of their own.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
-    extra = (near_duplicates(prints, max_distance).groupBy("doc_id")
-             .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"))
-             .where("not stays"))
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    ranked = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+                          .alias("rank"), "text")
+    prints = materialize(fingerprints(ranked, shingle_words, id_col="rank"))
+    extra = (near_duplicates(prints, max_distance).where("doc_id != component_id")
+             .select("doc_id.row_key"))
+    return keyed.join(extra, "row_key", "left_anti").select(docs.columns)

@@ -133,6 +133,27 @@ def test_one_document_of_each_group_stays(docs):
     assert None in kept and 1 in kept and not {2, 3} & set(kept)  # 1 to 3 have no words
 
 
+def test_one_row_stays_however_ids_repeat(spark):
+    rng = random.Random(8)
+    first, second, third = (sentence(rng, 90) for _ in range(3))
+    rows = [(1, first), (1, first), (None, first), (None, second), (None, second), (1, third)]
+    table = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in rows], SCHEMA)
+    kept = simhash.keep_one_of_each(table, 3, 3)
+    assert kept.columns == table.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == \
+        Counter([(1, first), (None, second), (1, third)])
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    good = sentence(random.Random(9), 90)
+    rows = [(1, good), (1, "too short"), (None, good), (None, "too short"), (2, None)]
+    table = spark.createDataFrame([(i, t, "en", None, 0) for i, t in rows], SCHEMA)
+    none = spark.createDataFrame([], "doc_id bigint, quality int")
+    kept = quality.keep_good(table, none)
+    assert kept.columns == table.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, good), (None, good)])
+
+
 def test_cutoffs_are_certified_only_with_enough_labels():
     histogram = np.zeros((2, quality.GRID + 1), int)
     histogram[0, 30], histogram[1, 2] = 100, 1000
