@@ -10,6 +10,9 @@ from starmart.llm.vocabulary import tokenizer_path
 from starmart.sources.sinks import work_folder
 from starmart.sources.tables import read_table
 
+#: Passages of over 50 words are cut where the corpus repeats them.
+PASSAGE_WORDS = 51
+
 
 def recounted(docs: DataFrame) -> DataFrame:
     """The documents with n_chars set to their texts' present length."""
@@ -28,7 +31,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that occur more than once in the corpus, and counts characters anew."""
-    return recounted(repeats.cut_repeats(docs, queries.REPEAT_BYTES))
+    return recounted(repeats.cut_passages(docs, PASSAGE_WORDS))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import base64
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,14 @@ BLOCK = 1 << 18
 #: Lengths compared first, as shares of the whole length; the last step compares it all.
 STEPS = (0.25, 0.96)
 
+#: Letters of scripts written without spaces: South-East Asian, kana, and Chinese characters.
+UNSPACED = (r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+            r"\uf900-\ufaff\U00020000-\U0003ffff")
+#: A word, ended by white space.  Each unspaced letter is one; what is longer than words are is several.
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,40}}")
+#: Characters that stand for a word when passages are compared.
+CODE = 8
+
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 STRETCHES = "row_key bigint, start bigint, n int, key bigint, context bigint"
@@ -51,6 +63,69 @@ def cut_repeats(docs: DataFrame, length: int, text_col: str = "text") -> DataFra
                         for c in docs.columns))
 
 
+def cut_passages(docs: DataFrame, words: int, text_col: str = "text") -> DataFrame:
+    """The same rows and columns without passages of `words` or more words that the corpus repeats.
+
+    White space between words may differ.  Every copy goes, with the white
+    space after it.  A null text stays null.
+
+    Each word is replaced by a code of fixed length, so that a passage of so
+    many words is a string of fixed length, which `repeated_windows` finds.
+    """
+    texts = docs.select(F.struct("*").alias("row"), F.coalesce(text_col, F.lit("")).alias("text")
+                        ).withColumn("row_key", F.xxhash64("text"))
+    coded = map_rows(texts.select("row_key", "text"),
+                     lambda: lambda row_key, text: (row_key, word_codes(text)),
+                     "row_key bigint, text string")
+    length = words * CODE
+    runs = materialize(
+        repeated_windows(coded.where(F.octet_length("text") >= length), length)
+        .groupBy("row_key").agg(F.collect_set(F.struct("start", "n")).alias("runs")))
+
+    def make():
+        def cut(row, text, runs):
+            if runs:
+                row[text_col] = without_words(text, [
+                    (-(-start // CODE), end // CODE) for start, end in merged(runs, length)])
+            return (row,)
+        return cut
+
+    cut = map_rows(texts.join(runs, "row_key", "left").select("row", "text", "runs"), make,
+                   f"row {texts.schema['row'].dataType.simpleString()}")
+    return cut.select(*(F.col("row")[c].alias(c) for c in docs.columns))
+
+
+def word_codes(text: str) -> str:
+    """`CODE` characters for each word, from its hash."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, WORD.findall(text)), np.uint64)
+    return base64.b64encode(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+                            ).decode()
+
+
+def without_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without spans (start, end) of words, in order, and the white space after them."""
+    places = (m.start() for m in WORD.finditer(text))
+    parts, kept_from, at = [], 0, 0
+    for start, end in spans:
+        first = next(islice(places, start - at, None))
+        after = next(islice(places, end - start - 1, None), len(text))
+        parts.append(text[kept_from:first])
+        kept_from, at = after, end + 1
+    return "".join(parts) + text[kept_from:]
+
+
+def merged(runs: list[dict], length: int) -> list[list[int]]:
+    """Spans (start, end) that runs of windows cover, in order."""
+    spans: list[list[int]] = []
+    for start, n in sorted((r["start"], r["n"]) for r in runs):
+        end = start + n - 1 + length
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], end)
+        else:
+            spans.append([start, end])
+    return spans
+
+
 def _cut(rows: DataFrame, length: int) -> DataFrame:
     """(row, n_bytes, spans, kept, kept_text) of (row, text), where row is any struct."""
     texts = rows.withColumn("row_key", F.xxhash64("text"))
@@ -61,13 +136,7 @@ def _cut(rows: DataFrame, length: int) -> DataFrame:
     def make():
         def cut(row, text, runs):
             data = text.encode()
-            spans: list[list[int]] = []
-            for start, n in sorted((r["start"], r["n"]) for r in runs or ()):
-                end = start + n - 1 + length
-                if spans and start <= spans[-1][1]:
-                    spans[-1][1] = max(spans[-1][1], end)
-                else:
-                    spans.append([start, end])
+            spans = merged(runs or (), length)
             edges = [0, *(edge for span in spans for edge in span), len(data)]
             pieces = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
             return (row, len(data), [dict(zip(("start", "end"), s)) for s in spans],

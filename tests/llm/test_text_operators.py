@@ -11,6 +11,7 @@ import pytest
 from text_rows import SCHEMA, documents, mixed_texts, sentence
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starmart.llm import (byte_pairs, language, packing, personal_data, quality, repeats, simhash,
                           sketches, token_counts, url_rules)
 from starmart.llm.vocabulary import load_ranks, tokenizer_path
@@ -110,6 +111,20 @@ def test_repeats_equal_brute_force(docs):
     assert cut.columns == docs.columns and cut.count() == len(data)
 
 
+def test_passages_of_over_fifty_words_are_cut(spark):
+    rng = random.Random(6)
+    # "w" and "v" differ, so the words beside a passage are never the same
+    own = [" ".join(f"{c}{rng.randrange(10**6)}" for _ in range(30)) for c in "wvwvwv"]
+    long, short = sentence(rng, 51), sentence(rng, 50)
+    texts = [f"{own[0]} {long} {own[1]}", f"{own[2]}\n{long.replace(' ', '  ')}", None,
+             f"{own[3]} {short}", f"{short} {own[4]}", "\u4e2d\u6587" * 9 + own[5]]
+    table = documents(spark, texts).distinct()
+    cut = repeats.cut_passages(table, corpus_pipeline.PASSAGE_WORDS)
+    assert cut.columns == table.columns
+    assert {r.doc_id: r.text for r in cut.where("doc_id is not null").collect()} == dict(enumerate(
+        [f"{own[0]} {own[1]}", f"{own[2]}\n", *texts[2:]]))
+
+
 def test_simhash_components_equal_brute_force(spark):
     rng = random.Random(7)
     centres = [rng.getrandbits(64) for _ in range(40)]
