@@ -26,8 +26,27 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 URL_REST = re.compile(r"[^\s<>\"'`|\\^{}]+")
-#: An assigned identifier: a sign, maybe quotes, then 6 or more characters with a digit.
-ASSIGNED = re.compile(r"[\"']?[ \t]{0,3}[:=#][ \t]{0,3}[\"']?((?=[^\s\"']*[0-9])[A-Za-z0-9_./+=-]{6,})")
+#: What may stand between a cue and its identifier: filler words, then a sign or a space, and quotes.
+LEAD = re.compile(r"(?:[ \t_-]{0,3}(?:number|num|nr|no|id|code|is|was)(?![A-Za-z0-9])\.?){0,3}"
+                  r"[\"']?[ \t]{0,3}([:=#]{0,2})[ \t]{0,3}[\"']?", re.IGNORECASE)
+#: An assigned identifier: 6 or more characters with a digit.
+ASSIGNED = re.compile(r"(?=[^\s\"']*[0-9])[A-Za-z0-9_./+=-]{6,}")
+#: A secret or user name after just a space, where prose is likely: letters and digits, 8 or more.
+UNSIGNED = re.compile(r"(?=[^\s\"']*[0-9])(?=[^\s\"']*[A-Za-z])[A-Za-z0-9_+=-]{8,}")
+#: An account number: 6 or more digits, or groups of equal length of which the last may differ.
+NUMBER = re.compile(r"(?:(?:[0-9]{4}[ -]){1,7}[0-9]{2,4}|(?:[0-9]{3}[ -]){1,9}[0-9]{3,4}"
+                    r"|(?:[0-9]{2}[ -]){2,}[0-9]{2,4}|[0-9]{6,34})(?![0-9A-Za-z])")
+SSN = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}(?![0-9A-Za-z])")
+PASSPORT = re.compile(r"(?:[A-Za-z]{1,2}[ -][0-9]{6,8}|(?=[A-Za-z]*[0-9])[A-Za-z0-9]{6,9})"
+                      r"(?![0-9A-Za-z])")
+IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}")
+#: Length of an IBAN by its country.
+IBAN_LENGTHS = {c[:2]: int(c[2:]) for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 "
+    "DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 "
+    "IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 "
+    "MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 "
+    "SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -38,13 +57,51 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def iban_end(text: str, at: int) -> int | None:
+    """Where the IBAN that starts here ends, if its length and check digits are right."""
+    m = IBAN.match(text, at)
+    size = m and IBAN_LENGTHS.get(m[0][:2].upper())
+    if not size:
+        return None
+    end = at
+    for _ in range(size):
+        end += text[end:end + 1] in (" ", "-")
+        end += 1
+    signs = re.sub("[ -]", "", text[at:end]).upper()
+    if end > m.end() or len(signs) != size or text[end:end + 1].isalnum():
+        return None
+    return end if int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1 else None
+
+
+def identifier(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """The identifier (start, end) that a cue which ends at `at` announces, if its format is right."""
+    lead = LEAD.match(text, at)
+    start = lead.end()
+    if start == at or text[start - 1].isalnum():
+        return None
+    if cue in ("iban", "account") and (end := iban_end(text, start)):
+        return start, end
+    if cue == "iban":
+        return None
+    if cue in FORMATS:
+        m = FORMATS[cue].match(text, start)
+        if not m and cue == "account" and lead[1]:
+            m = ASSIGNED.match(text, start)
+    else:
+        m = (ASSIGNED if lead[1] else UNSIGNED).match(text, start)
+    return m and m.span()
+
+
+FORMATS = {"account": NUMBER, "ssn": SSN, "passport": PASSPORT}
+
+
 @lru_cache(maxsize=1)
 def anchors() -> ahocorasick.Automaton:
     """Finds where a span can be: signs, schemes, cues and digits, in one pass."""
     automaton = ahocorasick.Automaton()
     for word in ("@", "+", *"0123456789", *SCHEMES, *CUES):
         automaton.add_word(word, (word if len(word) == 1 else
-                                  "scheme" if word in SCHEMES else "cue", len(word)))
+                                  "scheme" if word in SCHEMES else word, len(word)))
     automaton.make_automaton()
     return automaton
 
@@ -78,9 +135,9 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
             if at >= ends["url"] and (m := URL_REST.match(text, last + 1)):
                 end = last + 1 + len(m[0].rstrip(".,;:!?)]*"))
                 found("url", at, end, end > last + 1)
-        elif anchor == "cue":
-            if at >= ends["account"] and (m := ASSIGNED.match(text, last + 1)):
-                found("account", m.start(1), m.end(1))
+        elif length > 1:
+            if at >= ends["account"] and (span := identifier(text, anchor, last + 1)):
+                found("account", *span)
         elif at == 0 or text[at - 1] not in "0123456789" or at in (ends["ip"], ends["card"]):
             if at >= ends["ip"] and (m := ADDRESS.match(text, at)):
                 found("ip", at, m.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255

@@ -89,6 +89,32 @@ def test_personal_data_equals_plain_patterns():
         assert {s for s in personal_data.find_spans(text) if s[2] in patterns} == expected
 
 
+# the identifiers here are made up for the test or are published examples
+@pytest.mark.parametrize("before, identifier, after", [
+    ("IBAN: ", "DE89 3704 0044 0532 0130 00", " and more"),
+    ("IBAN ", "DE89370400440532013000", "."),
+    ("my account is ", "GB82 WEST 1234 5698 7654 32", ""),
+    ("account number: ", "12345678", ", due 2024"),
+    ("Account no. ", "12345678", ""),
+    ("account ", "1234 5678 90", " euros"),
+    ("SSN ", "123-45-6789", ""),
+    ("passport ", "C01X00T47", ""),
+    ("passport no: ", "C01X00T47", ""),
+    ("token = \"", "04dbebab91ab85687d33", "\""),
+    ("password ", "hunter2hunter", ""),
+    ("user_id: ", "user-1234", ""),
+])
+def test_identifiers_are_found_in_usual_spellings(before, identifier, after):
+    assert personal_data.mask(before + identifier + after) == f"{before}[account]{after}"
+
+
+@pytest.mark.parametrize("text", [
+    "IBAN: DE89 3704 0044 0532 0130 01", "SSN 000-45-6789", "SSN 123-45-67890", "an account of 2024",
+    "accounting 12345678", "passport control 2024", "the token 1000000", "account no"])
+def test_wrong_formats_are_no_identifiers(text):
+    assert personal_data.find_spans(text) == []
+
+
 def test_masking_keeps_rows_and_columns(docs):
     masked = personal_data.mask_personal_data(docs)
     assert masked.columns == docs.columns and masked.count() == docs.count()
