@@ -67,20 +67,53 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                     "confidence", "support"))
 
 
-def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The surest rule's verdict for distinct (host, path); URLs that no rule fits are left out.
+def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of `urls` (host, path, ...) with each mined rule that fits it.
 
     An inverted index files each rule under its longest word, which is rarely
-    a common one, so a URL meets few rules besides those that fit.  Ties go to the
-    better supported rule, then to the one with more words.
+    a common one, so a URL meets few rules besides those that fit.
     """
     longest = F.element_at(F.array_sort(F.transform(
         "words", lambda w: F.struct(F.length(w).alias("n"), w.alias("word")))), -1)["word"]
-    index = rules.withColumn("word", longest)
-    return (urls.select("host", "path", tokens().alias("tokens"))
-            .withColumn("word", F.explode("tokens"))
-            .join(index, "word")
-            .where(F.size(F.array_except("words", "tokens")) == 0)
+    return (urls.withColumn("tokens", tokens()).withColumn("word", F.explode("tokens"))
+            .join(rules.withColumn("word", longest), "word")
+            .where(F.size(F.array_except("words", "tokens")) == 0).drop("word", "tokens"))
+
+
+def confirmed_rules(labelled: DataFrame, rules: DataFrame, min_support: float = MIN_SUPPORT,
+                    min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The mined rules that also hold on labels they were not mined from.
+
+    `labelled` (host, path, rule, verdict) says which listed rule gave each
+    label.  A mined rule may just repeat a listed one with conditions
+    dropped.  So each listed rule's URLs are left out in turn: where the
+    others alone would give the mined rule, it must hold on those left out.  A
+    rule that is never tested so, or fails once, is dropped.
+    """
+    counts = (fitting_rules(labelled.withColumnsRenamed({"rule": "listed", "verdict": "label"}), rules)
+              .groupBy(*rules.columns, "listed")
+              .agg(F.count("*").alias("n"), F.count_if(F.col("label") == F.col("verdict")).alias("hits"))
+              .groupBy(*rules.columns)
+              .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"),
+                   F.collect_list(F.struct("n", "hits")).alias("parts")))
+
+    def given_by_others(part):
+        n, hits = F.col("n") - part["n"], F.col("hits") - part["hits"]
+        # support is hits over all labels, so this is the share that the others keep
+        return (hits >= min_confidence * n) & (
+            F.col("support") * hits >= min_support * F.col("hits")) & (hits > 0)
+
+    tested = F.filter("parts", given_by_others)
+    return (counts.where((F.size(tested) > 0) & F.forall(
+        tested, lambda part: part["hits"] >= min_confidence * part["n"])).select(*rules.columns))
+
+
+def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The surest rule's verdict for distinct (host, path); URLs that no rule fits are left out.
+
+    Ties go to the better supported rule, then to the one with more words.
+    """
+    return (fitting_rules(urls.select("host", "path"), rules)
             .groupBy("host", "path")
             .agg(F.max(F.struct("confidence", "support", F.size("words").alias("n"), "verdict"))
                  .alias("best"))
@@ -92,7 +125,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     """A verdict for every row: (page_id, host, path, rule, verdict, confidence).
 
     Listed rules decide first, and what they decide are the labels that
-    further rules are mined from.  URLs that nothing fits are allowed, null
+    further rules are mined from, if they hold beyond those labels.  URLs that nothing fits are allowed, null
     and malformed ones too.  `confidence` is that of a mined rule.  Repeated
     rows and rows without an id each give a row; a URL is judged once.
     """
@@ -101,8 +134,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     split = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     listed = split.withColumn("rule", listed_rule(rules)).withColumn(
         "listed", verdicts[F.col("rule")])
-    mined = mine_rules(listed.where("listed is not null")
-                       .select("host", "path", F.col("listed").alias("verdict")))
+    labelled = listed.where("listed is not null").select("host", "path", "rule",
+                                                         F.col("listed").alias("verdict"))
+    mined = confirmed_rules(labelled, mine_rules(labelled))
     open_urls = listed.where("listed is null").select("host", "path").distinct()
     return (listed.join(match_rules(open_urls, mined), ["host", "path"], "left")
             .select("page_id", "host", "path", "rule",

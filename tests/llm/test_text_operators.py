@@ -234,6 +234,17 @@ def test_url_rules(spark):
     assert found[6].verdict == "block" and found[4].verdict == "allow"
 
 
+def test_mined_url_rules_hold_beyond_their_labels(spark):
+    urls = [f"http://{host}/{path}/{host}{path}{i}" for i in range(5)
+            for host, path in (("example.com", "de"), ("b.net", "de"), ("b.net", "fr"))]
+    asked = ["http://example.com/fr/", "http://example.com/es/", "http://x.org/de/"]
+    pages = spark.createDataFrame(list(enumerate(asked + urls)), "page_id bigint, url string")
+    found = {r.page_id: r.verdict for r in url_rules.judge_urls(
+        pages, {"net/": "block", "example.com/de/": "block"}).collect()}
+    # "de" is blocked by both listed rules, each without the other; "com" by one only
+    assert [found[i] for i in range(3)] == ["allow", "allow", "block"]
+
+
 def test_fingerprints_compare_texts(spark):
     rng = random.Random(4)
     texts = [sentence(rng, 2000), sentence(rng, 2000), "one", ""]
