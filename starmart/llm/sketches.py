@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starmart.sources.tables import materialize
 
 SHINGLE_WORDS = 5
-#: One shingle hash in so many is kept.
-SCALE = 16
+#: One shingle hash in so many is kept, so a text of 250 words has about 60.
+SCALE = 4
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:

@@ -255,6 +255,14 @@ def test_fingerprints_compare_texts(spark):
     assert rows[30].fingerprint == "" and rows[20].fingerprint != ""
 
 
+def test_fingerprints_compare_ordinary_texts(spark):
+    rng = random.Random(10)
+    table = spark.createDataFrame([(i, sentence(rng, 250)) for i in range(100)],
+                                  "doc_id bigint, text string")
+    found = [r.near_edited for r in sketches.edit_stability(table).collect()]
+    assert all(abs(x - 1 / 3) < 0.2 for x in found)
+
+
 def test_operators_take_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeats.cut_repeats(none, 50).count() == 0
