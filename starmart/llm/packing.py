@@ -21,9 +21,10 @@ def cut(docs: DataFrame, tokenizer_path: str, capacity: int, separator: int = 0,
         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token pieces of every row's whole text: (doc_id, piece, start, length, ids).
 
-    `ids` are the piece's token ids, four bytes each, lowest first.  A text's ids are followed by the id `separator`.  Only what is longer
-    than `capacity` is cut, into pieces of that length; the first takes what
-    is left over.  Null and empty texts give a piece with just the separator.
+    `ids` are the piece's token ids, four bytes each, lowest first.  A text's
+    ids are followed by the id `separator`.  Only what is longer than
+    `capacity` is cut, into pieces of that length; the first takes what is
+    left over.  Null and empty texts give a piece with just the separator.
     """
     def make():
         encode = load_byte_level(tokenizer_path).encode_to_numpy
