@@ -50,10 +50,11 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
     and each group is packed by itself: best fit first, then local search.
     So memory stays bounded, and no group depends on another.  Only lengths
     are gathered; the other columns, such as token ids, are joined to the
-    places found.  Rows are packed one by one, repeated ones too.  An empty
-    table gives no rows.
+    places found, whatever their names.  Rows are packed one by one, repeated
+    ones too.  An empty table gives no rows.
     """
-    stored = materialize(pieces.withColumn("row_id", F.monotonically_increasing_id()))
+    stored = materialize(pieces.select(F.struct("*").alias("row"), "length",
+                                       F.monotonically_increasing_id().alias("row_id")))
     groups = max(1, -(-stored.count() // group_pieces))
 
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
@@ -74,7 +75,8 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
                             F.pmod(F.xxhash64("row_id"), F.lit(groups)).alias("group"))
               .groupBy("group")
               .applyInPandas(pack_group, "row_id bigint, sequence_id bigint, offset bigint"))
-    return stored.join(places, "row_id").select(*pieces.columns, "sequence_id", "offset")
+    return stored.join(places, "row_id").select(
+        *(F.col("row")[c].alias(c) for c in pieces.columns), "sequence_id", "offset")
 
 
 def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:

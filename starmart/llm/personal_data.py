@@ -9,7 +9,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import id_and_text, map_rows
+from starmart.llm.rows import column_ddl, id_and_text, map_rows
 
 #: Kinds of spans, in the order that breaks ties between equal starts.
 KINDS = ("email", "ip", "card", "phone", "url", "account")
@@ -184,11 +184,17 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The same rows and columns with personal data masked in the text; a null text stays null."""
-    def make():
-        return lambda *row: (*row[:-1], None if row[-1] is None else mask(row[-1]))
+    """The same rows and columns with personal data masked in the text.
 
-    others = [c for c in docs.columns if c != text_col]
-    ordered = docs.select(*(F.col(f"`{c}`") for c in (*others, text_col)))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema)
-    return map_rows(ordered, make, fields).select(*(F.col(f"`{c}`") for c in docs.columns))
+    A null text stays null.  Columns may have any names.
+    """
+    def make():
+        def masked(row):
+            if row[text_col] is not None:
+                row[text_col] = mask(row[text_col])
+            return (row,)
+        return masked
+
+    rows = docs.select(F.struct("*").alias("row"))
+    return (map_rows(rows, make, column_ddl(rows, "row"))
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns)))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import map_rows
+from starmart.llm.rows import column_ddl, map_rows
 from starmart.sources.tables import materialize
 
 WINDOW_WORDS = 5
@@ -43,9 +43,8 @@ def measure(docs: DataFrame, stratum_col: str = "lang", id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).alias("doc_id"),
                         F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
     return map_rows(texts, lambda: lambda doc_id, stratum, text: (doc_id, stratum, *counts(text)),
-                    f"doc_id {id_type}, stratum string, "
+                    f"{column_ddl(texts, 'doc_id')}, stratum string, "
                     + ", ".join(f"{c} bigint" for c in COUNTS)).withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
 
@@ -162,6 +161,8 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` (doc_id, text, lang, ...) that the rules keep.
 
     Each row is judged by its own text, whether its id is repeated or missing.
+    A null text has no words, so it goes.  An empty table stays empty, and
+    other columns are kept as they are, whatever their names.
     Texts are measured once for the cutoffs and once for the verdicts, so no
     text is stored or shuffled.  The cutoffs are a few rows for each stratum,
     already gathered when they were fitted, so they are broadcast.

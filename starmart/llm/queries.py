@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (byte_pairs, language, packing, personal_data, quality, repeats, simhash,
+from starmart.llm import (byte_pairs, exact_copies, filter_audit, language, manifest, packing, personal_data, quality, repeats, simhash,
                           sketches, token_counts, url_rules)
 from starmart.llm.vocabulary import tokenizer_path
 from starmart.sources.tables import materialize, read_table
@@ -71,7 +71,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes",
                       (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"),
-                      F.sha2("kept", 256).alias("kept_sha256"))
+                      F.sha2("kept", 256).alias("kept_sha256"), "kept_text")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,3 +103,35 @@ def word_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_counts.count_tokens(
         read_table(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json")
     ).withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def filter_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in each order of applying them."""
+    return filter_audit.audit_orders(materialize(filter_audit.count_failures(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))))
+
+
+def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of equal texts, and whether it is the one that stays."""
+    return exact_copies.equal_texts(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept",
+        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def tamper_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, tried on rows of which some were changed afterwards.
+
+    Where 7 divides the id's CRC-32, the document's n_chars grows by one, and
+    its proof must no longer lead to the root.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [F.col("n_chars") + 1 if i == 3 else field for i, field in enumerate(fields)]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", manifest.leaf_digest(*fields).alias("leaf"),
+                         F.when(tampered, manifest.leaf_digest(*changed)).alias("found"))
+    folded = manifest.fold(F.coalesce("row.found", "row.leaf"), F.col("proof"))
+    return manifest.prove(leaves, "lang", "doc_id").select(
+        "row.doc_id", "row.leaf", "subroot", "root",
+        manifest.siblings_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import id_and_text, map_rows
+from starmart.llm.rows import column_ddl, id_and_text, map_rows
 from starmart.sources.tables import materialize
 
 #: Windows of a text hashed at once; longer texts are read in overlapping blocks.
@@ -36,18 +36,21 @@ STRETCHES = "row_key bigint, start bigint, n int, key bigint, context bigint"
 
 def remove_repeats(docs: DataFrame, length: int, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Every row's text as UTF-8 bytes without what is repeated: (doc_id, n_bytes, spans, kept).
+    """Every row's text as UTF-8 bytes without what is repeated.
+
+    Gives (doc_id, n_bytes, spans, kept, kept_text).
 
     A byte goes if a string of `length` bytes that covers it also starts
     anywhere else, in the same text too; all strings are judged on the input.
-    `spans` are the removed runs (start, end); `kept` is the rest, joined.
+    `spans` are the removed runs (start, end); `kept` is the rest, joined, and
+    `kept_text` the same as text, without characters that a cut splits.
 
     Null, empty and short texts stay as they are, unless the row is repeated:
     then each copy repeats the other.  Rows without an id each give a row.
     """
     texts = id_and_text(docs, id_col, text_col)
     return _cut(texts.select(F.struct("doc_id").alias("row"), "text"), length).select(
-        "row.doc_id", "n_bytes", "spans", "kept")
+        "row.doc_id", "n_bytes", "spans", "kept", "kept_text")
 
 
 def cut_repeats(docs: DataFrame, length: int, text_col: str = "text") -> DataFrame:
@@ -91,7 +94,7 @@ def cut_passages(docs: DataFrame, words: int, text_col: str = "text") -> DataFra
         return cut
 
     cut = map_rows(texts.join(runs, "row_key", "left").select("row", "text", "runs"), make,
-                   f"row {texts.schema['row'].dataType.simpleString()}")
+                   column_ddl(texts, "row"))
     return cut.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
@@ -144,7 +147,7 @@ def _cut(rows: DataFrame, length: int) -> DataFrame:
         return cut
 
     return map_rows(texts.join(runs, "row_key", "left").select("row", "text", "runs"), make,
-                    f"row {rows.schema['row'].dataType.simpleString()}, n_bytes bigint, "
+                    f"{column_ddl(rows, 'row')}, n_bytes bigint, "
                     "spans array<struct<start: bigint, end: bigint>>, kept binary, "
                     "kept_text string")
 

@@ -39,6 +39,11 @@ def map_rows(df: DataFrame, make: Callable[[], Callable], schema: str,
     return df.mapInArrow(run, schema)
 
 
+def column_ddl(df: DataFrame, name: str) -> str:
+    """One column's name and type as `map_rows` reads them, whatever its fields are called."""
+    return StructType([df.schema[name]]).toDDL()
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The two columns the operators read, as doc_id and text; a null text is empty."""
     return docs.select(F.col(id_col).alias("doc_id"),

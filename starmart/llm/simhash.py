@@ -238,12 +238,15 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int, max_distance: int) ->
 
     Of each component one row stays: that with the smallest doc_id, and of
     several such rows the first.  Rows without an id come last.  Ids may be
-    repeated or missing, so rows are told apart by a key of their own.
+    repeated or missing, so rows are told apart by a key of their own.  Other
+    columns are kept as they are, whatever their names.
     """
-    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
-    ranked = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-                          .alias("rank"), "text")
+    keyed = materialize(docs.select(F.struct("*").alias("row"),
+                                    F.monotonically_increasing_id().alias("row_key")))
+    ranked = keyed.select(F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id",
+                                   "row_key").alias("rank"), "row.text")
     prints = materialize(fingerprints(ranked, shingle_words, id_col="rank"))
     extra = (near_duplicates(prints, max_distance).where("doc_id != component_id")
              .select("doc_id.row_key"))
-    return keyed.join(extra, "row_key", "left_anti").select(docs.columns)
+    return (keyed.join(extra, "row_key", "left_anti")
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns)))
