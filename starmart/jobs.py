@@ -19,6 +19,7 @@ from starmart import schemas
 from starmart.plans import audits, marts, pipelines, questions, star
 from starmart.sources import sinks
 from starmart.sources.tables import read_staging, read_star, read_table, table_path
+from starmart.sources.versions import Update
 
 
 # ---------------------------------------------------------------------------
@@ -405,10 +406,12 @@ def mart_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 def report_table_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replaces the stored store mart with a fresh one, sorted by store_id; returns it read back."""
-    path = table_path(sinks.work_folder(spark, "report_table_refresh"), "report_store_sales")
-    sinks.replace_table(report_store_sales(spark, root), path,
-                        schemas.MART_SORT_KEYS["report_store_sales"])
-    return spark.read.parquet(path)
+    name = "report_store_sales"
+    out = sinks.work_folder(spark, "report_table_refresh")
+    with Update(spark, out) as update:
+        update.replace(name, report_store_sales(spark, root), schemas.MART_SORT_KEYS[name])
+        update.publish()
+    return read_table(spark, out, name)
 
 
 def star_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.money import exact_sum
+from starmart.functions.parsing import parse_double
 from starmart.plans.marts import MART_SQL
 from starmart.plans.star import ENTITY_SPECS, TYPED_SALES_SQL, sql_target_value, target_value
 
@@ -34,6 +35,25 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def table_revenues(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, total_revenue) for each table of staging, star and marts; NULL for dimensions.
+
+    All revenues of one refresh are equal, since each sale is in every table
+    with revenue exactly once.
+    """
+    def revenue(df: DataFrame) -> Column:
+        for column in ("sale_total_price", "total_revenue", "total_spent"):
+            if column in df.columns:
+                text = df.schema[column].dataType.typeName() == "string"
+                amount = parse_double(column) if text else F.col(column)
+                return F.coalesce(exact_sum(amount).cast("double"), F.lit(0.0))
+        return F.max(F.lit(None).cast("double"))
+
+    return reduce(DataFrame.unionByName, (
+        df.agg(revenue(df).alias("total_revenue"))
+        .select(F.lit(name).alias("table_name"), "total_revenue") for name, df in tables.items()))
+
+
 # ---------------------------------------------------------------------------
 # Star checks
 # ---------------------------------------------------------------------------

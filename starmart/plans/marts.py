@@ -17,7 +17,7 @@ Money is summed exactly (functions.money), so equal revenues tie in ranks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,14 +42,47 @@ def _text(c: str):
     return F.coalesce(F.col(c), F.lit(""))
 
 
+# ---------------------------------------------------------------------------
+# What the marts need of the fact: sums and counts per key.  They add up, so
+# stored ones are brought up to date by those of the new facts alone.
+# ---------------------------------------------------------------------------
+def _totals() -> dict[str, dict[str, Column]]:
+    orders = {"orders_count": F.count(F.lit(1))}
+    units = {"total_quantity": F.sum("sale_quantity")}
+    revenue = {"revenue": exact_sum("sale_total_price")}
+    amounts = {"amounts": amount_count("sale_total_price")}
+    return {
+        "product_id": units | revenue,
+        "customer_id": orders | revenue | amounts,
+        "date_id": orders | units | revenue | amounts,
+        "store_id": orders | revenue | amounts,
+        "supplier_id": units | revenue | {"price_sum": exact_sum("product_price"),
+                                          "prices": amount_count("product_price")},
+    }
+
+
+#: The keys that facts are totalled by, one for each dimension that marts report on.
+TOTAL_KEYS = ["product_id", "customer_id", "date_id", "store_id", "supplier_id"]
+
+
+def fact_totals(fact: DataFrame, key: str) -> DataFrame:
+    """One row per distinct `key` in the fact, with the sums and counts that marts take from it."""
+    return fact.groupBy(key).agg(*(c.alias(name) for name, c in _totals()[key].items()))
+
+
+def add_totals(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The totals of all facts from those of earlier and of new ones."""
+    return stored.unionByName(new).groupBy(key).agg(
+        *(F.sum(c).cast(stored.schema[c].dataType).alias(c) for c in stored.columns if c != key))
+
+
 # ---------------------------------------------------------------------------
 # Products
 # ---------------------------------------------------------------------------
-def products_sold(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+def products_sold(fact: DataFrame, dim_products: DataFrame,
+                  totals: DataFrame | None = None) -> DataFrame:
     """Per distinct fact product_id: units, exact revenue and the product's attributes."""
-    sold = fact.groupBy("product_id").agg(
-        F.sum("sale_quantity").alias("total_quantity"),
-        exact_sum("sale_total_price").alias("revenue"))
+    sold = totals if totals is not None else fact_totals(fact, "product_id")
     attrs = dim_products.select("product_id", "product_name", "product_category",
                                 "product_rating", "product_reviews")
     return sold.join(attrs, "product_id", "left")
@@ -113,20 +146,20 @@ def report_product_quality(fact: DataFrame, dim_products: DataFrame,
 # ---------------------------------------------------------------------------
 # Customers
 # ---------------------------------------------------------------------------
-def customers_served(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def customers_served(fact: DataFrame, dim_customers: DataFrame,
+                     totals: DataFrame | None = None) -> DataFrame:
     """Per distinct fact customer_id: sales, exact spend and the customer's attributes."""
-    bought = fact.groupBy("customer_id").agg(
-        exact_sum("sale_total_price").alias("spent"),
-        F.count(F.lit(1)).alias("orders_count"),
-        amount_count("sale_total_price").alias("amounts"))
+    bought = (totals if totals is not None else fact_totals(fact, "customer_id")
+              ).withColumnRenamed("revenue", "spent")
     attrs = dim_customers.select("customer_id", "customer_first_name", "customer_last_name",
                                  "customer_country")
     return bought.join(attrs, "customer_id", "left")
 
 
-def report_customer_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def report_customer_sales(fact: DataFrame, dim_customers: DataFrame,
+                          totals: DataFrame | None = None) -> DataFrame:
     """Per customer: name, country, spend, sale count, average check, rank, country size."""
-    base = materialize(customers_served(fact, dim_customers))
+    base = materialize(customers_served(fact, dim_customers, totals))
     ranked = add_dense_ranks(base, [RankSpec("spent", "customer_rank")])
     rows = add_group_total(ranked, "customer_country", F.count(F.lit(1)),
                            "customers_in_country", source=base)
@@ -147,24 +180,22 @@ def report_customer_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFram
 # ---------------------------------------------------------------------------
 # Time
 # ---------------------------------------------------------------------------
-def months_sold(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
+def months_sold(fact: DataFrame, dim_dates: DataFrame,
+                totals: DataFrame | None = None) -> DataFrame:
     """Per (year, month): sales, units and exact revenue; undated sales are month (0, 0)."""
-    by_day = fact.groupBy("date_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("sale_quantity").alias("units"),
-        exact_sum("sale_total_price").alias("revenue"),
-        amount_count("sale_total_price").alias("amounts"))
+    by_day = totals if totals is not None else fact_totals(fact, "date_id")
     days = dim_dates.select("date_id", "sale_year", "sale_month")
     return (by_day.join(days, "date_id", "left")
             .groupBy(F.coalesce("sale_year", F.lit(0)).alias("sale_year"),
                      F.coalesce("sale_month", F.lit(0)).alias("sale_month"))
-            .agg(F.sum("rows").alias("orders_count"),
-                 F.sum("units").alias("total_quantity"),
+            .agg(F.sum("orders_count").alias("orders_count"),
+                 F.sum("total_quantity").alias("total_quantity"),
                  F.sum("revenue").alias("revenue"),
                  F.sum("amounts").alias("amounts")))
 
 
-def report_time_sales(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
+def report_time_sales(fact: DataFrame, dim_dates: DataFrame,
+                      totals: DataFrame | None = None) -> DataFrame:
     """Per (year, month): sales, units, revenue, mean order and change from the previous month.
 
     Undated sales (NULL or unmatched date_id) form one (0, 0) row, which sorts
@@ -172,7 +203,7 @@ def report_time_sales(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
     over one row per month present: its size is bounded by the calendar, not
     by the data, so a single ordered partition is the right plan.
     """
-    monthly = months_sold(fact, dim_dates)
+    monthly = months_sold(fact, dim_dates, totals)
     in_order = Window.orderBy("sale_year", "sale_month")
     previous = F.coalesce(F.lag("revenue").over(in_order), F.lit(0))
     rows = monthly.select(
@@ -192,19 +223,18 @@ def report_time_sales(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Stores
 # ---------------------------------------------------------------------------
-def stores_selling(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
+def stores_selling(fact: DataFrame, dim_stores: DataFrame,
+                   totals: DataFrame | None = None) -> DataFrame:
     """Per distinct fact store_id: sales, exact revenue and the store's attributes."""
-    sold = fact.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("orders_count"),
-        exact_sum("sale_total_price").alias("revenue"),
-        amount_count("sale_total_price").alias("amounts"))
+    sold = totals if totals is not None else fact_totals(fact, "store_id")
     attrs = dim_stores.select("store_id", "store_name", "store_city", "store_country")
     return sold.join(attrs, "store_id", "left")
 
 
-def report_store_sales(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
+def report_store_sales(fact: DataFrame, dim_stores: DataFrame,
+                       totals: DataFrame | None = None) -> DataFrame:
     """Per store: sales, revenue, average check, rank, and city and country revenue."""
-    base = materialize(stores_selling(fact, dim_stores))
+    base = materialize(stores_selling(fact, dim_stores, totals))
     ranked = add_dense_ranks(base, [RankSpec("revenue", "store_rank")])
     rows = add_group_total(ranked, "store_city", F.sum("revenue"), "city_revenue", source=base)
     rows = add_group_total(rows, "store_country", F.sum("revenue"), "country_revenue",
@@ -226,21 +256,19 @@ def report_store_sales(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Suppliers
 # ---------------------------------------------------------------------------
-def suppliers_sold(fact: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
+def suppliers_sold(fact: DataFrame, dim_suppliers: DataFrame,
+                   totals: DataFrame | None = None) -> DataFrame:
     """Per distinct fact supplier_id: units, exact revenue, prices and the supplier's attributes."""
-    sold = fact.groupBy("supplier_id").agg(
-        F.sum("sale_quantity").alias("total_quantity"),
-        exact_sum("sale_total_price").alias("revenue"),
-        exact_sum("product_price").alias("price_sum"),
-        amount_count("product_price").alias("prices"))
+    sold = totals if totals is not None else fact_totals(fact, "supplier_id")
     attrs = dim_suppliers.select("supplier_id", "supplier_name", "supplier_city",
                                  "supplier_country")
     return sold.join(attrs, "supplier_id", "left")
 
 
-def report_supplier_sales(fact: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
+def report_supplier_sales(fact: DataFrame, dim_suppliers: DataFrame,
+                          totals: DataFrame | None = None) -> DataFrame:
     """Per supplier: units, revenue, mean product price per sale, rank, country revenue."""
-    base = materialize(suppliers_sold(fact, dim_suppliers))
+    base = materialize(suppliers_sold(fact, dim_suppliers, totals))
     ranked = add_dense_ranks(base, [RankSpec("revenue", "supplier_rank")])
     rows = add_group_total(ranked, "supplier_country", F.sum("revenue"), "country_revenue",
                            source=base)
@@ -305,16 +333,23 @@ def seller_sales(fact: DataFrame, dim_sellers: DataFrame) -> DataFrame:
     ), schema)
 
 
-def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All six marts over a star given as {table name: DataFrame}."""
+def build_marts(star: dict[str, DataFrame],
+                totals: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All six marts over a star given as {table name: DataFrame}.
+
+    With stored `totals` (by key, see `fact_totals`) the fact is not read.
+    """
     fact = star["fact_sales"]
-    base = materialize(products_sold(fact, star["dim_products"]))
+    by = totals or dict.fromkeys(TOTAL_KEYS)
+    base = materialize(products_sold(fact, star["dim_products"], by["product_id"]))
     return {
         "report_product_sales": report_product_sales(fact, star["dim_products"], base),
-        "report_customer_sales": report_customer_sales(fact, star["dim_customers"]),
-        "report_time_sales": report_time_sales(fact, star["dim_dates"]),
-        "report_store_sales": report_store_sales(fact, star["dim_stores"]),
-        "report_supplier_sales": report_supplier_sales(fact, star["dim_suppliers"]),
+        "report_customer_sales": report_customer_sales(fact, star["dim_customers"],
+                                                       by["customer_id"]),
+        "report_time_sales": report_time_sales(fact, star["dim_dates"], by["date_id"]),
+        "report_store_sales": report_store_sales(fact, star["dim_stores"], by["store_id"]),
+        "report_supplier_sales": report_supplier_sales(fact, star["dim_suppliers"],
+                                                       by["supplier_id"]),
         "report_product_quality": report_product_quality(fact, star["dim_products"], base),
     }
 

@@ -1,21 +1,22 @@
 """The refresh pipelines: CSV files to staging, staging to star (job 1), star to marts (job 2).
 
-Every stored table is replaced atomically (`sinks.replace_table`): a stage
-that fails leaves the tables it would have written as they were, and a
-later stage starts only after the earlier one returned.  Each pipeline
-returns a row-count audit over the tables it wrote, read back from storage.
-
-Job 1 also stores, next to the star, the survivorship candidates of every
-entity dimension (per key and attribute, the (missing-id flag, id, value)
-triple that won).  With them a new batch of staging rows merges into the
-star without re-reading old staging rows: the winner of old and new
-candidates is the winner over all rows, because survivorship is a `min`.
+Every pipeline writes its tables as one update of a versioned folder
+(`sources.versions`) and publishes them together at its end: readers see all
+tables as they were before or all as they are after, and a pipeline that
+fails or is stopped changes nothing and can be run again.  Each returns an
+audit of the tables it wrote, read back from storage.
+
+Beside the tables that readers use, the folder keeps what new files are
+merged into without reading earlier ones again:
+
+- the survivorship candidates of every entity dimension: per key and
+  attribute the (missing-id flag, id, value) triple that won.  The winner of
+  old and new candidates is the winner over all rows, as survivorship is a `min`;
+- the fact's sums and counts per key, from which the marts are made.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -26,27 +27,38 @@ from starmart import schemas
 from starmart.functions.survivorship import survivor_candidate
 from starmart.plans import marts as mart_plans
 from starmart.plans import star as star_plans
-from starmart.plans.audits import row_count_audit
+from starmart.plans.audits import row_count_audit, table_revenues
 from starmart.sources import sinks
 from starmart.sources.csv import read_csv_exports
-from starmart.sources.tables import read_star, read_table, table_path
+from starmart.sources.tables import read_star, read_table
+from starmart.sources.versions import Update
 
 STAR_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_stores", "dim_suppliers",
                "dim_dates", "fact_sales"]
-SURVIVORS = "_survivors"
+ALL_TABLES = ["mock_data", *STAR_TABLES, *schemas.MART_SCHEMAS]
+
+
+def _survivors(table: str) -> str:
+    return f"survivors_{table}"
+
+
+def _totals(key: str) -> str:
+    return f"totals_{key}"
 
 
 def _read_back(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    return row_count_audit({n: spark.read.parquet(table_path(root, n)) for n in names})
+    return row_count_audit({n: read_table(spark, root, n) for n in names})
 
 
 def load_staging(spark: SparkSession, csv_paths: str | list[str], out_root: str) -> DataFrame:
     """Loads CSV export files into `mock_data` under `out_root`, replacing it.
 
-    A record with the wrong number of fields fails the load before the old
-    staging table is touched.
+    A record with the wrong number of fields fails the load, and the old
+    staging table stays.
     """
-    sinks.replace_table(read_csv_exports(spark, csv_paths), table_path(out_root, "mock_data"))
+    with Update(spark, out_root) as update:
+        update.replace("mock_data", read_csv_exports(spark, csv_paths))
+        update.publish()
     return _read_back(spark, out_root, ["mock_data"])
 
 
@@ -80,37 +92,61 @@ def _stored(typed: DataFrame) -> DataFrame:
     return typed.sparkSession.read.parquet(path)
 
 
-def star_refresh(staging: DataFrame, out_root: str) -> DataFrame:
-    """Job 1: rebuilds the seven star tables from staging under `out_root`.
+def _write_star(update: Update, staging: DataFrame, merge: bool = False) -> DataFrame:
+    """Writes the star tables of `staging`, or merges its rows into the star that is there.
 
-    Staging text is parsed once; each table then reads only the typed columns
-    it needs.  Returns (table_name, row_count) of the written tables.
+    Returns the new facts.  Staging text is parsed once; each table then
+    reads only the typed columns it needs.
     """
-    spark = staging.sparkSession
     typed = _stored(star_plans.typed_sales(staging))
     for entity, spec in star_plans.ENTITY_SPECS.items():
-        state_path = table_path(os.path.join(out_root, SURVIVORS), spec.table)
-        sinks.replace_table(_survivor_state(typed, entity), state_path)
-        state = spark.read.parquet(state_path)
-        sinks.replace_table(_dimension_from_state(state, entity),
-                            table_path(out_root, spec.table), [spec.key])
-    sinks.replace_table(star_plans.build_table(typed, "dim_dates"),
-                        table_path(out_root, "dim_dates"), ["date_id"])
-    sinks.replace_table(star_plans.build_table(typed, "fact_sales"),
-                        table_path(out_root, "fact_sales"))
+        state = _survivor_state(typed, entity)
+        if merge:
+            state = (update.read(_survivors(spec.table)).unionByName(state)
+                     .groupBy(spec.key).agg(*[F.min(a).alias(a) for a in spec.attributes]))
+        state = update.replace(_survivors(spec.table), state)
+        update.replace(spec.table, _dimension_from_state(state, entity), [spec.key])
+    dates = star_plans.build_table(typed, "dim_dates")
+    if merge:
+        dates = update.read("dim_dates").unionByName(dates).distinct()
+    update.replace("dim_dates", dates, ["date_id"])
+    facts = star_plans.build_table(typed, "fact_sales")
+    return update.append("fact_sales", facts) if merge else update.replace("fact_sales", facts)
+
+
+def _write_marts(update: Update, star: dict[str, DataFrame],
+                 totals: dict[str, DataFrame] | None = None) -> None:
+    """Writes the six marts of a star, each in its declared schema, sorted by its key."""
+    for name, df in mart_plans.build_marts(star, totals).items():
+        update.replace(name, df, schemas.MART_SORT_KEYS[name])
+
+
+def _write_totals(update: Update, facts: DataFrame, merge: bool = False) -> dict[str, DataFrame]:
+    """Writes the totals per key of `facts`, or adds them to those that are there."""
+    written = {}
+    for key in mart_plans.TOTAL_KEYS:
+        totals = mart_plans.fact_totals(facts, key)
+        if merge:
+            totals = mart_plans.add_totals(update.read(_totals(key)), totals, key)
+        written[key] = update.replace(_totals(key), totals)
+    return written
+
+
+def star_refresh(staging: DataFrame, out_root: str) -> DataFrame:
+    """Job 1: rebuilds the seven star tables from staging under `out_root`; returns row counts."""
+    spark = staging.sparkSession
+    with Update(spark, out_root) as update:
+        _write_star(update, staging)
+        update.publish()
     return _read_back(spark, out_root, STAR_TABLES)
 
 
 def mart_refresh(spark: SparkSession, star_root: str, out_root: str) -> DataFrame:
-    """Job 2: rebuilds the six marts from the star under `star_root`, into `out_root`.
-
-    Each mart is written in its declared schema, sorted by its key, and
-    replaces the old one only once fully written.
-    """
-    built = mart_plans.build_marts(read_star(spark, star_root))
-    for name, df in built.items():
-        sinks.replace_table(df, table_path(out_root, name), schemas.MART_SORT_KEYS[name])
-    return _read_back(spark, out_root, list(built))
+    """Job 2: rebuilds the six marts from the star under `star_root`, into `out_root`."""
+    with Update(spark, out_root) as update:
+        _write_marts(update, read_star(spark, star_root))
+        update.publish()
+    return _read_back(spark, out_root, list(schemas.MART_SCHEMAS))
 
 
 def deliver_marts(spark: SparkSession, mart_root: str,
@@ -126,55 +162,61 @@ def deliver_marts(spark: SparkSession, mart_root: str,
 
 
 def full_refresh(spark: SparkSession, csv_paths: str | list[str], out_root: str) -> DataFrame:
-    """CSV load, job 1 and job 2 in order; each stage starts after the previous one succeeded."""
-    load_staging(spark, csv_paths, out_root)
-    staging = spark.read.parquet(table_path(out_root, "mock_data"))
-    star_refresh(staging, out_root)
-    mart_refresh(spark, out_root, out_root)
-    return _read_back(spark, out_root, ["mock_data"] + STAR_TABLES + list(schemas.MART_SCHEMAS))
+    """CSV load, job 1 and job 2 in order, each after the previous one succeeded; row counts.
+
+    All 14 tables are published together.  `load_exports` then takes in new files.
+    """
+    with Update(spark, out_root) as update:
+        staging = update.replace("mock_data", read_csv_exports(spark, csv_paths))
+        facts = _write_star(update, staging)
+        totals = _write_totals(update, facts)
+        _write_marts(update, {n: update.read(n) for n in STAR_TABLES}, totals)
+        update.publish()
+    return _read_back(spark, out_root, ALL_TABLES)
+
+
+def load_exports(spark: SparkSession, csv_paths: str | list[str], root: str,
+                 load: str) -> DataFrame:
+    """Takes newly arrived export files through staging, star and marts under `root`.
+
+    Leaves what `full_refresh` over all files would leave, but reads only the
+    new files and one row per key of what is stored: their records and facts
+    are added as files of their own, dimensions are merged by survivorship,
+    and the marts are made from totals to which those of the new facts are
+    added.  All tables change at once.  `load` names the delivery; one that
+    was taken in before is not taken in again.
+
+    Returns, per table, the row counts before and after, and the revenue in it.
+    """
+    with Update(spark, root) as update:
+        before = {n: update.read(n) for n in ALL_TABLES}
+        if load not in update.before.loads:
+            staging = update.append("mock_data", read_csv_exports(spark, csv_paths))
+            facts = _write_star(update, staging, merge=True)
+            totals = _write_totals(update, facts, merge=True)
+            _write_marts(update, {n: update.read(n) for n in STAR_TABLES}, totals)
+            update.publish(load)
+    after = {n: read_table(spark, root, n) for n in ALL_TABLES}
+    return (row_count_audit(before).withColumnRenamed("row_count", "rows_before")
+            .join(row_count_audit(after).withColumnRenamed("row_count", "rows_after"), "table_name")
+            .join(table_revenues(after), "table_name"))
 
 
 def merge_into_star(batch: DataFrame, root: str, batch_id: str) -> DataFrame:
-    """Merges a new batch of staging rows into the star under `root`.
+    """Merges a new batch of staging rows into the star under `root`; returns its row counts.
 
     Dimensions are upserted: the stored candidates and the batch's
     candidates meet in one `min` per key and attribute, so new keys are
     inserted and an attribute changes only where the batch holds the
     survivor.  Dates are unioned.  Facts are appended as new files; earlier
-    fact files are never rewritten.
-
-    All new tables are written completely before the first one is published,
-    so a failure while computing leaves the previous star intact.  After a
-    failure while publishing, merge the batch again: its dimension rows change
-    nothing the second time, and its facts are published from the files that
-    were first written.  A batch id that was merged before is not merged again.
+    fact files are never rewritten.  A batch id that was merged before is
+    not merged again.
     """
     spark = batch.sparkSession
-    facts = table_path(root, "fact_sales")
-    if sinks.is_published(spark, facts, batch_id):
-        return _read_back(spark, root, STAR_TABLES)
-    typed = _stored(star_plans.typed_sales(batch))
-    written = []
-
-    def write(df: DataFrame, path: str, key: str | None = None) -> str:
-        incoming = f"{path}.incoming-{uuid.uuid4().hex}"
-        (df.orderBy(key) if key else df).write.mode("errorifexists").parquet(incoming)
-        written.append((incoming, path))
-        return incoming
-
-    for entity, spec in star_plans.ENTITY_SPECS.items():
-        state_path = table_path(os.path.join(root, SURVIVORS), spec.table)
-        merged = (spark.read.parquet(state_path).unionByName(_survivor_state(typed, entity))
-                  .groupBy(spec.key).agg(*[F.min(a).alias(a) for a in spec.attributes]))
-        state = spark.read.parquet(write(merged, state_path))
-        write(_dimension_from_state(state, entity), table_path(root, spec.table), spec.key)
-    dates = table_path(root, "dim_dates")
-    write(spark.read.parquet(dates).unionByName(star_plans.build_table(typed, "dim_dates"))
-          .distinct(), dates, "date_id")
-    sinks.stage_batch(star_plans.build_table(typed, "fact_sales"), facts, batch_id)
-    for incoming, path in written:
-        sinks.swap_in(spark, incoming, path)
-    sinks.publish_batch(spark, facts, batch_id)
+    with Update(spark, root) as update:
+        if batch_id not in update.before.loads:
+            _write_star(update, batch, merge=True)
+            update.publish(batch_id)
     return _read_back(spark, root, STAR_TABLES)
 
 

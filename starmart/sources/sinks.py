@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.sources.tables import checkpoint_folder
+from starmart.sources.versions import hadoop_path
 
 # ---------------------------------------------------------------------------
 # JSON lines
@@ -171,13 +172,6 @@ def deliver_table(df: DataFrame, table: str, sort_key: list[str],
 # ---------------------------------------------------------------------------
 # Atomic replacement of a stored Parquet table
 # ---------------------------------------------------------------------------
-def hadoop_path(spark: SparkSession, path: str):
-    """(file system, Hadoop Path) for `path`, through the session's Hadoop configuration."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def replace_table(df: DataFrame, path: str, sort_key: list[str] | None = None) -> None:
     """Writes `df` as the Parquet table at `path`, replacing what was there.
 

@@ -1,4 +1,4 @@
-"""Reading and writing stored tables: one Parquet folder or file per table under a root."""
+"""Reading stored tables: one Parquet folder or file per table, or a versioned folder of tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
+from starmart.sources.versions import present_version
 
 
 def table_path(root: str, name: str) -> str:
@@ -15,8 +16,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads one stored table; Parquet supplies the schema, column pruning and pushdown."""
-    return spark.read.parquet(table_path(root, name))
+    """Reads one stored table; Parquet supplies the schema, column pruning and pushdown.
+
+    In a versioned folder it is the present version's table.
+    """
+    folders = present_version(spark, root).tables.get(name)
+    return spark.read.parquet(*(f"{root.rstrip('/')}/{f}" for f in folders) if folders
+                              else [table_path(root, name)])
 
 
 def read_staging(spark: SparkSession, root: str, name: str = "mock_data") -> DataFrame:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from comparing import assert_same_bag, data_dir, duck
+from comparing import assert_same_bag, data_dir, duck, rows_of
 from starmart import schemas
 from starmart.plans import pipelines, star
 from starmart.plans.marts import MART_SQL, STAGING_MART_SQL
 from starmart.plans.star import STAR_SQL
-from starmart.sources import sinks
-from starmart.sources.tables import table_path
+from starmart.sources.tables import read_table, table_path
+from starmart.sources.versions import Update, unused_folders
 from starmart.streaming import ingest
 
 
@@ -28,12 +29,12 @@ def test_star_and_mart_refresh(spark, scratch_dir):
     counts = dict(pipelines.star_refresh(_staging(spark, "sf0.001"), scratch_dir).collect())
     assert list(counts) == pipelines.STAR_TABLES
     for t in pipelines.STAR_TABLES:
-        assert_same_bag(spark.read.parquet(table_path(scratch_dir, t)), con, STAR_SQL[t])
+        assert_same_bag(read_table(spark, scratch_dir, t), con, STAR_SQL[t])
     out = os.path.join(scratch_dir, "marts")
     marts = dict(pipelines.mart_refresh(spark, root, out).collect())
     assert set(marts) == set(MART_SQL)
     for name, sql in MART_SQL.items():
-        assert_same_bag(spark.read.parquet(table_path(out, name)), con, sql)
+        assert_same_bag(read_table(spark, out, name), con, sql)
 
 
 def _split(staging):
@@ -45,47 +46,106 @@ def test_merge_equals_one_build_and_survives_a_failed_attempt(spark, scratch_dir
     con = duck(data_dir("odd"))
     first, second = _split(_staging(spark, "odd"))
     pipelines.star_refresh(first, scratch_dir)
-    before = {t: sorted(map(tuple, spark.read.parquet(table_path(scratch_dir, t)).collect()),
+    before = {t: sorted(map(tuple, read_table(spark, scratch_dir, t).collect()),
                         key=str) for t in pipelines.STAR_TABLES}
     broken = second.withColumn(
         "id", F.coalesce(F.raise_error(F.lit("delivery cut off")).cast("string"), F.col("id")))
     with pytest.raises(Exception):
         pipelines.merge_into_star(broken, scratch_dir, "second")
     for t in pipelines.STAR_TABLES:
-        now = sorted(map(tuple, spark.read.parquet(table_path(scratch_dir, t)).collect()), key=str)
+        now = sorted(map(tuple, read_table(spark, scratch_dir, t).collect()), key=str)
         assert now == before[t], t
     pipelines.merge_into_star(second, scratch_dir, "second")
     for t in pipelines.STAR_TABLES:
-        assert_same_bag(spark.read.parquet(table_path(scratch_dir, t)), con, STAR_SQL[t])
+        assert_same_bag(read_table(spark, scratch_dir, t), con, STAR_SQL[t])
 
 
-@pytest.mark.parametrize("renames", [6, 12, 15, 20])
-def test_merge_can_be_repeated_after_it_stopped_while_publishing(spark, scratch_dir, monkeypatch,
-                                                                 renames):
-    """The merge is stopped after so many of the steps that publish its tables."""
-    first, second = _split(_staging(spark, "odd"))
-    pipelines.star_refresh(first, scratch_dir)
-    steps = iter(range(renames))
+class Stopped(Exception):
+    """Stands for a process that ends in the middle of an update."""
+
+
+def _stopping_after(steps, monkeypatch):
+    """Ends an update after so many of its writes; publishing counts as one."""
+    left = iter(range(steps))
 
     def stopping(step):
         def run(*args):
-            if next(steps, None) is None:
-                raise RuntimeError("stopped for the test")
+            if next(left, None) is None:
+                raise Stopped
             return step(*args)
         return run
 
+    monkeypatch.setattr(Update, "_write", stopping(Update._write))
+    monkeypatch.setattr(Update, "publish", stopping(Update.publish))
+    monkeypatch.setattr(Update, "__exit__", lambda *_: None)  # no time to clean up
+
+
+@pytest.mark.parametrize("steps", [0, 5, 11])
+def test_merge_stopped_on_the_way_changes_nothing_and_can_be_repeated(spark, scratch_dir,
+                                                                      monkeypatch, steps):
+    first, second = _split(_staging(spark, "odd"))
+    pipelines.star_refresh(first, scratch_dir)
+    before = {t: rows_of(read_table(spark, scratch_dir, t)) for t in pipelines.STAR_TABLES}
     with monkeypatch.context() as patched:
-        patched.setattr(sinks, "swap_in", stopping(sinks.swap_in))
-        patched.setattr(sinks, "_rename", stopping(sinks._rename))
-        try:
-            pipelines.merge_into_star(second.repartition(30), scratch_dir, "second")
-        except RuntimeError as stopped:
-            assert "stopped for the test" in str(stopped)
+        _stopping_after(steps, patched)
+        with pytest.raises(Stopped):
+            pipelines.merge_into_star(second, scratch_dir, "second")
+    for t in pipelines.STAR_TABLES:
+        assert rows_of(read_table(spark, scratch_dir, t)) == before[t], t
     for _ in range(2):
-        pipelines.merge_into_star(second.repartition(30), scratch_dir, "second")
+        pipelines.merge_into_star(second, scratch_dir, "second")
     for t in pipelines.STAR_TABLES:
-        assert_same_bag(spark.read.parquet(table_path(scratch_dir, t)), duck(data_dir("odd")),
-                        STAR_SQL[t])
+        assert_same_bag(read_table(spark, scratch_dir, t), duck(data_dir("odd")), STAR_SQL[t])
+
+
+def _export(folder, name, staging):
+    """Writes staging rows as one export file; returns its path."""
+    path = os.path.join(folder, name)
+    text = staging.toPandas().to_csv(index=False, quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    return path
+
+
+def test_new_files_leave_what_a_full_refresh_leaves(spark, scratch_dir, monkeypatch):
+    staging = _staging(spark, "odd")
+    first, second = (_export(scratch_dir, f"export ({i}).csv", part)
+                     for i, part in enumerate(_split(staging)))
+    root, whole = (os.path.join(scratch_dir, n) for n in ("stepwise", "at once"))
+    pipelines.full_refresh(spark, [first], root)
+    before = {t: rows_of(read_table(spark, root, t)) for t in pipelines.ALL_TABLES}
+    kept = set(Update(spark, root).tables["fact_sales"] + Update(spark, root).tables["mock_data"])
+    with monkeypatch.context() as patched:
+        _stopping_after(23, patched)  # all tables are written, but not published
+        with pytest.raises(Stopped):
+            pipelines.load_exports(spark, second, root, "second")
+    assert {t: rows_of(read_table(spark, root, t)) for t in pipelines.ALL_TABLES} == before
+    audit = pipelines.load_exports(spark, second, root, "second").collect()
+    again = pipelines.load_exports(spark, second, root, "second").collect()
+    counts = dict(pipelines.full_refresh(spark, [first, second], whole).collect())
+    for t in pipelines.ALL_TABLES:
+        assert rows_of(read_table(spark, root, t)) == rows_of(read_table(spark, whole, t)), t
+    assert {r.table_name: (r.rows_before, r.rows_after) for r in audit} == {
+        t: (len(before[t]), counts[t]) for t in pipelines.ALL_TABLES}
+    assert {r.table_name: (r.rows_before, r.rows_after) for r in again} == {
+        t: (counts[t], counts[t]) for t in pipelines.ALL_TABLES}
+    assert len({r.total_revenue for r in audit if not r.table_name.startswith("dim_")}) == 1
+    assert all(r.total_revenue is None for r in audit if r.table_name.startswith("dim_"))
+    # earlier records and facts were not written again
+    assert kept <= set(sum(Update(spark, root).tables.values(), []))
+    unused = unused_folders(spark, root)
+    assert unused and not any(f.endswith(tuple(kept)) for f in unused)
+
+
+def test_two_updates_of_one_version_do_not_mix(spark, scratch_dir):
+    with Update(spark, scratch_dir) as one, Update(spark, scratch_dir) as other:
+        one.replace("t", spark.range(3))
+        other.replace("t", spark.range(5))
+        one.publish()
+        with pytest.raises(RuntimeError, match="changed by another update"):
+            other.publish()
+    assert read_table(spark, scratch_dir, "t").count() == 3
+    assert unused_folders(spark, scratch_dir) == []
 
 
 def _feed(spark, folder, target, parts=4):

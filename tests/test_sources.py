@@ -13,7 +13,7 @@ from starmart import schemas
 from starmart.plans import pipelines
 from starmart.sources import sinks
 from starmart.sources.csv import read_csv_exports
-from starmart.sources.tables import table_path
+from starmart.sources.tables import read_table
 
 HEADER = ",".join(schemas.STAGING_COLUMNS)
 
@@ -82,7 +82,7 @@ def test_bad_record_fails_load_and_keeps_old_table(spark, scratch_dir):
     _write(bad, "b.csv", [HEADER, _record("2", ["x"] * 49), _record("3", ["x"] * 48)])
     with pytest.raises(Exception):
         pipelines.load_staging(spark, bad, out)
-    kept = spark.read.parquet(table_path(out, "mock_data"))
+    kept = read_table(spark, out, "mock_data")
     assert [r.id for r in kept.collect()] == ["1"]
 
 
