@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.plans import audits, marts, pipelines, questions, star
+from starmart.plans import assortment, audits, customers, marts, pipelines, questions, star
 from starmart.sources import sinks
 from starmart.sources.tables import read_staging, read_star, read_table, table_path
 from starmart.sources.versions import Update
@@ -298,6 +298,60 @@ def revenue_trend_line(spark: SparkSession, root: str) -> DataFrame:
     return questions.revenue_trend_line(report_time_sales(spark, root))
 
 
+# ---------------------------------------------------------------------------
+# Customers over time, and what they buy.
+# ---------------------------------------------------------------------------
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer's attributes with its period of validity."""
+    return customers.customer_history(_typed(spark, root))
+
+
+def sales_by_customer_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every staging row's sale with the customer attributes valid on its date."""
+    return customers.sales_by_customer_state(_typed(spark, root))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention by the month of a customer's first purchase."""
+    s = read_star(spark, root, ["fact_sales", "dim_dates"])
+    return customers.customer_cohorts(s["fact_sales"], s["dim_dates"])
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    s = read_star(spark, root, ["fact_sales", "dim_dates"])
+    return customers.customer_segments(s["fact_sales"], s["dim_dates"])
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten others that most of its customers also bought."""
+    return assortment.products_bought_together(read_table(spark, root, "fact_sales"))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by year, category, customer country and store country, with every subtotal."""
+    s = read_star(spark, root, ["fact_sales", "dim_dates", "dim_products", "dim_customers",
+                                "dim_stores"])
+    return assortment.sales_cube(*s.values())
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's revenue in the next twelve months, from its trend and season."""
+    s = read_star(spark, root, ["fact_sales", "dim_dates", "dim_products"])
+    return assortment.revenue_forecast(*s.values())
+
+
+def stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    """How many days each product's last known stock lasts."""
+    s = read_star(spark, root, ["fact_sales", "dim_dates"])
+    return assortment.stock_cover(*s.values())
+
+
+def suspicious_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows whose unit price is far from what the product usually sells for."""
+    return assortment.suspicious_sales(_typed(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # End to end from staging: the star job 1 would build, then a mart over it.
 # ---------------------------------------------------------------------------

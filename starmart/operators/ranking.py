@@ -150,3 +150,24 @@ def add_dense_ranks(df: DataFrame, specs: list[RankSpec]) -> DataFrame:
 def top_by_rank(df: DataFrame, rank_column: str, k: int) -> DataFrame:
     """Rows whose dense rank is at most k; ties can return more than k rows."""
     return df.where(F.col(rank_column) <= k)
+
+
+def add_rows_below(values: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """Adds `below`, how many of the group's rows have a smaller value, and `total`, all its rows.
+
+    `values` holds each value of a group once, with the number of its rows in
+    `count`.  NULL is smaller than all others.  Counts run over the values
+    inside a bucket and then over the buckets, so not even a group with most
+    of the rows is sorted in one task.
+    """
+    v, n = F.col(value), F.col(count)
+    keyed = values.withColumn("_bucket", F.coalesce(order_bucket(v), F.lit(-_TOP - 2)))
+    inside = Window.partitionBy(group, "_bucket").orderBy(v.asc_nulls_first())
+    in_group = Window.partitionBy(group)
+    buckets = keyed.groupBy(group, "_bucket").agg(F.sum(count).alias("_rows")).select(
+        group, "_bucket", F.sum("_rows").over(in_group).alias("total"),
+        (F.sum("_rows").over(in_group.orderBy("_bucket")) - F.col("_rows")).alias("_before"))
+    return (keyed.withColumn("_inside", F.sum(count).over(inside) - n)
+            .join(buckets, [group, "_bucket"])
+            .withColumn("below", F.col("_inside") + F.col("_before"))
+            .drop("_bucket", "_inside", "_before"))
