@@ -21,12 +21,18 @@ from starmart.sources.csv import stream_csv_exports
 from starmart.sources.sinks import publish_batch, replace_table, stage_batch
 
 
-def _run(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
+    """Waits for a stream to end, and raises its error if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint, the same after every restart."""
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
+
+
 def _append(rows: DataFrame, path: str, checkpoint: str) -> None:
     """Appends a stream to the Parquet table at `path`, which may hold other rows already.
 
@@ -35,12 +41,11 @@ def _append(rows: DataFrame, path: str, checkpoint: str) -> None:
     """
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
-        name = f"{stream}-{number}"
+        name = f"{stream_id(spark, checkpoint)}-{number}"
         stage_batch(batch, path, name)
         publish_batch(spark, path, name)
 
-    _run(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    finish(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
 
 
@@ -106,5 +111,5 @@ def maintain_monthly_totals(rows: DataFrame, out_path: str, checkpoint: str) ->
     def write(batch: DataFrame, _batch_id: int) -> None:
         replace_table(shape_monthly_totals(batch), out_path, ["sale_year", "sale_month"])
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(write)
+    finish(totals.writeStream.outputMode("complete").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

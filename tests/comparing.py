@@ -9,7 +9,7 @@ import duckdb
 
 STAR_TABLES = ["fact_sales", "dim_products", "dim_customers", "dim_dates",
                "dim_stores", "dim_suppliers"]
-ALL_TABLES = STAR_TABLES + ["mock_data", "csv_lines"]
+ALL_TABLES = STAR_TABLES + ["mock_data", "csv_lines", "events"]
 
 
 def data_dir(name: str) -> str:
