@@ -9,7 +9,7 @@ marts, which store their per-key rows, run Spark jobs before they return.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -429,33 +429,30 @@ def json_lines_export(spark: SparkSession, root: str) -> DataFrame:
     return sinks.json_lines(read_table(spark, root, "dim_products"))
 
 
-def report_sink_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Delivers the product mart to the report store in batches; returns the lines received.
+def _trial_store(spark: SparkSession) -> Callable[[], sinks.HttpTransport]:
+    """Connections to a stand-in for the report store, signed in as the session's settings say."""
+    user = spark.conf.get("spark.starmart.store.user", "default")
+    password = spark.conf.get("spark.starmart.store.password", "")
+    return lambda: sinks.HttpTransport("http://store.invalid", user, password, open_url=sinks.echo)
 
-    The store is stood in for by a transport that records each request body.
-    """
+
+def report_sink_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Delivers the product mart in batches to a stand-in for the store; returns the lines received."""
     # stored first, since the rows are both sent and counted
     mart = _written(report_product_sales(spark, root), "report_product_sales")
-    folder = sinks.work_folder(spark, "report_sink_delivery")
-    if sinks.deliver_table(mart, "report_product_sales", ["product_id"],
-                           lambda: sinks.FileTransport(folder), batch_rows=500) == 0:
-        return spark.createDataFrame([], "line string")
-    return spark.read.text(folder).withColumnRenamed("value", "line")
+    return sinks.echoed_lines(sinks.deliver_table(
+        mart, "report_product_sales", ["product_id"], _trial_store(spark), batch_rows=500))
 
 
 def mart_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuilds the six marts and delivers them to the report store; returns (table_name, line).
+    """Rebuilds the six marts and delivers them to a stand-in for the report store.
 
-    The store is stood in for as in `report_sink_delivery`.
+    Returns what it received, as (table_name, line).
     """
-    stored, received = (sinks.work_folder(spark, name) for name in ("marts", "mart_delivery"))
+    stored = sinks.work_folder(spark, "marts")
     pipelines.mart_refresh(spark, root, stored)
-    pipelines.deliver_marts(spark, stored,
-                            lambda table: sinks.FileTransport(f"{received}/{table}"))
-    return reduce(DataFrame.unionByName, (
-        spark.read.text(f"{received}/{name}").select(F.lit(name).alias("table_name"),
-                                                     F.col("value").alias("line"))
-        for name in schemas.MART_SORT_KEYS))
+    receipts = pipelines.deliver_marts(spark, stored, _trial_store(spark))
+    return sinks.echoed_lines(receipts, "table_name")
 
 
 def report_table_refresh(spark: SparkSession, root: str) -> DataFrame:

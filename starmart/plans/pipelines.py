@@ -18,7 +18,7 @@ merged into without reading earlier ones again:
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,15 +150,15 @@ def mart_refresh(spark: SparkSession, star_root: str, out_root: str) -> DataFram
 
 
 def deliver_marts(spark: SparkSession, mart_root: str,
-                  transport_for: Callable[[str], object]) -> DataFrame:
-    """Sends the six marts stored under `mart_root` to the report store; returns their row counts.
+                  transport_factory: Callable[[], object]) -> DataFrame:
+    """Sends the six marts stored under `mart_root` to the report store.
 
-    `transport_for` makes the transport for a table's name, in each task.
+    Returns a receipt for each insert: (table_name, token, rows, answer).
     """
-    sent = [(name, sinks.deliver_table(read_table(spark, mart_root, name), name, key,
-                                       partial(transport_for, name)))
-            for name, key in schemas.MART_SORT_KEYS.items()]
-    return spark.createDataFrame(sent, schemas.AUDIT_SCHEMA)
+    return reduce(DataFrame.unionByName, (
+        sinks.deliver_table(read_table(spark, mart_root, name), name, key, transport_factory)
+        .select(F.lit(name).alias("table_name"), "*")
+        for name, key in schemas.MART_SORT_KEYS.items()))
 
 
 def full_refresh(spark: SparkSession, csv_paths: str | list[str], out_root: str) -> DataFrame:

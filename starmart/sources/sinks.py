@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import os
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,26 +59,14 @@ def store_table_ddl(table: str, schema: T.StructType, order_by: list[str]) -> li
             f"non_replicated_deduplication_window = {REMEMBERED_INSERTS}"]
 
 
-class FileTransport:
-    """Records each request body as a file instead of sending it over HTTP.
+def echo(request: Request, timeout: float) -> io.BytesIO:
+    """Stands in for the store in trial runs: answers a request with the rows it was sent.
 
-    A request carries a deduplication token; its file is named by that
-    token, so a retried task that resends a batch replaces the same file,
-    the way the store drops an insert whose token it has already seen.
+    Like the store, it refuses requests that are not signed in.
     """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def send(self, query: str, body: str, token: str) -> None:
-        """Records an insert body as `<token>.jsonl`, a statement as `_statements/<token>.sql`."""
-        folder = self.folder if body else os.path.join(self.folder, "_statements")
-        os.makedirs(folder, exist_ok=True)
-        final = os.path.join(folder, f"{token}.jsonl" if body else f"{token}.sql")
-        partial = os.path.join(folder, f".{token}.{uuid.uuid4().hex}.tmp")
-        with open(partial, "w", encoding="utf-8") as f:
-            f.write(body or query)
-        os.replace(partial, final)
+    if not request.get_header("Authorization"):
+        raise PermissionError("the request is not signed in")
+    return io.BytesIO(request.data)
 
 
 class HttpTransport:
@@ -92,13 +82,13 @@ class HttpTransport:
         self.url, self.timeout, self.open_url = url.rstrip("/"), timeout, open_url
         self.sign_in = "Basic " + base64.b64encode(f"{user}:{password}".encode()).decode()
 
-    def send(self, query: str, body: str, token: str) -> None:
-        """Posts an insert with its rows as the body, or a statement without one."""
+    def send(self, query: str, body: str, token: str) -> str:
+        """Posts an insert with its rows as the body, or a statement without one; the answer."""
         settings = {"query": query} | ({"insert_deduplication_token": token} if body else {})
         request = Request(f"{self.url}/?{urlencode(settings)}", data=body.encode(),
                           headers={"Authorization": self.sign_in})
         with self.open_url(request, timeout=self.timeout) as answer:
-            answer.read()
+            return answer.read().decode()
 
 
 def _batches(lines: Iterable[str], size: int) -> Iterable[list[str]]:
@@ -120,8 +110,11 @@ def recreate_store_table(table: str, schema: T.StructType, order_by: list[str],
                                                      .encode()).hexdigest())
 
 
+RECEIPTS = "token string, rows bigint, answer string"
+
+
 def deliver_json_each_row(df: DataFrame, table: str, transport_factory: Callable[[], object],
-                          batch_rows: int = 10_000, run_id: str | None = None) -> int:
+                          batch_rows: int = 10_000, run_id: str | None = None) -> DataFrame:
     """Inserts the rows into the report store in bounded batches, from the executors.
 
     Rows are encoded on the JVM (`json_lines`) and sorted within their
@@ -129,37 +122,39 @@ def deliver_json_each_row(df: DataFrame, table: str, transport_factory: Callable
     task sends its partition in batches of at most `batch_rows` lines.
     Every batch carries a deduplication token built from the run, the
     partition and the batch number, so a retried task resends with the
-    same tokens and the store keeps one copy.  Sending is an action
-    (`foreachPartition`), so each partition's count is added once however
-    often it is retried.  Returns the number of rows delivered, checked
-    against the DataFrame's count.  An empty DataFrame sends nothing.
+    same tokens and the store keeps one copy.
+
+    Returns a stored receipt for each batch: its token, its number of rows
+    and the store's answer.  Their rows are checked against the DataFrame's
+    count.  An empty DataFrame sends nothing.
     """
     spark = df.sparkSession
     run = run_id or uuid.uuid4().hex
-    lines = json_lines(df).sortWithinPartitions("line")
-    delivered = spark.sparkContext.accumulator(0)
     query = f"INSERT INTO {table} FORMAT JSONEachRow"
 
-    def send_partition(rows: Iterable) -> None:
+    def send_partition(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TaskContext.get().partitionId()
         transport = transport_factory()
-        sent = 0
-        for number, batch in enumerate(_batches((r[0] for r in rows), batch_rows)):
+        lines = (line for part in parts for line in part.column(0).to_pylist())
+        for number, batch in enumerate(_batches(lines, batch_rows)):
             token = hashlib.sha256(f"{run}:{table}:{index}:{number}".encode()).hexdigest()
-            transport.send(query, "\n".join(batch) + "\n", token)
-            sent += len(batch)
-        delivered.add(sent)
+            answer = transport.send(query, "\n".join(batch) + "\n", token)
+            yield pa.RecordBatch.from_pylist(
+                [{"token": token, "rows": len(batch), "answer": answer}])
 
-    lines.foreachPartition(send_partition)
-    expected = df.count()
-    if delivered.value != expected:
-        raise RuntimeError(f"delivered {delivered.value} rows of {expected} to {table}")
-    return expected
+    path = work_folder(spark, f"receipts-{table}")
+    json_lines(df).sortWithinPartitions("line").mapInArrow(send_partition, RECEIPTS) \
+        .write.parquet(path)
+    receipts = spark.read.parquet(path)
+    delivered, expected = receipts.agg(F.sum("rows")).first()[0] or 0, df.count()
+    if delivered != expected:
+        raise RuntimeError(f"delivered {delivered} rows of {expected} to {table}")
+    return receipts
 
 
 def deliver_table(df: DataFrame, table: str, sort_key: list[str],
-                  transport_factory: Callable[[], object], batch_rows: int = 10_000) -> int:
-    """Recreates `table` in the report store and sends it all rows; returns their number.
+                  transport_factory: Callable[[], object], batch_rows: int = 10_000) -> DataFrame:
+    """Recreates `table` in the report store and sends it all rows; returns the receipts.
 
     The store's sort key cannot be NULL, so a NULL there is sent as 0 or ''.
     `df` should be a stored table, since its rows are both sent and counted.
@@ -169,6 +164,11 @@ def deliver_table(df: DataFrame, table: str, sort_key: list[str],
                                  transport_factory, batch_rows)
 
 
+def echoed_lines(receipts: DataFrame, *columns: str) -> DataFrame:
+    """The rows that `echo` received, one line each, beside some of the receipts' columns."""
+    return receipts.select(*columns, F.explode(F.split(F.rtrim("answer", F.lit("\n")), "\n")).alias("line"))
+
+
 # ---------------------------------------------------------------------------
 # Atomic replacement of a stored Parquet table
 # ---------------------------------------------------------------------------

@@ -6,8 +6,10 @@ import io
 import json
 import os
 from urllib.parse import parse_qs, urlsplit
+from urllib.request import Request
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.plans import pipelines
@@ -108,6 +110,11 @@ def test_json_lines_round_trip(spark):
     assert all(list(d) == ["a", "b", "c", "d"] for d in decoded)
 
 
+def _connections():
+    # the name and password are made up for the test
+    return lambda: sinks.HttpTransport("http://store.invalid/", "ann", "secret", open_url=sinks.echo)
+
+
 def test_every_mart_is_delivered_whole(spark, scratch_dir):
     root = str(scratch_dir)
     for name, key in schemas.MART_SORT_KEYS.items():
@@ -115,11 +122,12 @@ def test_every_mart_is_delivered_whole(spark, scratch_dir):
         row = tuple(None if f.name in key else 1 if f.dataType.typeName() in ("integer", "long")
                     else 1.5 if f.dataType.typeName() == "double" else "a" for f in schema)
         spark.createDataFrame([row, row], schema).write.parquet(f"{root}/{name}.parquet")
-    sent = pipelines.deliver_marts(spark, root,
-                                   lambda table: sinks.FileTransport(f"{root}/sent/{table}"))
-    assert {tuple(r) for r in sent.collect()} == {(name, 2) for name in schemas.MART_SORT_KEYS}
+    receipts = pipelines.deliver_marts(spark, root, _connections())
+    assert {(r.table_name, r.rows) for r in receipts.groupBy("table_name").agg(
+        F.sum("rows").alias("rows")).collect()} == {(name, 2) for name in schemas.MART_SORT_KEYS}
+    received = sinks.echoed_lines(receipts, "table_name").collect()
     for name, key in schemas.MART_SORT_KEYS.items():
-        lines = [json.loads(r.value) for r in spark.read.text(f"{root}/sent/{name}").collect()]
+        lines = [json.loads(r.line) for r in received if r.table_name == name]
         assert len(lines) == 2
         assert all(line[k] in (0, "") for line in lines for k in key)
 
@@ -146,21 +154,19 @@ def test_http_transport_signs_in_and_sends_the_token():
 
 def test_report_store_delivery_sends_each_row_once(spark, scratch_dir):
     df = spark.range(0, 1234, numPartitions=4).selectExpr("cast(id as int) as k", "'n' as v")
-    folder = os.path.join(scratch_dir, "store")
-    sent = sinks.deliver_json_each_row(df, "t", lambda: sinks.FileTransport(folder),
-                                       batch_rows=100, run_id="fixed")
-    assert sent == 1234
-    # A retried delivery with the same run id replaces, never duplicates, its batches.
-    sinks.deliver_json_each_row(df, "t", lambda: sinks.FileTransport(folder),
-                                batch_rows=100, run_id="fixed")
-    keys = []
-    for name in os.listdir(folder):
-        if name.endswith(".jsonl"):
-            with open(os.path.join(folder, name), encoding="utf-8") as f:
-                batch = [json.loads(line)["k"] for line in f.read().splitlines()]
-            assert len(batch) <= 100
-            keys += batch
-    assert sorted(keys) == list(range(1234))
+    first, again = (
+        {r.token: r.answer for r in sinks.deliver_json_each_row(
+            df, "t", _connections(), batch_rows=100, run_id="fixed").collect()} for _ in range(2))
+    # a retried delivery sends the same batches under the same tokens, so the store keeps one copy
+    assert first == again
+    batches = [[json.loads(line)["k"] for line in answer.splitlines()] for answer in first.values()]
+    assert max(map(len, batches)) <= 100
+    assert sorted(k for batch in batches for k in batch) == list(range(1234))
+
+
+def test_requests_that_are_not_signed_in_are_refused():
+    with pytest.raises(PermissionError):
+        sinks.echo(Request("http://store.invalid/", data=b""), 1)
 
 
 def test_store_table_ddl():
