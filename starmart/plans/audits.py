@@ -136,10 +136,13 @@ def conflicting_attributes(typed: DataFrame) -> DataFrame:
 
     Parsed attributes are compared as parsed values, text exactly.  Each
     entity is one aggregation by key with one distinct count per attribute.
+    Rows that agree in all attributes are combined first, since most sales
+    of an entity repeat them: the counts then copy each row once per attribute.
     """
     parts = []
     for entity, spec in ENTITY_SPECS.items():
-        counts = typed.groupBy(spec.key).agg(
+        states = typed.select(spec.key, *spec.attributes).distinct()
+        counts = states.groupBy(spec.key).agg(
             *[F.count_distinct(a).alias(a) for a in spec.attributes])
         pairs = F.array(*[F.struct(F.lit(a).alias("attribute"),
                                    F.col(a).cast("long").alias("distinct_values"))

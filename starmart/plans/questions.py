@@ -183,8 +183,8 @@ def most_reviewed_products(product_quality: DataFrame, k: int = 10) -> DataFrame
 # Dashboards over the fact ----------------------------------------------------
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Size of the quantile sketches (KLL): ranks are off by about 0.15 % at most; smaller groups are exact.
+SKETCH_SIZE = 4_000
 
 
 def approx_customers_by_country(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -207,20 +207,25 @@ def approx_customers_by_country(fact: DataFrame, dim_customers: DataFrame) -> Da
 def approx_sale_total_quantiles(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Exact row count and sketched median, 90th and 99th percentile of sale totals per category.
 
-    Each task builds a quantile summary per category and Spark merges the
-    summaries, so a category holding a third of all sales is never sorted
-    in one task.
+    Sales are summarised in one sketch per product, and only these sketches
+    are joined to the products and merged by category.  So no sale is
+    shuffled, whatever share of them a product or category has.
     """
-    sales = fact.where(F.col("sale_total_price").isNotNull()) \
-        .select("product_id", "sale_total_price")
+    total = F.col("sale_total_price")
+    sketches = fact.where(total.isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.kll_sketch_agg_double(total, SKETCH_SIZE).alias("sketch"))
     categories = dim_products.where(F.col("product_id").isNotNull()) \
         .select("product_id", "product_category")
-    q = F.percentile_approx("sale_total_price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (sales.join(categories, "product_id", "left")
+
+    def quantile(share: float) -> Column:
+        return F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+
+    return (sketches.join(categories, "product_id", "left")
             .groupBy("product_category")
-            .agg(F.count(F.lit(1)).cast("long").alias("rows"), q.alias("q"))
-            .select("product_category", "rows", F.col("q")[0].alias("p50"),
-                    F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+            .agg(F.sum("rows").alias("rows"),
+                 F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+            .select("product_category", "rows", quantile(0.5).alias("p50"),
+                    quantile(0.9).alias("p90"), quantile(0.99).alias("p99")))
 
 
 def category_monthly_revenue(fact: DataFrame, dim_products: DataFrame,
