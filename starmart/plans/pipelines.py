@@ -24,14 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.parsing import parse_int
 from starmart.functions.survivorship import survivor_candidate
 from starmart.plans import marts as mart_plans
 from starmart.plans import star as star_plans
 from starmart.plans.audits import row_count_audit, table_revenues
 from starmart.sources import sinks
-from starmart.sources.csv import read_csv_exports
+from starmart.sources.csv import read_csv_exports, with_file_name
 from starmart.sources.tables import read_star, read_table
-from starmart.sources.versions import Update
+from starmart.sources.versions import Update, hadoop_path, remove_replaced
 
 STAR_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_stores", "dim_suppliers",
                "dim_dates", "fact_sales"]
@@ -85,20 +86,15 @@ def _dimension_from_state(state: DataFrame, entity: str) -> DataFrame:
         .to(schemas.STAR_SCHEMAS[spec.table])
 
 
-def _stored(typed: DataFrame) -> DataFrame:
-    """Typed sales written once in the shared work folder, to be read by column."""
-    path = sinks.work_folder(typed.sparkSession, "typed_sales")
-    typed.write.parquet(path)
-    return typed.sparkSession.read.parquet(path)
-
-
 def _write_star(update: Update, staging: DataFrame, merge: bool = False) -> DataFrame:
     """Writes the star tables of `staging`, or merges its rows into the star that is there.
 
     Returns the new facts.  Staging text is parsed once; each table then
     reads only the typed columns it needs.
     """
-    typed = _stored(star_plans.typed_sales(staging))
+    path = sinks.work_folder(update.spark, "typed_sales")
+    star_plans.typed_sales(staging).write.parquet(path)
+    typed = update.spark.read.parquet(path)
     for entity, spec in star_plans.ENTITY_SPECS.items():
         state = _survivor_state(typed, entity)
         if merge:
@@ -111,7 +107,10 @@ def _write_star(update: Update, staging: DataFrame, merge: bool = False) -> Data
         dates = update.read("dim_dates").unionByName(dates).distinct()
     update.replace("dim_dates", dates, ["date_id"])
     facts = star_plans.build_table(typed, "fact_sales")
-    return update.append("fact_sales", facts) if merge else update.replace("fact_sales", facts)
+    facts = update.append("fact_sales", facts) if merge else update.replace("fact_sales", facts)
+    fs, used_up = hadoop_path(update.spark, path)
+    fs.delete(used_up, True)
+    return facts
 
 
 def _write_marts(update: Update, star: dict[str, DataFrame],
@@ -167,14 +166,21 @@ def full_refresh(spark: SparkSession, csv_paths: str | list[str], out_root: str)
     All 14 tables are published together.  `load_exports` then takes in new files.
     """
     with Update(spark, out_root) as update:
-        staging = update.replace("mock_data", read_csv_exports(spark, csv_paths))
-        facts = _write_star(update, staging)
-        totals = _write_totals(update, facts)
-        _write_marts(update, {n: update.read(n) for n in STAR_TABLES}, totals)
+        update.replace("mock_data", with_file_name(read_csv_exports(spark, csv_paths)), parts="file")
+        _rebuild(update)
         update.publish()
     return _read_back(spark, out_root, ALL_TABLES)
 
 
+def refresh_from(staging: DataFrame, out_root: str) -> DataFrame:
+    """Stores staging rows that are at hand already, and rebuilds star and marts; row counts."""
+    with Update(staging.sparkSession, out_root) as update:
+        update.replace("mock_data", staging)
+        _rebuild(update)
+        update.publish()
+    return _read_back(staging.sparkSession, out_root, ALL_TABLES)
+
+
 def load_exports(spark: SparkSession, csv_paths: str | list[str], root: str,
                  load: str) -> DataFrame:
     """Takes newly arrived export files through staging, star and marts under `root`.
@@ -191,11 +197,65 @@ def load_exports(spark: SparkSession, csv_paths: str | list[str], root: str,
     with Update(spark, root) as update:
         before = {n: update.read(n) for n in ALL_TABLES}
         if load not in update.before.loads:
-            staging = update.append("mock_data", read_csv_exports(spark, csv_paths))
+            staging = update.append("mock_data", with_file_name(read_csv_exports(spark, csv_paths)),
+                                    parts="file")
             facts = _write_star(update, staging, merge=True)
             totals = _write_totals(update, facts, merge=True)
             _write_marts(update, {n: update.read(n) for n in STAR_TABLES}, totals)
             update.publish(load)
+    return _load_audit(spark, root, before)
+
+
+def _rebuild(update: Update) -> None:
+    """Writes the star and the marts of the staging table that the update holds."""
+    facts = _write_star(update, update.read("mock_data"))
+    totals = _write_totals(update, facts)
+    _write_marts(update, {n: update.read(n) for n in STAR_TABLES}, totals)
+
+
+def reload_export(spark: SparkSession, csv_path: str, root: str) -> DataFrame:
+    """Replaces an export file that was loaded before by its corrected version under `root`.
+
+    Leaves what `full_refresh` over the files as they now stand would leave.
+    Only this file is read again, and only its records are replaced in
+    staging.  Star and marts are then made from the stored staging table,
+    since a dimension value that the file alone supplied gives way to the
+    next one.  Returns the audit of `load_exports`.
+    """
+    with Update(spark, root) as update:
+        before = {n: update.read(n) for n in ALL_TABLES}
+        update.drop_part("mock_data", "file", csv_path.rsplit("/", 1)[-1])
+        update.append("mock_data", with_file_name(read_csv_exports(spark, csv_path)), parts="file")
+        _rebuild(update)
+        update.publish()
+    return _load_audit(spark, root, before)
+
+
+def erase_customers(requests: DataFrame, root: str) -> list[str]:
+    """Erases customers (customer_id) from staging, star and marts under `root`.
+
+    Their staging rows lose the customer's id and attributes and keep all
+    else, so every total stays.  Star and marts are made anew from these rows,
+    all tables change at once, and replaced tables that this process wrote are
+    removed.  Returns the folders that still hold erased data because earlier
+    processes wrote them, for their owner to delete.
+    """
+    spark = requests.sparkSession
+    erased = requests.select(F.col("customer_id").alias("erased_id")).dropna().distinct()
+    personal = ["sale_customer_id", *star_plans.ENTITY_SPECS["customer"].attributes]
+    with Update(spark, root) as update:
+        staging = update.read_parts("mock_data", "file").join(
+            erased, parse_int("sale_customer_id") == F.col("erased_id"), "left")
+        kept = [F.when(F.col("erased_id").isNull(), F.col(c)).alias(c) if c in personal else c
+                for c in schemas.STAGING_COLUMNS]
+        update.replace("mock_data", staging.select(*kept, "file"), parts="file")
+        _rebuild(update)
+        update.publish()
+    return remove_replaced(spark, root)
+
+
+def _load_audit(spark: SparkSession, root: str, before: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows_before, rows_after, total_revenue) of all tables."""
     after = {n: read_table(spark, root, n) for n in ALL_TABLES}
     return (row_count_audit(before).withColumnRenamed("row_count", "rows_before")
             .join(row_count_audit(after).withColumnRenamed("row_count", "rows_after"), "table_name")

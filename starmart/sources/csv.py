@@ -16,6 +16,7 @@ field, `multi_line=False` lets Spark split each file across tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import schemas
 
@@ -44,6 +45,13 @@ def read_csv_exports(spark: SparkSession, paths: str | list[str],
             .option("multiLine", str(multi_line).lower()).csv(paths))
 
 
+def with_file_name(rows: DataFrame) -> DataFrame:
+    """Rows just read from files, with the name of the file that each came from in `file`."""
+    # Spark gives the name as in a URL, where a plus sign stands for itself
+    name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return rows.select("*", F.url_decode(name).alias("file"))
+
+
 def stream_csv_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None,
                        multi_line: bool = True):
     """The export files landing in `folder` as a stream of staging rows.

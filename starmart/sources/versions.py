@@ -8,6 +8,9 @@ all tables as they were or all as they are now, at any moment, and an update
 that stops on the way changes nothing.  Nothing is rewritten: a table that
 grows gets another folder.
 
+A table may also be kept in parts, one folder for each value of a column (the
+export file that rows came from, say), so that one part can be replaced.
+
 Old versions stay readable.  `unused_folders` lists what only they need.
 """
 
@@ -15,12 +18,19 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSIONS = "_versions"
 
+#: Data folders that this process wrote, the only ones that it may remove.
+_written_here: set[str] = set()
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """(file system, Hadoop Path) for `path`, through the session's Hadoop configuration."""
@@ -70,10 +80,35 @@ def unused_folders(spark: SparkSession, root: str, kept_versions: int = 1) -> li
     used = {folder for number in _numbers(spark, root)[-kept_versions:]
             for folders in _read_version(spark, root, number).tables.values() for folder in folders}
     fs, path = hadoop_path(spark, root)
-    found = [f"{table.getPath().getName()}/{data.getPath().getName()}"
-             for table in fs.listStatus(path) if table.getPath().getName() != VERSIONS
-             for data in fs.listStatus(table.getPath())]
-    return sorted(f"{root}/{folder}" for folder in found if folder not in used)
+
+    def unused(status, name: str) -> list[str]:
+        """The folder, or those inside it that are not used if some are."""
+        if name in used or not status.isDirectory():
+            return []
+        if not any(folder.startswith(f"{name}/") for folder in used):
+            return [name]
+        return [folder for inner in fs.listStatus(status.getPath())
+                for folder in unused(inner, f"{name}/{inner.getPath().getName()}")]
+
+    return sorted(f"{root}/{folder}" for table in fs.listStatus(path)
+                  if table.getPath().getName() != VERSIONS
+                  for data in fs.listStatus(table.getPath())
+                  for folder in unused(data, f"{table.getPath().getName()}/{data.getPath().getName()}"))
+
+
+def remove_replaced(spark: SparkSession, root: str) -> list[str]:
+    """Removes what earlier versions alone need, as far as this process wrote it.
+
+    Returns the folders that are left: earlier processes wrote them.
+    """
+    left = []
+    for folder in unused_folders(spark, root.rstrip("/")):
+        if any(folder == own or folder.startswith(f"{own}/") for own in _written_here):
+            fs, path = hadoop_path(spark, folder)
+            fs.delete(path, True)
+        else:
+            left.append(folder)
+    return left
 
 
 class Update:
@@ -102,16 +137,44 @@ class Update:
         """A table as this update has it so far."""
         return self._read(self.tables[name])
 
-    def replace(self, name: str, df: DataFrame, sort_key: list[str] | None = None) -> DataFrame:
-        """Writes a table anew, in order of `sort_key` if there is one, and reads it back."""
-        self.tables[name] = [self._write(name, df.orderBy(*sort_key) if sort_key else df)]
-        return self.read(name)
-
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def read_parts(self, name: str, column: str) -> DataFrame:
+        """A table that is kept in parts, with the column that they were made by."""
+        by_write = defaultdict(list)
+        for folder in self.tables[name]:
+            by_write["/".join(folder.split("/")[:2])].append(f"{self.root}/{folder}")
+        return reduce(DataFrame.unionByName, (
+            self.spark.read.option("basePath", f"{self.root}/{base}").parquet(*folders)
+            .withColumn(column, F.col(column).cast("string")) if folders[0] != f"{self.root}/{base}"
+            else self._read([base]).withColumn(column, F.lit(None).cast("string"))
+            for base, folders in by_write.items()))
+
+    def replace(self, name: str, df: DataFrame, sort_key: list[str] | None = None,
+                parts: str | None = None) -> DataFrame:
+        """Writes a table anew and reads it back.
+
+        Rows are stored in order of `sort_key` if there is one, and in parts
+        by the column `parts`, which readers do not see, if it is given.
+        """
+        self.tables[name] = []
+        return self.append(name, df.orderBy(*sort_key) if sort_key else df, parts)
+
+    def append(self, name: str, df: DataFrame, parts: str | None = None) -> DataFrame:
         """Writes more rows of a table beside those it has, and reads the new ones back."""
-        folder = self._write(name, df)
-        self.tables.setdefault(name, []).append(folder)
-        return self._read([folder])
+        folder = self._write(name, df, parts)
+        folders = [folder]
+        if parts:
+            fs, path = hadoop_path(self.spark, f"{self.root}/{folder}")
+            names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+            # without rows there are no parts, and a plain empty table is kept instead
+            folders = ([f"{folder}/{n}" for n in sorted(names)]
+                       or [self._write(name, df.drop(parts), None)])
+        self.tables.setdefault(name, []).extend(folders)
+        return self._read(folders)
+
+    def drop_part(self, name: str, column: str, value: str) -> None:
+        """Leaves out the part of a table that was written for this value of the column."""
+        self.tables[name] = [folder for folder in self.tables[name]
+                             if unquote(folder.split("/")[-1]) != f"{column}={value}"]
 
     def publish(self, load: str | None = None) -> None:
         """Makes this update the present version; `load` names what was loaded, if anything."""
@@ -127,10 +190,11 @@ class Update:
             raise RuntimeError(f"{self.root} was changed by another update meanwhile")
         self._written = []
 
-    def _write(self, name: str, df: DataFrame) -> str:
+    def _write(self, name: str, df: DataFrame, parts: str | None) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         self._written.append(folder)
-        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        _written_here.add(f"{self.root}/{folder}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}", partitionBy=parts)
         return folder
 
     def _read(self, folders: list[str]) -> DataFrame:

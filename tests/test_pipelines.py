@@ -116,7 +116,7 @@ def test_new_files_leave_what_a_full_refresh_leaves(spark, scratch_dir, monkeypa
     before = {t: rows_of(read_table(spark, root, t)) for t in pipelines.ALL_TABLES}
     kept = set(Update(spark, root).tables["fact_sales"] + Update(spark, root).tables["mock_data"])
     with monkeypatch.context() as patched:
-        _stopping_after(23, patched)  # all tables are written, but not published
+        _stopping_after(24, patched)  # all tables are written, but not published
         with pytest.raises(Stopped):
             pipelines.load_exports(spark, second, root, "second")
     assert {t: rows_of(read_table(spark, root, t)) for t in pipelines.ALL_TABLES} == before
@@ -137,6 +137,44 @@ def test_new_files_leave_what_a_full_refresh_leaves(spark, scratch_dir, monkeypa
     assert unused and not any(f.endswith(tuple(kept)) for f in unused)
 
 
+def test_corrected_file_leaves_what_a_full_refresh_leaves(spark, scratch_dir):
+    first, second = _split(_staging(spark, "odd"))
+    faulty, corrected, other, root, whole = (os.path.join(scratch_dir, n) for n in (
+        "faulty", "corrected", "other", "stepwise", "at once"))
+    for folder in (faulty, corrected, other):
+        os.makedirs(folder)
+    name = "sales export (1) é=%.csv"
+    files = [_export(faulty, name, first), _export(other, "sales export (2).csv", second)]
+    better = _export(corrected, name, first.where("product_name > 'M'"))
+    pipelines.full_refresh(spark, files, root)
+    kept = [f for f in Update(spark, root).tables["mock_data"] if f.endswith("(2).csv")]
+    for _ in range(2):  # sent again, it changes nothing
+        audit = pipelines.reload_export(spark, better, root).collect()
+    counts = dict(pipelines.full_refresh(spark, [better, files[1]], whole).collect())
+    for t in pipelines.ALL_TABLES:
+        assert rows_of(read_table(spark, root, t)) == rows_of(read_table(spark, whole, t)), t
+    assert {r.table_name: r.rows_after for r in audit} == counts
+    assert len(kept) == 1 and kept[0] in Update(spark, root).tables["mock_data"]
+
+
+def test_erased_customers_leave_no_trace_but_their_sales(spark, scratch_dir):
+    staging = _staging(spark, "odd")
+    root, whole = (os.path.join(scratch_dir, n) for n in ("erased", "expected"))
+    pipelines.refresh_from(staging, root)
+    requests = star.typed_sales(staging).select("customer_id").where("customer_id % 3 = 0")
+    ids = {r.customer_id for r in requests.collect()}
+    for _ in range(2):
+        assert pipelines.erase_customers(requests, root) == []
+    personal = [c for c in schemas.STAGING_COLUMNS if c.startswith("customer_")] + ["sale_customer_id"]
+    erased = F.coalesce(star.parse_int("sale_customer_id") % 3 == 0, F.lit(False))
+    pipelines.refresh_from(staging.select(*(
+        F.when(~erased, F.col(c)).alias(c) if c in personal else c for c in staging.columns)), whole)
+    for t in pipelines.ALL_TABLES:
+        assert rows_of(read_table(spark, root, t)) == rows_of(read_table(spark, whole, t)), t
+    assert not ids & {r.customer_id for r in read_table(spark, root, "dim_customers").collect()}
+    assert unused_folders(spark, root) == []
+
+
 def test_two_updates_of_one_version_do_not_mix(spark, scratch_dir):
     with Update(spark, scratch_dir) as one, Update(spark, scratch_dir) as other:
         one.replace("t", spark.range(3))
