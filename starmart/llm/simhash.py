@@ -88,18 +88,23 @@ def linked(nodes: DataFrame, max_distance: int) -> DataFrame:
     The bits are split into partitions with a threshold each, so that two
     such fingerprints come within the threshold in one of them.  They meet
     under a shared key there, and all that meet are compared in full.  A key
-    with many fingerprints is dealt out in pairs of blocks.  Of the links
-    among those that meet, as many are returned as connect them.
+    with many fingerprints is split in the same way by the bits that it leaves
+    open.  Only where these agree as well are fingerprints dealt out in pairs
+    of blocks.  Of the links among those that meet, as many are returned as
+    connect them.
     """
-    plan = plan_partitions(*bit_statistics(nodes), max_distance)
-    keys = nodes.mapInArrow(_probes(plan), "partition int, key bigint, fingerprint bigint")
-    shared = (keys.groupBy("partition", "key").count().where("count > 1")
-              .withColumn("blocks", F.ceil(F.col("count") / BLOCK)).drop("count"))
-    block = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    met = (keys.join(shared, ["partition", "key"])
-           .withColumn("block", block)
-           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-           .groupBy("partition", "key", F.least("block", "other").alias("low"),
+    statistics = bit_statistics(nodes)
+    plan = plan_partitions(*statistics, max_distance)
+    further = {mask: plan_partitions(*statistics, max_distance, mask) for mask, _ in plan}
+    none = F.lit(0).cast("long")
+    shared = materialize(_shared_keys(
+        nodes.select(none.alias("key"), none.alias("fixed"), "fingerprint"), {0: plan}))
+    split = _shared_keys(shared.where(F.col("n") > BLOCK).drop("n"), further)
+    met = (shared.where(F.col("n") <= BLOCK).unionByName(split)
+           .withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+           .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+           .withColumn("other", F.explode(F.sequence(none, F.col("blocks") - 1)))
+           .groupBy("key", F.least("block", "other").alias("low"),
                     F.greatest("block", "other").alias("high"))
            .agg(F.collect_list("fingerprint").alias("fingerprints"))
            .where(F.size("fingerprints") > 1).select("fingerprints"))
@@ -107,6 +112,20 @@ def linked(nodes: DataFrame, max_distance: int) -> DataFrame:
                     "a bigint, b bigint", many=True).distinct()
 
 
+def _shared_keys(rows: DataFrame, plans: dict[int, list[tuple[int, int]]]) -> DataFrame:
+    """Files (key, fixed, fingerprint) under further keys; n is how many share the new key.
+
+    `fixed` has the bits that a key is made of, and `plans` the partitions of
+    the others.  Keys with one fingerprint are left out.  The counts are stored
+    before the join, which lets Spark split the rows of a key that has very many.
+    """
+    keys = (rows.mapInArrow(_probes(plans),
+                            "above bigint, fixed bigint, probe bigint, fingerprint bigint")
+            .select(F.xxhash64("above", "fixed", "probe").alias("key"), "fixed", "fingerprint"))
+    counts = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    return keys.join(counts, "key")
+
+
 def spanning_links(fingerprints: list[int], max_distance: int) -> list[tuple[int, int]]:
     """Links from one fingerprint of each connected set to the others."""
     rest = np.unique(np.array(fingerprints, np.int64)).view(np.uint64)
@@ -143,19 +162,23 @@ def bit_statistics(nodes: DataFrame) -> tuple[int, np.ndarray]:
     return n, matrix / max(n, 1)
 
 
-def plan_partitions(n: int, products: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
+def plan_partitions(n: int, products: np.ndarray, max_distance: int,
+                    fixed: int = 0) -> list[tuple[int, int]]:
     """Partitions of the bits, as (mask, threshold), that should give the fewest candidates.
 
+    Bits set in `fixed` are left out.
+
     By the general pigeonhole principle no pair is missed if the thresholds
     sum to `max_distance` less the number of partitions, plus one; -1 leaves
     a partition out.  Bits that go together share a partition.  For each
     number of partitions, dynamic programming deals out the thresholds by the
     estimated numbers of probes and candidate pairs.
     """
+    free = [b for b in range(BITS) if not fixed >> b & 1]
     best = (math.inf, [])
     for parts in range(max(1, math.ceil((max_distance + 1) / (MOST_PROBED + 1))),
                        max_distance + 2):
-        groups = correlated_groups(products, parts)
+        groups = correlated_groups(products, free, parts)
         spent = {0: (0.0, [])}  # by the sum of (threshold + 1) so far
         for bits in groups:
             options = {}
@@ -173,10 +196,10 @@ def plan_partitions(n: int, products: np.ndarray, max_distance: int) -> list[tup
     return best[1]
 
 
-def correlated_groups(products: np.ndarray, parts: int) -> list[list[int]]:
-    """Bits in groups of about equal size; each takes the bits most correlated with it."""
+def correlated_groups(products: np.ndarray, free: list[int], parts: int) -> list[list[int]]:
+    """The free bits in groups of about equal size; each takes the bits most correlated with it."""
     strength = np.abs(products) - np.diag(np.diag(products))
-    left, groups = list(range(BITS)), []
+    left, groups = list(free), []
     for part in range(parts, 0, -1):
         group = [max(left, key=lambda b: strength[b, left].sum())]
         left.remove(group[0])
@@ -209,26 +232,28 @@ def estimated_cost(n: int, products: np.ndarray, bits: list[int], threshold: int
     return probes + share * n * n / 2
 
 
-def _probes(plan: list[tuple[int, int]]):
+def _probes(plans: dict[int, list[tuple[int, int]]]):
     """A function over Arrow batches that files fingerprints under each partition's keys.
 
     A fingerprint goes under its bits there, with up to `threshold` zeros
     set.  Two that differ in so many bits meet where all those bits are set.
     """
-    masks = [[(part, mask, sum(1 << b for b in flips))
+    probes = [(fixed, mask, sum(1 << b for b in flips))
+              for fixed, plan in plans.items() for mask, threshold in plan
               for t in range(threshold + 1)
               for flips in combinations([b for b in range(BITS) if mask >> b & 1], t)]
-             for part, (mask, threshold) in enumerate(plan)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(0).to_numpy().view(np.uint64)
-            for part, mask, flips in (x for several in masks for x in several):
-                able = values[values & np.uint64(flips) == 0]
-                keys = able & np.uint64(mask) | np.uint64(flips)
-                yield pa.RecordBatch.from_pydict({
-                    "partition": np.full(len(able), part, np.int32),
-                    "key": keys.view(np.int64), "fingerprint": able.view(np.int64)})
+            above, before, values = (c.to_numpy().view(np.uint64) for c in batch.columns)
+            for fixed, mask, flips in probes:
+                able = (before == np.uint64(fixed)) & (values & np.uint64(flips) == 0)
+                found = values[able]
+                columns = {"above": above[able],
+                           "fixed": np.full(len(found), fixed | mask, np.uint64),
+                           "probe": found & np.uint64(mask) | np.uint64(flips),
+                           "fingerprint": found}
+                yield pa.RecordBatch.from_pydict({c: v.view(np.int64) for c, v in columns.items()})
 
     return run
 

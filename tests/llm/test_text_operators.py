@@ -151,7 +151,9 @@ def test_passages_of_over_fifty_words_are_cut(spark):
         [f"{own[0]} {own[1]}", f"{own[2]}\n", *texts[2:]]))
 
 
-def test_simhash_components_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [simhash.BLOCK, 5])
+def test_simhash_components_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(simhash, "BLOCK", block)  # keys with more are split
     rng = random.Random(7)
     centres = [rng.getrandbits(64) for _ in range(40)]
     prints = {i: c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4)))
