@@ -96,3 +96,10 @@ def test_simple_questions_join_once(spark, name):
     """They need each key's attributes, but no ranks or subtotals."""
     lines = _plan_lines(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert len([ln for ln in lines if "Join" in ln.split("(")[0].split("[")[0]]) == 1
+
+
+def test_cube_copies_no_customers_for_its_subtotals(spark):
+    """What is copied for every subtotal is one row per cell, whatever the number of customers."""
+    plan = jobs.sales_cube(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    copied = [line for line in plan.toString().splitlines() if "Expand" in line]
+    assert copied and not any("customer_id" in line for line in copied)
