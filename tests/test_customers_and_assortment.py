@@ -38,6 +38,22 @@ def test_large_baskets_are_split_without_losing_pairs(spark):
     assert {(r.product_id, r.companion_id): r.shared_customers for r in found} == shared
 
 
+def test_popular_products_are_ranked_in_parts(spark):
+    """Made-up baskets that all hold product 1; tasks follow the number of pairs, not of sales."""
+    rng = random.Random(5)
+    baskets = {c: {1, *rng.sample(range(2, 60), 15)} for c in range(40)}
+    shared = Counter((a, b) for basket in baskets.values() for a in basket for b in basket if a != b)
+    expected = {(a, rank): (b, shared[a, b]) for a in range(1, 60) for rank, b in enumerate(
+        sorted((b for x, b in shared if x == a), key=lambda b: (-shared[a, b], b))[:3], 1)}
+    sales = [(c, p) for c, basket in baskets.items() for p in basket]
+    found = assortment.products_bought_together(
+        spark.createDataFrame(sales, "customer_id bigint, product_id bigint"), 3, task_pairs=100)
+    assert {(r.product_id, r.companion_rank): (r.companion_id, r.shared_customers)
+            for r in found.collect()} == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [product_id" in plan and f", {sum(shared.values()) // 100}" in plan
+
+
 def test_history_carries_values_forward_and_keeps_returning_states(spark):
     """Made-up sales of one customer, out of order, with a gap and a late correction."""
     columns = ["source_sale_id", "customer_id", "sale_date", "sale_total_price",
