@@ -72,8 +72,13 @@ def fact_totals(fact: DataFrame, key: str) -> DataFrame:
 
 def add_totals(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The totals of all facts from those of earlier and of new ones."""
-    return stored.unionByName(new).groupBy(key).agg(
-        *(F.sum(c).cast(stored.schema[c].dataType).alias(c) for c in stored.columns if c != key))
+    return sum_totals(stored.unionByName(new), key)
+
+
+def sum_totals(totals: DataFrame, key: str) -> DataFrame:
+    """One row per key from several rows of totals."""
+    return totals.groupBy(key).agg(
+        *(F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in totals.columns if c != key))
 
 
 # ---------------------------------------------------------------------------

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -31,13 +31,16 @@ from starmart.plans import star as star_plans
 from starmart.plans.audits import row_count_audit, table_revenues
 from starmart.sources import sinks
 from starmart.sources.csv import read_csv_exports, with_file_name
-from starmart.sources.tables import read_star, read_table
+from starmart.sources.tables import materialize, read_star, read_table
 from starmart.sources.versions import Update, hadoop_path, remove_replaced
 
 STAR_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_stores", "dim_suppliers",
                "dim_dates", "fact_sales"]
 ALL_TABLES = ["mock_data", *STAR_TABLES, *schemas.MART_SCHEMAS]
 
+#: Ids that every executor can hold.
+BROADCAST_IDS = 1_000_000
+
 
 def _survivors(table: str) -> str:
     return f"survivors_{table}"
@@ -80,26 +83,37 @@ def _survivor_state(typed: DataFrame, entity: str) -> DataFrame:
         F.min(survivor_candidate(a, "source_sale_id")).alias(a) for a in spec.attributes])
 
 
+def _merged_survivors(states: DataFrame, spec: star_plans.EntitySpec) -> DataFrame:
+    """One row per key from several rows of winning candidates."""
+    return states.groupBy(spec.key).agg(*[F.min(a).alias(a) for a in spec.attributes])
+
+
 def _dimension_from_state(state: DataFrame, entity: str) -> DataFrame:
     spec = star_plans.ENTITY_SPECS[entity]
     return state.select(spec.key, *[F.col(a).getField("v").alias(a) for a in spec.attributes]) \
         .to(schemas.STAR_SCHEMAS[spec.table])
 
 
+def _store_and_write_star(update: Update, staging: DataFrame, merge: bool = False) -> None:
+    """As `_write_star`, for staging rows that are not stored yet: they are computed once."""
+    path = sinks.work_folder(update.spark, "staging")
+    staging.write.parquet(path)
+    _write_star(update, update.spark.read.parquet(path), merge)
+    fs, used_up = hadoop_path(update.spark, path)
+    fs.delete(used_up, True)
+
+
 def _write_star(update: Update, staging: DataFrame, merge: bool = False) -> DataFrame:
-    """Writes the star tables of `staging`, or merges its rows into the star that is there.
+    """Writes the star tables of stored staging rows, or merges them into the star that is there.
 
-    Returns the new facts.  Staging text is parsed once; each table then
-    reads only the typed columns it needs.
+    Returns the new facts.  Each table reads and parses only the columns it
+    needs, and few are needed twice, so the parsed rows are not stored.
     """
-    path = sinks.work_folder(update.spark, "typed_sales")
-    star_plans.typed_sales(staging).write.parquet(path)
-    typed = update.spark.read.parquet(path)
+    typed = star_plans.typed_sales(staging)
     for entity, spec in star_plans.ENTITY_SPECS.items():
         state = _survivor_state(typed, entity)
         if merge:
-            state = (update.read(_survivors(spec.table)).unionByName(state)
-                     .groupBy(spec.key).agg(*[F.min(a).alias(a) for a in spec.attributes]))
+            state = _merged_survivors(update.read(_survivors(spec.table)).unionByName(state), spec)
         state = update.replace(_survivors(spec.table), state)
         update.replace(spec.table, _dimension_from_state(state, entity), [spec.key])
     dates = star_plans.build_table(typed, "dim_dates")
@@ -107,10 +121,7 @@ def _write_star(update: Update, staging: DataFrame, merge: bool = False) -> Data
         dates = update.read("dim_dates").unionByName(dates).distinct()
     update.replace("dim_dates", dates, ["date_id"])
     facts = star_plans.build_table(typed, "fact_sales")
-    facts = update.append("fact_sales", facts) if merge else update.replace("fact_sales", facts)
-    fs, used_up = hadoop_path(update.spark, path)
-    fs.delete(used_up, True)
-    return facts
+    return update.append("fact_sales", facts) if merge else update.replace("fact_sales", facts)
 
 
 def _write_marts(update: Update, star: dict[str, DataFrame],
@@ -135,7 +146,7 @@ def star_refresh(staging: DataFrame, out_root: str) -> DataFrame:
     """Job 1: rebuilds the seven star tables from staging under `out_root`; returns row counts."""
     spark = staging.sparkSession
     with Update(spark, out_root) as update:
-        _write_star(update, staging)
+        _store_and_write_star(update, staging)
         update.publish()
     return _read_back(spark, out_root, STAR_TABLES)
 
@@ -235,25 +246,58 @@ def erase_customers(requests: DataFrame, root: str) -> list[str]:
     """Erases customers (customer_id) from staging, star and marts under `root`.
 
     Their staging rows lose the customer's id and attributes and keep all
-    else, so every total stays.  Star and marts are made anew from these rows,
-    all tables change at once, and replaced tables that this process wrote are
-    removed.  Returns the folders that still hold erased data because earlier
-    processes wrote them, for their owner to delete.
+    else, so every total stays.  Star and marts become what they would be if
+    made anew from these rows.  All tables change at once, and replaced tables
+    that this process wrote are removed.  Returns the folders that still hold
+    erased data because earlier processes wrote them, for their owner to delete.
     """
     spark = requests.sparkSession
-    erased = requests.select(F.col("customer_id").alias("erased_id")).dropna().distinct()
+    erased = materialize(requests.select(F.col("customer_id").alias("erased_id")).dropna().distinct())
+    if erased.count() <= BROADCAST_IDS:  # so that the wide staging rows are not shuffled
+        erased = F.broadcast(erased)
     personal = ["sale_customer_id", *star_plans.ENTITY_SPECS["customer"].attributes]
     with Update(spark, root) as update:
-        staging = update.read_parts("mock_data", "file").join(
-            erased, parse_int("sale_customer_id") == F.col("erased_id"), "left")
-        kept = [F.when(F.col("erased_id").isNull(), F.col(c)).alias(c) if c in personal else c
-                for c in schemas.STAGING_COLUMNS]
-        update.replace("mock_data", staging.select(*kept, "file"), parts="file")
-        _rebuild(update)
+        staging = _without(update.read_parts("mock_data", "file"), erased,
+                           parse_int("sale_customer_id"), personal)
+        update.replace("mock_data", staging.select(*schemas.STAGING_COLUMNS, "file"), parts="file")
+        if {*map(_totals, mart_plans.TOTAL_KEYS)} <= {*update.tables}:
+            _erase_from_star(update, erased)
+        else:
+            _rebuild(update)
         update.publish()
     return remove_replaced(spark, root)
 
 
+def _without(rows: DataFrame, erased: DataFrame, customer_id: Column,
+             personal: list[str]) -> DataFrame:
+    """The same rows and columns, with NULL for what is personal where the customer is erased."""
+    return rows.join(erased, customer_id == F.col("erased_id"), "left").select(*(
+        F.when(F.col("erased_id").isNull(), F.col(c)).alias(c) if c in personal else c
+        for c in rows.columns))
+
+
+def _erase_from_star(update: Update, erased: DataFrame) -> None:
+    """Erases customers from the star, and writes its tables and the marts anew.
+
+    Staging is not read again for this.  The stored candidates and totals of
+    products, stores and so on tell nothing of customers, so they still hold.
+    """
+    def nameless(name: str, *columns: str) -> DataFrame:
+        return _without(update.read(name), erased, F.col("customer_id"), ["customer_id", *columns])
+
+    for entity, spec in star_plans.ENTITY_SPECS.items():
+        name = _survivors(spec.table)
+        if entity == "customer":  # their sales leave a row without an id and without values
+            update.replace(name, _merged_survivors(nameless(name, *spec.attributes), spec))
+        update.replace(spec.table, _dimension_from_state(update.read(name), entity), [spec.key])
+    update.replace("dim_dates", update.read("dim_dates"), ["date_id"])
+    update.replace("fact_sales", nameless("fact_sales"))
+    name = _totals("customer_id")
+    update.replace(name, mart_plans.sum_totals(nameless(name), "customer_id"))
+    _write_marts(update, {n: update.read(n) for n in STAR_TABLES},
+                 {key: update.read(_totals(key)) for key in mart_plans.TOTAL_KEYS})
+
+
 def _load_audit(spark: SparkSession, root: str, before: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows_before, rows_after, total_revenue) of all tables."""
     after = {n: read_table(spark, root, n) for n in ALL_TABLES}
@@ -275,7 +319,7 @@ def merge_into_star(batch: DataFrame, root: str, batch_id: str) -> DataFrame:
     spark = batch.sparkSession
     with Update(spark, root) as update:
         if batch_id not in update.before.loads:
-            _write_star(update, batch, merge=True)
+            _store_and_write_star(update, batch, merge=True)
             update.publish(batch_id)
     return _read_back(spark, root, STAR_TABLES)
 

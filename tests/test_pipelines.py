@@ -15,7 +15,7 @@ from starmart.plans import pipelines, star
 from starmart.plans.marts import MART_SQL, STAGING_MART_SQL
 from starmart.plans.star import STAR_SQL
 from starmart.sources.tables import read_table, table_path
-from starmart.sources.versions import Update, unused_folders
+from starmart.sources.versions import Update, present_version, unused_folders
 from starmart.streaming import ingest
 
 
@@ -175,6 +175,17 @@ def test_erased_customers_leave_no_trace_but_their_sales(spark, scratch_dir):
     assert unused_folders(spark, root) == []
 
 
+def test_erasing_customers_makes_only_their_state_anew(spark, scratch_dir):
+    """What is stored of products, say, is not gathered from all staging rows again."""
+    pipelines.refresh_from(_staging(spark, "odd"), scratch_dir)
+    before = present_version(spark, scratch_dir).tables
+    pipelines.erase_customers(read_table(spark, scratch_dir, "dim_customers").limit(5), scratch_dir)
+    after = present_version(spark, scratch_dir).tables
+    assert all(before[t] != after[t] for t in pipelines.ALL_TABLES)
+    assert {t for t in before if before[t] != after[t]} - {*pipelines.ALL_TABLES} == {
+        "survivors_dim_customers", "totals_customer_id"}
+
+
 def test_two_updates_of_one_version_do_not_mix(spark, scratch_dir):
     with Update(spark, scratch_dir) as one, Update(spark, scratch_dir) as other:
         one.replace("t", spark.range(3))
