@@ -179,7 +179,7 @@ def test_erasing_customers_makes_only_their_state_anew(spark, scratch_dir):
     """What is stored of products, say, is not gathered from all staging rows again."""
     sale = dict.fromkeys(schemas.STAGING_COLUMNS, "1")  # made-up sales of ten customers
     pipelines.refresh_from(spark.createDataFrame(
-        [tuple((sale | {"sale_customer_id": str(c)}).values()) for c in range(10)],
+        [tuple((sale | {"sale_customer_id": str(c), "sale_date": "1/2/2021"}).values()) for c in range(10)],
         schemas.STAGING_SCHEMA), scratch_dir)
     before = present_version(spark, scratch_dir).tables
     pipelines.erase_customers(read_table(spark, scratch_dir, "dim_customers").limit(5), scratch_dir)
